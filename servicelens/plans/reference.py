@@ -21,6 +21,9 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for job ``name``: shared steps, then its query."""
-    shared = (SQL_DIR / f"{_SHARED}.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
+    shared = (SQL_DIR / f"{_SHARED}.sql").read_text().rstrip()
+    body = (SQL_DIR / f"{name}.sql").read_text().lstrip()
+    if body[:4].upper() == "WITH":
+        # The query's own common table expressions continue the shared list.
+        return f"WITH\n{shared},\n{body[4:].lstrip()}"
     return f"WITH\n{shared}\n{body}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from servicelens.plans import dashboard
+from servicelens.plans import dashboard, diagnosis, history
 from servicelens.plans.reference import reference_sql
 from tests.compare import assert_same_rows
 
@@ -29,6 +29,35 @@ CASES = {
     "filter_requests": dashboard.filter_requests,
     "yearly_kpis": dashboard.yearly_kpis,
     "selection_kpis": dashboard.selection_kpis,
+    "top_machines_per_location": history.top_machines_per_location,
+    "repeat_failures": history.repeat_failures,
+    "owner_workload": history.owner_workload,
+    "spend_by_category": history.spend_by_category,
+    "monthly_urgency_mix": history.monthly_urgency_mix,
+    "requests_by_location_month": history.requests_by_location_month,
+    "provider_monthly_spend": history.provider_monthly_spend,
+    "spend_by_asset_class_month": history.spend_by_asset_class_month,
+    "spend_by_facility": history.spend_by_facility,
+    "mttr_by_location": history.mttr_by_location,
+    "mttr_by_machine": history.mttr_by_machine,
+    "urgent_share_by_location": history.urgent_share_by_location,
+    "namesake_labels": history.namesake_labels,
+    "feed_quality_summary": history.feed_quality_summary,
+    "category_classes": history.category_classes,
+    "urgency_levels": history.urgency_levels,
+    "provider_names": history.provider_names,
+    "validate_requests": history.validate_requests,
+    "kpi_labels": history.kpi_labels,
+    "breakdown_labels": history.breakdown_labels,
+    "report_column_widths": history.report_column_widths,
+    "latest_requests": diagnosis.latest_requests,
+    "pack_prompts": diagnosis.pack_prompts,
+    "parse_replies": diagnosis.parse_replies,
+    "failure_counts": diagnosis.failure_counts,
+    "failure_assignments": diagnosis.failure_assignments,
+    "failure_count_check": diagnosis.failure_count_check,
+    "failure_drilldown": diagnosis.failure_drilldown,
+    "failure_category_monthly": diagnosis.failure_category_monthly,
 }
 
 
