@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,26 +33,21 @@ def build_session(master: str | None = None, app_name: str = "servicelens", **co
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job-owned tables.
 
-    Read from ``spark.checkpoint.dir``; a job never invents a machine-local
-    folder.  Raises when the setting is missing.
+    Read from the session's ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder).  Only a local-mode session without the setting gets
+    a fresh temporary folder; on a cluster a missing setting is an error,
+    since a machine-local folder is not visible to the executors.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        path = sc_dir if sc_dir else None
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="servicelens-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext's checkpoint folder at ``spark.checkpoint.dir``."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/servicelens/{name}-{uuid.uuid4().hex[:12]}"
