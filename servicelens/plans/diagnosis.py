@@ -90,3 +90,10 @@ def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str],
         "assignments": assignments,
         "drilldown": failures.failure_drilldown(assignments, clean, chosen),
     }
+
+
+def discover_failures(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """Every cleaned request with a description, in one of k failure categories learned from the texts."""
+    from servicelens.operators.discover import discover_failures as discover
+
+    return discover(clean_ops.clean_requests(read_tables(spark, tables_dir), ()), k, seed)

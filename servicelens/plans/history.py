@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicelens.operators import approx, history, lookups, quality, report, sequences
+from servicelens.operators import approx, history, lookups, quality, report, sequences, spelling
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import metrics
 from servicelens.operators.current import current_requests, feed_quality_summary as feed_summary
@@ -155,3 +155,12 @@ def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display width of each report column."""
     return report.column_widths(export_report(spark, tables_dir))
+
+
+def provider_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outside provider names grouped by probable spelling variants, to suggest new aliases."""
+    from servicelens.functions import rules
+    from pyspark.sql import functions as F
+
+    names = _normalised(spark, tables_dir).where(~F.col("provider").isin(list(rules.EXCLUDED_PROVIDERS)))
+    return spelling.spelling_groups(names.select("provider"))
