@@ -14,8 +14,9 @@ from servicelens.functions.text import strip
 # Accepted date text, after stripping outer white space:
 #   d/M/yyyy, optionally followed by H:mm or H:mm:ss (day first, 1-2 digit day and month)
 #   yyyy-MM-dd, optionally followed by HH:mm:ss
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}))?$"
+# Hours run 0-23, minutes and seconds 0-59; the calendar date is checked when parsed.
+DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}(?: ([01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?$"
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(?: ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
 
 # Accepted cost text, after stripping: optional sign, ASCII digits with an optional
 # decimal point, optional exponent.
@@ -29,26 +30,26 @@ SPEND_TYPE = "decimal(29,4)"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    g = F.regexp_extract(text, pattern, idx)
-    return F.when(g == "", F.lit(0)).otherwise(g.cast("int"))
-
-
-def _from_parts(text: Column, pattern: str, y: int, m: int, d: int) -> Column:
-    parts = [_part(text, pattern, i) for i in (y, m, d, 4, 5, 6)]
-    return F.call_function("try_make_timestamp_ntz", *parts)
-
-
 def parse_timestamp(c: Column) -> Column:
     """Read typed date text as a TIMESTAMP_NTZ; anything else is null.
 
-    Impossible dates such as 31/02/2024 and out-of-range times give null
-    rather than rolling over.
+    The text's shape (with valid clock ranges) is checked first; the date
+    part is then parsed as a calendar date, so impossible dates such as
+    31/02/2024 give null rather than rolling over, and the clock time is
+    added as seconds.  No time zone is involved at any step.
     """
     text = strip(c)
-    return F.when(text.rlike(DAY_FIRST_PATTERN), _from_parts(text, DAY_FIRST_PATTERN, 3, 2, 1)).when(
-        text.rlike(ISO_PATTERN), _from_parts(text, ISO_PATTERN, 1, 2, 3)
+    day = F.substring_index(text, " ", 1)
+    clock = F.split(F.substring_index(text, " ", -1), ":")
+
+    def part(i: int) -> Column:
+        return F.coalesce(F.try_element_at(clock, F.lit(i)).try_cast("int"), F.lit(0))
+
+    seconds = F.when(F.instr(text, " ") > 0, part(1) * 3600 + part(2) * 60 + part(3)).otherwise(F.lit(0))
+    date = F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(day, "d/M/yyyy")).when(
+        text.rlike(ISO_PATTERN), F.try_to_date(day, "yyyy-MM-dd")
     )
+    return F.timestamp_add("SECOND", seconds, date.cast("timestamp_ntz"))
 
 
 def cost_value(c: Column) -> Column:

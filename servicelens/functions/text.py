@@ -29,14 +29,17 @@ def space_class() -> str:
     return "[" + "".join(f"\\x{{{cp:X}}}" for cp in _SPACE_CODE_POINTS) + "]"
 
 
+SPACE_CHARS = "".join(chr(cp) for cp in _SPACE_CODE_POINTS)
+
+
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces and separators included.
 
-    Spark's ``trim`` only removes ASCII spaces; typed text here also carries
-    tabs, line breaks and no-break spaces.
+    Plain ``trim`` only removes the ASCII space; typed text here also carries
+    tabs, line breaks and no-break spaces, so every white-space character is
+    given to ``trim`` as the set to remove.
     """
-    sp = space_class()
-    return F.regexp_replace(c, f"^{sp}+|{sp}+$", "")
+    return F.trim(c, F.lit(SPACE_CHARS))
 
 
 def label(first: Column, second: Column) -> Column:

@@ -26,7 +26,7 @@ def distinct_machines_by_month(clean: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-def repair_days_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def repair_days_quantiles(clean: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median, 90th and 99th percentile of repair days per asset class.
 
     ``percentile_approx`` returns values that occur in the data, with rank

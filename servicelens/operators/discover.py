@@ -51,11 +51,10 @@ def _pipeline(k: int, seed: int, vocab_size: int, min_df: float) -> Pipeline:
     ])
 
 
-def fit_failure_model(requests: DataFrame, k: int = 5, seed: int = 0, vocab_size: int = 4096,
+def fit_failure_model(texts: DataFrame, k: int = 5, seed: int = 0, vocab_size: int = 4096,
                       min_df: float = 1.0) -> PipelineModel:
-    """Fit the text pipeline on the distinct normalised descriptions."""
-    texts = normalised_text(requests).select("_text").distinct()
-    return _pipeline(k, seed, vocab_size, min_df).fit(texts)
+    """Fit the text pipeline on distinct normalised texts (a ``_text`` column)."""
+    return _pipeline(k, seed, vocab_size, min_df).fit(texts.select("_text").distinct())
 
 
 def cluster_terms(model: PipelineModel, n_terms: int = 3) -> list[list[str]]:
@@ -68,39 +67,55 @@ def cluster_terms(model: PipelineModel, n_terms: int = 3) -> list[list[str]]:
     return names
 
 
-def discover_failures(requests: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
-    """(request_id, category) for every request with a non-blank description.
+def cluster_names(model: PipelineModel, descriptions: DataFrame) -> DataFrame:
+    """(_cluster, category): each cluster's top centre terms as its members most often spell them.
 
-    ``category`` names one of at most ``k`` groups learned from the texts,
-    made of one to three words found in its members' descriptions.
+    ``descriptions`` holds distinct raw descriptions with their request count
+    ``_n``.  Only the k x 3 chosen terms are counted, so the result is tiny.
     """
-    model = fit_failure_model(requests, k, seed)
+    spark = descriptions.sparkSession
     terms = cluster_terms(model)
-    spark = requests.sparkSession
-    assigned = model.transform(normalised_text(requests)).select("request_id", "description", "_cluster")
-
-    # Surface form of each chosen term: the member spelling (lower case, accents kept)
-    # seen most often.  Only the k x 3 chosen terms are counted, so the table is tiny.
     chosen = spark.createDataFrame(
         [(c, i, t) for c, ts in enumerate(terms) for i, t in enumerate(ts)] or [(0, 0, "")],
         "_cluster int, _slot int, _term string",
     )
+    assigned = model.transform(descriptions).select("description", "_n", "_cluster")
     words = assigned.select(
-        "_cluster", F.explode(F.split(F.lower(strip(F.col("description"))), TOKEN_GAPS)).alias("_word")
+        "_cluster", "_n", F.explode(F.split(F.lower(strip(F.col("description"))), TOKEN_GAPS)).alias("_word")
     ).withColumn("_term", fold_accents(F.col("_word")))
     spelled = (
         words.join(F.broadcast(chosen), ["_cluster", "_term"])
         .groupBy("_cluster", "_slot", "_word")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_n").alias("_uses"))
     )
     best = spelled.withColumn(
-        "_rk", F.row_number().over(Window.partitionBy("_cluster", "_slot").orderBy(F.desc("_n"), "_word"))
+        "_rk", F.row_number().over(Window.partitionBy("_cluster", "_slot").orderBy(F.desc("_uses"), "_word"))
     ).where(F.col("_rk") == 1)
-    names = best.groupBy("_cluster").agg(
+    return best.groupBy("_cluster").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_slot", "_word"))), lambda s: s["_word"]), " ")
         .alias("category")
     )
+
+
+def discover_failures(requests: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
+    """(request_id, category) for every request with a non-blank description.
+
+    ``category`` names one of at most ``k`` groups learned from the texts,
+    made of one to three words found in its members' descriptions.  The
+    distinct descriptions are materialised once for the fitting passes; the
+    final assignment of every request is a map-only transform.
+    """
+    kept = normalised_text(requests)
+    descriptions = kept.groupBy("description", "_text").agg(F.count(F.lit(1)).alias("_n")).persist()
+    try:
+        model = fit_failure_model(descriptions, k, seed)
+        names = cluster_names(model, descriptions).collect()
+    finally:
+        descriptions.unpersist()
+    spark = requests.sparkSession
+    name_rows = spark.createDataFrame([(r["_cluster"], r["category"]) for r in names] or [(0, None)],
+                                      "_cluster int, category string")
     fallback = F.concat(F.lit("grupo "), (F.col("_cluster") + 1).cast("string"))
-    return assigned.join(F.broadcast(names), "_cluster", "left").select(
-        "request_id", F.coalesce(F.col("category"), fallback).alias("category")
-    )
+    return model.transform(kept).select("request_id", "_cluster").join(
+        F.broadcast(name_rows), "_cluster", "left"
+    ).select("request_id", F.coalesce(F.col("category"), fallback).alias("category"))

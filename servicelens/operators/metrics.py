@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions import rules
 from servicelens.functions.parsing import SPEND_TYPE
+from servicelens.session import shared_dir
 
 
 def spend(c: str = "cost") -> Column:
@@ -63,12 +64,13 @@ def monthly_history(view: DataFrame) -> DataFrame:
 
 def urgency_breakdown(view: DataFrame, levels: Sequence[str] = rules.LEVEL_ORDER) -> DataFrame:
     """Requests and spend per urgency level, in the dashboard's level order; absent levels are omitted."""
+    return ordered_levels(count_and_spend(view, "urgency"), levels)
+
+
+def ordered_levels(counts: DataFrame, levels: Sequence[str] = rules.LEVEL_ORDER) -> DataFrame:
+    """Per-level counts with ``level_order`` (position in ``levels``), sorted by it."""
     order = F.array_position(F.array(*[F.lit(x) for x in levels]), F.col("urgency")).cast("int")
-    return (
-        count_and_spend(view, "urgency")
-        .select("urgency", order.alias("level_order"), "requests", "spend")
-        .orderBy("level_order", "urgency")
-    )
+    return counts.select("urgency", order.alias("level_order"), "requests", "spend").orderBy("level_order", "urgency")
 
 
 def top_k(df: DataFrame, key: str, k: int = rules.TOP_K) -> DataFrame:
@@ -141,3 +143,86 @@ def selection_kpis(rows: DataFrame) -> DataFrame:
         .where(F.col("_pick") == 1)
         .drop("_pick", "_fallback")
     )
+
+
+def view_groups(normalised: DataFrame, keys: Sequence[str] = (),
+                classes: Sequence[str] = rules.DEFAULT_CLASSES) -> DataFrame:
+    """Mergeable partial indicators per (year, in-view flag, keys) over all dated requests.
+
+    The default view needs the latest year of *all* requests before any
+    other filter; aggregating everything by year first lets that year be
+    read off this small table, so the scan, deduplication and joins run
+    once instead of once more for a separate maximum.  Rows outside the
+    view's class and location rules collapse into one group per year.
+    """
+    in_view = F.col("asset_class").isin(list(classes)) & F.col("location").isNotNull()
+    key_cols = [F.when(in_view, F.col(k)).alias(k) for k in keys]
+    return (
+        normalised.where(F.col("year").isNotNull())
+        .groupBy("year", in_view.alias("_in"), *key_cols)
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum("cost").alias("_spend"),
+            F.count_if(F.col("urgency") == rules.URGENT).alias("urgent"),
+            F.sum("repair_days").alias("_days"),
+            F.count("repair_days").alias("_repaired"),
+        )
+    )
+
+
+def latest_view_groups(groups: DataFrame) -> DataFrame:
+    """The default view's groups: the latest year overall, in-view rows only; adds ``spend``.
+
+    The grouped table is small next to the requests it summarises, so it is
+    checkpointed (written once to the shared checkpoint folder, lineage cut)
+    and both the latest year and the selected groups are read from that copy;
+    the scan, deduplication and joins therefore run exactly once.
+    """
+    materialised = checkpointed(groups)
+    latest = materialised.select(F.max("year")).scalar()
+    return (
+        materialised.where((F.col("year") == latest) & F.col("_in"))
+        .withColumn("spend", F.col("_spend").cast(SPEND_TYPE))
+        .drop("year", "_in")
+    )
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, with its lineage cut."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
+def view_kpis(normalised: DataFrame) -> DataFrame:
+    """The default view's headline indicators from :func:`view_groups` (one pass over the requests)."""
+    g = latest_view_groups(view_groups(normalised))
+    n = F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint")
+    urgent = F.coalesce(F.sum("urgent"), F.lit(0)).cast("bigint")
+    repaired = F.sum("_repaired")
+    return g.agg(
+        n.alias("requests"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast(SPEND_TYPE).alias("spend"),
+        urgent.alias("urgent"),
+        F.when(n == 0, F.lit(0.0)).otherwise(urgent * 100.0 / n).alias("urgent_pct"),
+        F.when(n == 0, F.lit(0.0)).when(repaired == 0, F.lit(None))
+        .otherwise(F.sum("_days").cast("double") / repaired).alias("mttr_days"),
+    )
+
+
+def view_breakdown(normalised: DataFrame, *keys: str) -> DataFrame:
+    """The default view's requests and spend per ``keys`` (null keys dropped), from one pass."""
+    g = latest_view_groups(view_groups(normalised, keys))
+    return g.dropna(subset=list(keys)).select(*keys, F.col("requests").cast("bigint"), "spend")
+
+
+def view_top_k(normalised: DataFrame, key: str, k: int = rules.TOP_K,
+               excluded: Sequence[str] | None = None) -> DataFrame:
+    """The default view's k busiest ``key`` groups, optionally leaving out excluded values."""
+    counts = view_breakdown(normalised, key)
+    if excluded is not None:
+        counts = counts.where(~F.col(key).isin(list(excluded)))
+    ordered = counts.orderBy(F.desc("requests"), F.asc(key)).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("requests"), F.asc(key))).cast("int")
+    return ordered.select(key, "requests", "spend", rank.alias("rank"))

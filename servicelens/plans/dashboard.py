@@ -31,6 +31,11 @@ def view_of(t: Tables, optional=clean_ops.OPTIONAL_LABELS) -> DataFrame:
     return clean_ops.with_normalised(facets.default_view(clean), t.provider_aliases)
 
 
+def normalised_of(t: Tables, optional=()) -> DataFrame:
+    """All cleaned requests with urgency and provider added (input of the single-pass view queries)."""
+    return clean_ops.with_normalised(clean_ops.clean_requests(t, optional), t.provider_aliases)
+
+
 def current_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every request in the change feed."""
     return current_of(_tables(spark, tables_dir).service_requests)
@@ -54,43 +59,44 @@ def default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline indicators of the default view."""
-    return metrics.dashboard_kpis(view_of(_tables(spark, tables_dir), _NO_OPTIONAL))
+    return metrics.view_kpis(normalised_of(_tables(spark, tables_dir)))
 
 
 def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and spend per month of the default view (the library's flagship query)."""
-    return metrics.monthly_history(view_of(_tables(spark, tables_dir), _NO_OPTIONAL))
+    return metrics.view_breakdown(normalised_of(_tables(spark, tables_dir)), "month_start", "month_label").orderBy(
+        "month_start"
+    )
 
 
 def urgency_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests and spend per urgency level of the default view."""
-    return metrics.urgency_breakdown(view_of(_tables(spark, tables_dir), _NO_OPTIONAL))
+    return metrics.ordered_levels(metrics.view_breakdown(normalised_of(_tables(spark, tables_dir)), "urgency"))
 
 
 def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten busiest users of the default view."""
-    return metrics.top_k(view_of(_tables(spark, tables_dir), _NO_OPTIONAL), "user_name")
+    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "user_name")
 
 
 def top_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten most-serviced machines of the default view."""
-    return metrics.top_k(view_of(_tables(spark, tables_dir), ("machine",)), "machine")
+    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir), ("machine",)), "machine")
 
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten busiest locations of the default view."""
-    return metrics.top_k(view_of(_tables(spark, tables_dir), _NO_OPTIONAL), "location")
+    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "location")
 
 
 def top_reporters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten employees who reported most requests in the default view."""
-    return metrics.top_k(view_of(_tables(spark, tables_dir), _NO_OPTIONAL), "reporter")
+    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "reporter")
 
 
 def top_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten busiest outside repair providers of the default view."""
-    view = view_of(_tables(spark, tables_dir), _NO_OPTIONAL)
-    return metrics.top_k(facets.external_requests(view), "provider")
+    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "provider", excluded=rules.EXCLUDED_PROVIDERS)
 
 
 def urgent_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

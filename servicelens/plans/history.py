@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from servicelens.operators import approx, history, lookups, quality, report, sequences, spelling
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import metrics
 from servicelens.operators.current import current_requests, feed_quality_summary as feed_summary
-from servicelens.plans.dashboard import view_of
+from servicelens.functions import rules
+from servicelens.plans.dashboard import normalised_of, view_of
 from servicelens.sources.tables import read_table, read_tables
 
 
@@ -131,19 +133,17 @@ def approx_top_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Display texts of the indicator cards."""
-    return report.kpi_labels(metrics.dashboard_kpis(view_of(read_tables(spark, tables_dir), ())))
+    return report.kpi_labels(metrics.view_kpis(normalised_of(read_tables(spark, tables_dir))))
 
 
 def breakdown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value labels of the user, location, urgency and provider bars."""
-    from servicelens.operators.facets import external_requests
-
-    view = view_of(read_tables(spark, tables_dir), ())
+    norm = normalised_of(read_tables(spark, tables_dir))
     return report.breakdown_labels(
-        metrics.top_k(view, "user_name"),
-        metrics.top_k(view, "location"),
-        metrics.urgency_breakdown(view),
-        metrics.top_k(external_requests(view), "provider"),
+        metrics.view_top_k(norm, "user_name"),
+        metrics.view_top_k(norm, "location"),
+        metrics.ordered_levels(metrics.view_breakdown(norm, "urgency")),
+        metrics.view_top_k(norm, "provider", excluded=rules.EXCLUDED_PROVIDERS),
     )
 
 
@@ -159,8 +159,5 @@ def report_column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outside provider names grouped by probable spelling variants, to suggest new aliases."""
-    from servicelens.functions import rules
-    from pyspark.sql import functions as F
-
     names = _normalised(spark, tables_dir).where(~F.col("provider").isin(list(rules.EXCLUDED_PROVIDERS)))
     return spelling.spelling_groups(names.select("provider"))
