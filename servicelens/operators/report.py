@@ -136,7 +136,9 @@ def write_report(view: DataFrame, path: str, fmt: str = "csv") -> bool:
     """Write the report partitioned by registration year; an empty selection writes nothing.
 
     Text is written exactly: leading and trailing white space is kept and
-    multi-line descriptions are quoted.  Returns whether files were written.
+    multi-line descriptions are quoted.  In CSV an empty text and a missing
+    value read back alike; choose ``fmt="parquet"`` to keep them apart.
+    Returns whether files were written.
     """
     if view.isEmpty():
         return False

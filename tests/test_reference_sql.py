@@ -64,3 +64,18 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(CASES[name](spark, sf001), sf001, reference_sql(name))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    import os
+
+    path = f"{data_root}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same_rows(CASES[name](spark, odd_dir), odd_dir, reference_sql(name))
