@@ -43,14 +43,22 @@ def float_text(c: Column) -> Column:
 
     Java prints large and tiny magnitudes in scientific notation; for
     magnitudes from 1e-4 up to 1e16 the digits are re-printed in plain form.
-    Outside that range, and for NaN and infinities, Java's text is kept.
+    Outside that range Java's text is kept.  Non-finite values read nan,
+    inf and -inf.
     """
     java = c.cast("string")
     plain = F.regexp_replace(java.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     magnitude = F.abs(c)
     in_range = (magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e16))
-    return F.when(c.isNull(), F.lit(None)).when(in_range & ~F.isnan(c), plain).otherwise(java)
+    return (
+        F.when(c.isNull(), F.lit(None))
+        .when(F.isnan(c), F.lit("nan"))
+        .when(c == F.lit(float("inf")), F.lit("inf"))
+        .when(c == F.lit(float("-inf")), F.lit("-inf"))
+        .when(in_range, plain)
+        .otherwise(java)
+    )
 
 
 def export_report(view: DataFrame, keep_year: bool = False) -> DataFrame:

@@ -50,6 +50,7 @@ CASES = {
     "kpi_labels": history.kpi_labels,
     "breakdown_labels": history.breakdown_labels,
     "report_column_widths": history.report_column_widths,
+    "export_report": history.export_report,
     "latest_requests": diagnosis.latest_requests,
     "pack_prompts": diagnosis.pack_prompts,
     "parse_replies": diagnosis.parse_replies,
