@@ -7,9 +7,11 @@ the left joins never duplicate a request.
 
 Join strategy: the fixed lookups (locations, categories, facilities) are
 broadcast, their size being bounded by the business.  Employees, accounts
-and machines grow with the feed, so the planner chooses: broadcast below
-``spark.sql.autoBroadcastJoinThreshold``, otherwise a sort-merge join whose
-skewed keys (supervisors own most requests) AQE's skew-join splits.
+and machines grow with the feed: they are broadcast only after a row count
+shows they are small enough; beyond that their labels are resolved on narrow
+key rows and joined back on the request id, so however large they get, the
+wide request rows (with their long descriptions) are shuffled only once, by
+the deduplication.
 """
 
 from __future__ import annotations
@@ -40,40 +42,112 @@ def _role(persons: DataFrame, key: str, name: str) -> DataFrame:
     return persons.select(F.col("employee_id").alias(key), F.col("person").alias(name))
 
 
-def wide_requests(current: DataFrame, t: Tables, optional: Iterable[str] = OPTIONAL_LABELS) -> DataFrame:
-    """One labelled row per current request that has all required lookups.
+def _role_labels(current: DataFrame, t: Tables, optional: set[str]) -> DataFrame:
+    """Labels of the person, account and machine keys of each request, one row per request.
 
-    ``optional`` names the optional labels to join; the others are left null.
-    Queries that never read machine, repairer or facility skip those joins.
+    The keys are resolved on narrow (request_id, role, key) rows against one
+    keyed table of all three lookups, then pivoted back per request.  Only
+    these narrow rows are shuffled; the planner broadcasts the lookups while
+    they are small and otherwise sort-merges them, with adaptive execution
+    splitting a hot key (a supervisor who owns a third of all requests).
+    ``_<role>_ok`` tells a matched key (label possibly null) from a missing one.
     """
-    optional = set(optional)
     persons = people(t.employees)
-    locations = F.broadcast(t.locations.select("location_id", F.col("name").alias("location")))
-    categories = F.broadcast(
-        t.categories.select("category_id", label(F.col("classification"), F.col("name")).alias("category"))
-    )
+    lookups = persons.select(F.lit("person").alias("_kind"), F.col("employee_id").alias("_key"),
+                             F.col("person").alias("_label"))
     users = t.user_accounts.join(persons, "employee_id", "inner").select(
-        "user_id", F.col("person").alias("user_name")
+        F.lit("user").alias("_kind"), F.col("user_id").alias("_key"), F.col("person").alias("_label")
     )
+    lookups = lookups.unionByName(users)
+    roles = [("reporter", "person", "reporter_id"), ("owner", "person", "owner_id"), ("user_name", "user", "user_id")]
+    if "repairer" in optional:
+        roles.append(("repairer", "person", "repairer_id"))
+    if "machine" in optional:
+        roles.append(("machine", "machine", "machine_id"))
+        lookups = lookups.unionByName(t.machines.select(
+            F.lit("machine").alias("_kind"), F.col("machine_id").alias("_key"),
+            label(F.col("asset_no"), F.col("specification")).alias("_label"),
+        ))
+    keys = current.select(
+        "request_id",
+        F.explode(F.array(*[
+            F.struct(F.lit(role).alias("_role"), F.lit(kind).alias("_kind"), F.col(col).alias("_key"))
+            for role, kind, col in roles
+        ])).alias("_k"),
+    ).select("request_id", "_k.*").where(F.col("_key").isNotNull())
+    resolved = keys.join(lookups, ["_kind", "_key"], "inner")
+    pivots = []
+    for role, _, _ in roles:
+        mine = F.col("_role") == role
+        pivots.append(F.max(F.when(mine, F.col("_label"))).alias(role))
+        pivots.append(F.max(F.when(mine, F.lit(True))).alias(f"_{role}_ok"))
+    return resolved.groupBy("request_id").agg(*pivots)
+
+
+# Largest lookup (in rows) joined by broadcast; larger ones are resolved on narrow key rows.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
+def lookup_rows(t: Tables, optional: set[str]) -> int:
+    """Rows of the largest growing lookup the join needs (a metadata-only count of each file)."""
+    parts = [t.employees.agg(F.count(F.lit(1)).alias("n")), t.user_accounts.agg(F.count(F.lit(1)).alias("n"))]
+    if "machine" in optional:
+        parts.append(t.machines.agg(F.count(F.lit(1)).alias("n")))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return int(union.agg(F.max("n")).first()[0] or 0)
+
+
+def _broadcast_labels(df: DataFrame, t: Tables, optional: set[str]) -> DataFrame:
+    """Join the growing lookups directly, each broadcast (their row count has been checked)."""
+    persons = F.broadcast(people(t.employees))
+    users = F.broadcast(
+        t.user_accounts.join(persons, "employee_id", "inner").select("user_id", F.col("person").alias("user_name"))
+    )
     df = (
-        current.join(locations, "location_id", "inner")
-        .join(categories, "category_id", "inner")
-        .join(_role(persons, "reporter_id", "reporter"), "reporter_id", "inner")
+        df.join(_role(persons, "reporter_id", "reporter"), "reporter_id", "inner")
         .join(_role(persons, "owner_id", "owner"), "owner_id", "inner")
         .join(users, "user_id", "inner")
     )
+    if "repairer" in optional:
+        df = df.join(_role(persons, "repairer_id", "repairer"), "repairer_id", "left")
     if "machine" in optional:
-        machines = t.machines.select(
+        machines = F.broadcast(t.machines.select(
             "machine_id", label(F.col("asset_no"), F.col("specification")).alias("machine")
-        )
+        ))
         df = df.join(machines, "machine_id", "left")
+    return df
+
+
+def wide_requests(current: DataFrame, t: Tables, optional: Iterable[str] = OPTIONAL_LABELS,
+                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """One labelled row per current request that has all required lookups.
+
+    ``optional`` names the optional labels to join; the others are left null.
+    Queries that never read machine, repairer or facility skip those lookups.
+    The fixed lookups are broadcast straight onto the requests.  The growing
+    ones are broadcast too while their row count is at most
+    ``max_broadcast_rows``; beyond that they are resolved on narrow key rows
+    (:func:`_role_labels`) and joined back on ``request_id``, which the
+    requests are already partitioned by after deduplication, so the wide
+    request rows are not shuffled again.
+    """
+    optional = set(optional)
+    locations = F.broadcast(t.locations.select("location_id", F.col("name").alias("location")))
+    categories = F.broadcast(
+        t.categories.select("category_id", label(F.col("classification"), F.col("name")).alias("category"))
+    )
+    df = current.join(locations, "location_id", "inner").join(categories, "category_id", "inner")
+    if lookup_rows(t, optional) <= max_broadcast_rows:
+        df = _broadcast_labels(df, t, optional)
     else:
-        df = df.withColumn("machine", F.lit(None).cast("string"))
-    if "repairer" in optional:
-        df = df.join(_role(persons, "repairer_id", "repairer"), "repairer_id", "left")
-    else:
-        df = df.withColumn("repairer", F.lit(None).cast("string"))
+        labels = _role_labels(current, t, optional)
+        required = F.col("_reporter_ok") & F.col("_owner_ok") & F.col("_user_name_ok")
+        df = df.join(labels.where(required), "request_id", "inner")
+    for name in ("machine", "repairer"):
+        if name not in optional:
+            df = df.withColumn(name, F.lit(None).cast("string"))
     if "facility" in optional:
         facilities = F.broadcast(t.facilities.select("facility_id", F.col("name").alias("facility")))
         df = df.join(facilities, "facility_id", "left")

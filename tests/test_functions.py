@@ -222,3 +222,16 @@ def test_selection_kpis_of_an_empty_selection(spark):
     rows = [(1, 2025, "Jan-25", dt.date(2025, 1, 1), "Instalaciones", "L", "u", "S/E", Decimal(1), None)]
     got = metrics.selection_kpis(facets.filter_requests(_view(spark, rows), facets.Selection(years=[]))).collect()
     assert [tuple(r) for r in got] == [(None, 0, Decimal(0), 0, 0.0, 0.0)]
+
+
+def test_both_lookup_strategies_give_the_same_rows(spark, sf001):
+    from servicelens.operators.current import current_requests
+    from servicelens.operators.enrich import wide_requests
+    from servicelens.sources.tables import read_tables
+
+    t = read_tables(spark, sf001)
+    cur = current_requests(t.service_requests)
+    broadcast = wide_requests(cur, t)
+    narrow = wide_requests(cur, t, max_broadcast_rows=0)
+    assert broadcast.exceptAll(narrow).count() == 0 and narrow.exceptAll(broadcast).count() == 0
+    assert broadcast.count() == narrow.count()
