@@ -19,16 +19,6 @@ _SPACE_CODE_POINTS = (
     + list(range(0x2000, 0x200B))
     + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
-
-
-def space_class() -> str:
-    """A regex character class of the white space stripped by :func:`strip`.
-
-    The ``\\x{...}`` escapes read the same in Java and RE2 regular expressions.
-    """
-    return "[" + "".join(f"\\x{{{cp:X}}}" for cp in _SPACE_CODE_POINTS) + "]"
-
-
 SPACE_CHARS = "".join(chr(cp) for cp in _SPACE_CODE_POINTS)
 
 

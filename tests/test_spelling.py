@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import functions as F
 
 from servicelens.operators.spelling import spelling_groups
 from servicelens.plans import history
