@@ -38,10 +38,14 @@ def urgency_level(raw: Column, levels: Mapping[str, str] = rules.URGENCY_LEVELS,
     return F.coalesce(F.try_element_at(lookup, key), F.lit(unrated))
 
 
-def provider_key(raw: Column) -> Column:
-    """Lookup key of a provider text: commas removed, stripped, lower-cased; null reads 'none'."""
-    key = F.lower(strip(F.regexp_replace(raw, ",", "")))
-    return F.coalesce(key, F.lit(rules.NULL_PROVIDER_TEXT))
+def provider_key(raw: Column, drop_commas: bool = True) -> Column:
+    """Lookup key of a provider text: commas removed, stripped, lower-cased; null reads 'none'.
+
+    With ``drop_commas=False`` commas are kept, so 'Taller, Lopez' and
+    'Taller Lopez' stay different names.
+    """
+    text = F.regexp_replace(raw, ",", "") if drop_commas else raw
+    return F.coalesce(F.lower(strip(text)), F.lit(rules.NULL_PROVIDER_TEXT))
 
 
 def canonical_provider(key: Column, alias_canonical: Column) -> Column:

@@ -112,13 +112,28 @@ def one_decimal(c: Column) -> Column:
     return F.regexp_replace(F.format_number(c, 1), ",", "")
 
 
+def percent(c: Column) -> Column:
+    """A share in percent with one decimal, halves to even: 12.5%."""
+    return F.concat(one_decimal(c), F.lit("%"))
+
+
+def days(c: Column) -> Column:
+    """A number of days with one decimal, halves to even: 3.0 días; null stays null."""
+    return F.concat(one_decimal(c), F.lit(" días"))
+
+
+def volume_label(requests: Column, amount: Column) -> Column:
+    """A request count with its spend: 7 serv. ($1,234)."""
+    return F.concat(requests.cast("string"), F.lit(" serv. ("), money(amount), F.lit(")"))
+
+
 def kpi_labels(kpis: DataFrame) -> DataFrame:
     """Display texts of the four indicator cards."""
     return kpis.select(
         F.col("requests").cast("string").alias("requests_label"),
         money(F.col("spend")).alias("spend_label"),
-        F.concat(one_decimal(F.col("urgent_pct")), F.lit("%")).alias("urgent_pct_label"),
-        F.concat(one_decimal(F.col("mttr_days")), F.lit(" días")).alias("mttr_label"),
+        percent(F.col("urgent_pct")).alias("urgent_pct_label"),
+        days(F.col("mttr_days")).alias("mttr_label"),
     )
 
 
@@ -130,7 +145,7 @@ def breakdown_labels(users: DataFrame, locations: DataFrame, urgency: DataFrame,
     provider_text = providers.select(
         F.lit("providers").alias("breakdown"),
         F.col("provider").alias("label"),
-        F.concat(F.col("requests").cast("string"), F.lit(" serv. ("), money(F.col("spend")), F.lit(")")).alias("text"),
+        volume_label(F.col("requests"), F.col("spend")).alias("text"),
     )
     return (
         spend_text(users, "users", "user_name")

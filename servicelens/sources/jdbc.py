@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.sources.schemas import SCHEMAS
-from servicelens.sources.tables import table_path
+from servicelens.sources.tables import normalize_columns, table_path
 
 # The source tables and the key column their extraction is split on.
 SOURCE_KEYS: dict[str, str] = {
@@ -56,12 +56,12 @@ def read_source_table(spark: SparkSession, url: str, name: str, properties: Mapp
         df = spark.read.jdbc(url, table, properties=dict(properties))
     else:
         df = spark.read.jdbc(url, table, predicates=id_ranges(column, lo, hi, parts), properties=dict(properties))
-    found = {c.lower(): c for c in df.columns}
+    df = normalize_columns(df)
     schema = SCHEMAS[name]
-    missing = [f.name for f in schema.fields if f.name.lower() not in found]
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table} lacks column(s) {', '.join(missing)}")
-    return df.select(*[F.col(found[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def extract_source_tables(spark: SparkSession, url: str, out_dir: str, properties: Mapping[str, str],

@@ -13,6 +13,11 @@ class MissingColumnError(ValueError):
     """A source table lacks a column its declared schema requires."""
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Column names lower-cased with outer spaces removed (accents kept), as source extracts are named."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one table: ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

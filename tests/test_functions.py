@@ -235,3 +235,23 @@ def test_both_lookup_strategies_give_the_same_rows(spark, sf001):
     narrow = wide_requests(cur, t, max_broadcast_rows=0)
     assert broadcast.exceptAll(narrow).count() == 0 and narrow.exceptAll(broadcast).count() == 0
     assert broadcast.count() == narrow.count()
+
+
+def test_provider_key_can_keep_commas(spark):
+    df = one_col(spark, [" Taller, Lopez "])
+    assert df.select(provider_key(F.col("s"), drop_commas=False)).first()[0] == "taller, lopez"
+    assert df.select(provider_key(F.col("s"))).first()[0] == "taller lopez"
+
+
+def test_normalize_columns(spark):
+    from servicelens.sources.tables import normalize_columns
+
+    df = spark.createDataFrame([(1, 2)], "` ID_Solicitud ` int, `Ubicación` int")
+    assert normalize_columns(df).columns == ["id_solicitud", "ubicación"]
+
+
+def test_percent_days_and_volume_labels(spark):
+    df = spark.createDataFrame([(7, Decimal("1234.5"), 12.25, None)], "n bigint, s decimal(29,4), p double, d double")
+    row = df.select(report.volume_label(F.col("n"), F.col("s")), report.percent(F.col("p")),
+                    report.days(F.col("d")), report.days(F.col("p"))).first()
+    assert tuple(row) == ("7 serv. ($1,234)", "12.2%", None, "12.2 días")
