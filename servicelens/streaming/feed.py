@@ -36,6 +36,21 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
+# Upsert tables written by a stream are compacted every this many micro-batches,
+# so a read lists one base and at most this many batch folders.
+COMPACT_EVERY = 20
+
+
+def maybe_compact(table, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Compact ``table`` after every ``every``-th micro-batch.
+
+    Safe to repeat: a replayed batch reads the table as of the batch before
+    it, and reads as of an earlier batch ignore newer compactions.
+    """
+    if every and (batch_id + 1) % every == 0:
+        table.compact()
+
+
 def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
                 processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start ``apply(micro_batch, batch_id)`` over ``stream`` with progress kept at ``checkpoint``.

@@ -24,7 +24,7 @@ from servicelens.sources.schemas import SERVICE_REQUESTS
 from servicelens.sources.tables import Tables, read_tables, table_path
 from servicelens.sources.upsert import UpsertTable, changed_rows
 from servicelens.streaming.aggregates import RetractingAggregate
-from servicelens.streaming.feed import feed_stream, run_batches
+from servicelens.streaming.feed import feed_stream, maybe_compact, run_batches
 
 Reader = Callable[[], DataFrame]
 
@@ -38,11 +38,13 @@ def start_request_changes(spark: SparkSession, source: str, work_dir: str,
                           max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, Reader]:
     """Keep ``<work_dir>/current`` equal to the current state of the feed at ``source``."""
     current = UpsertTable(spark, f"{work_dir}/current", SERVICE_REQUESTS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        current.merge(batch, batch_id)
+        maybe_compact(current, batch_id)
+
     query = run_batches(
-        feed_stream(spark, source, max_files_per_trigger),
-        lambda batch, batch_id: current.merge(batch, batch_id),
-        f"{work_dir}/_checkpoints/current",
-        processing_time,
+        feed_stream(spark, source, max_files_per_trigger), apply, f"{work_dir}/_checkpoints/current", processing_time
     )
     return query, current.read
 
@@ -76,11 +78,13 @@ def start_retracting(spark: SparkSession, source: str, t: Tables, work_dir: str,
     """Keep a requests-and-spend aggregate over current request state, retracting superseded versions."""
     current = UpsertTable(spark, f"{work_dir}/current", SERVICE_REQUESTS)
     aggregate = RetractingAggregate(spark, f"{work_dir}/{name}", keys, contribution, schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        aggregate.apply(current, batch, batch_id)
+        maybe_compact(current, batch_id)
+
     query = run_batches(
-        feed_stream(spark, source, max_files_per_trigger),
-        lambda batch, batch_id: aggregate.apply(current, batch, batch_id),
-        f"{work_dir}/_checkpoints/{name}",
-        processing_time,
+        feed_stream(spark, source, max_files_per_trigger), apply, f"{work_dir}/_checkpoints/{name}", processing_time
     )
     return query, aggregate.read
 
@@ -106,6 +110,7 @@ def start_urgent_alerts(spark: SparkSession, source: str, work_dir: str,
             "overwrite"
         ).parquet(f"{work_dir}/raised/batch={batch_id}")
         alerts.merge(urgent, batch_id)
+        maybe_compact(alerts, batch_id)
 
     query = run_batches(
         feed_stream(spark, source, max_files_per_trigger), apply, f"{work_dir}/_checkpoints/alerts", processing_time
@@ -151,6 +156,8 @@ def start_snapshot_refresh(spark: SparkSession, source: str, t: Tables, work_dir
         )
         cleaned.merge(kept.select(*_CLEAN_VERSIONED).unionByName(gone.select(*_CLEAN_VERSIONED)), batch_id)
         current.merge(batch, batch_id)
+        maybe_compact(cleaned, batch_id)
+        maybe_compact(current, batch_id)
 
     query = run_batches(
         feed_stream(spark, source, max_files_per_trigger), apply, f"{work_dir}/_checkpoints/cleaned", processing_time

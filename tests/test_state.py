@@ -69,7 +69,11 @@ def test_stream_final_result(spark, sf001, scratch_dir, name):
     assert_same_rows(df, sf001, reference_sql(name))
 
 
-def test_retracting_stream_over_many_batches(spark, sf001, scratch_dir):
+def test_retracting_stream_over_many_batches(spark, sf001, scratch_dir, monkeypatch):
+    from servicelens.streaming import feed
+
+    monkeypatch.setattr(feed, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(jobs, "maybe_compact", lambda table, batch_id: feed.maybe_compact(table, batch_id, 2))
     feed_dir = os.path.join(scratch_dir, "feed")
     os.makedirs(feed_dir)
     _split_feed(f"{sf001}/service_requests.parquet", feed_dir, 5)
