@@ -76,9 +76,9 @@ def ordered_levels(counts: DataFrame, levels: Sequence[str] = rules.LEVEL_ORDER)
 def top_k(df: DataFrame, key: str, k: int = rules.TOP_K) -> DataFrame:
     """The k groups with most requests, ties to the smaller key (code-point order), with rank 1..k.
 
-    The limit runs as a per-partition top-k merged on the driver side of the
-    plan, so the number of groups never reaches one task; the rank window
-    then sees at most k rows.
+    The limit runs as ``TakeOrderedAndProject``: every task keeps only its own
+    k best groups and just those are merged, so the number of groups never
+    reaches one task; the rank window then sees at most k rows.
     """
     ordered = count_and_spend(df, key).orderBy(F.desc("requests"), F.asc(key)).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("requests"), F.asc(key))).cast("int")
