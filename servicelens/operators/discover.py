@@ -3,9 +3,10 @@
 A text model is one way to sort descriptions into failure categories; this
 module does the same task with Spark MLlib, so it runs over any number of
 requests: descriptions are normalised (lower case, stripped, accents
-removed), tokenised, weighted by TF-IDF and clustered with k-means.  Each
-cluster is named by the heaviest terms of its centre, written as members
-most often spell them.
+removed), tokenised, weighted by TF-IDF (terms in at least two distinct
+texts) and clustered with bisecting k-means, which splits the largest group
+step by step and so avoids one catch-all cluster.  Each cluster is named by
+the heaviest terms of its centre, written as members most often spell them.
 
 Fitting uses the distinct normalised texts (a partially aggregated
 ``distinct``, so a description repeated by a third of all requests costs one
@@ -16,7 +17,7 @@ Identical normalised texts get identical vectors and so the same category.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,12 +48,12 @@ def _pipeline(k: int, seed: int, vocab_size: int, min_df: float) -> Pipeline:
         CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab_size, minDF=min_df),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_features", p=2.0),
-        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=40),
+        BisectingKMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=40),
     ])
 
 
 def fit_failure_model(texts: DataFrame, k: int = 5, seed: int = 0, vocab_size: int = 4096,
-                      min_df: float = 1.0) -> PipelineModel:
+                      min_df: float = 2.0) -> PipelineModel:
     """Fit the text pipeline on distinct normalised texts (a ``_text`` column)."""
     return _pipeline(k, seed, vocab_size, min_df).fit(texts.select("_text").distinct())
 
