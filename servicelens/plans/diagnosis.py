@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.operators import clean as clean_ops
+from servicelens.operators import discover as discovery
 from servicelens.operators import failures, prompts
 from servicelens.plans.dashboard import view_of
 from servicelens.sources.tables import read_replies, read_tables
@@ -94,6 +95,4 @@ def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str],
 
 def discover_failures(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
     """Every cleaned request with a description, in one of k failure categories learned from the texts."""
-    from servicelens.operators.discover import discover_failures as discover
-
-    return discover(clean_ops.clean_requests(read_tables(spark, tables_dir), ()), k, seed)
+    return discovery.discover_failures(clean_ops.clean_requests(read_tables(spark, tables_dir), ()), k, seed)
