@@ -170,6 +170,38 @@ def view_groups(normalised: DataFrame, keys: Sequence[str] = (),
     )
 
 
+def view_group_sets(normalised: DataFrame, key_sets: Sequence[Sequence[str]],
+                    classes: Sequence[str] = rules.DEFAULT_CLASSES) -> DataFrame:
+    """:func:`view_groups` for several key sets in one pass, using grouping sets.
+
+    Every key set becomes one grouping set of (year, in-view flag, *keys); the
+    rows carry ``_set``, the position of their key set, and null in the keys
+    of the other sets.  One scan and one shuffle serve all the breakdowns.
+    """
+    in_view = F.col("asset_class").isin(list(classes)) & F.col("location").isNotNull()
+    keys = list(dict.fromkeys(k for ks in key_sets for k in ks))
+    prepared = normalised.where(F.col("year").isNotNull()).select(
+        "year", in_view.alias("_in"), *[F.when(in_view, F.col(k)).alias(k) for k in keys],
+        F.col("cost").alias("_cost"), F.col("urgency").alias("_urgency"), F.col("repair_days").alias("_rdays"),
+    )
+    sets = [["year", "_in", *ks] for ks in key_sets]
+    grouped = prepared.groupingSets(sets, "year", "_in", *keys).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum("_cost").alias("_spend"),
+        F.count_if(F.col("_urgency") == rules.URGENT).alias("urgent"),
+        F.sum("_rdays").alias("_days"),
+        F.count("_rdays").alias("_repaired"),
+        F.grouping_id().alias("_gid"),
+    )
+    # grouping_id sets a bit for every grouping column left out of the row's set; year and
+    # the in-view flag are in every set, so only the key bits vary.
+    gid_of = {}
+    for i, ks in enumerate(key_sets):
+        gid_of[sum(1 << (len(keys) - 1 - keys.index(k)) for k in keys if k not in ks)] = i
+    set_col = F.create_map(*[F.lit(x) for kv in gid_of.items() for x in kv])[F.col("_gid")]
+    return grouped.withColumn("_set", set_col).drop("_gid")
+
+
 def latest_view_groups(groups: DataFrame) -> DataFrame:
     """The default view's groups: the latest year overall, in-view rows only; adds ``spend``.
 
@@ -217,6 +249,25 @@ def view_breakdown(normalised: DataFrame, *keys: str) -> DataFrame:
     return g.dropna(subset=list(keys)).select(*keys, F.col("requests").cast("bigint"), "spend")
 
 
+def top_k_of(counts: DataFrame, key: str, k: int = rules.TOP_K,
+             excluded: Sequence[str] | None = None) -> DataFrame:
+    """The k groups of ``counts`` (key, requests, spend) with most requests, ties to the smaller key."""
+    if excluded is not None:
+        counts = counts.where(~F.col(key).isin(list(excluded)))
+    ordered = counts.orderBy(F.desc("requests"), F.asc(key)).limit(k)
+    rank = F.row_number().over(Window.orderBy(F.desc("requests"), F.asc(key))).cast("int")
+    return ordered.select(key, "requests", "spend", rank.alias("rank"))
+
+
+def view_breakdowns(normalised: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    """The default view's requests and spend per each single key, all from one pass over the requests."""
+    groups = latest_view_groups(view_group_sets(normalised, [[k] for k in keys]))
+    return {
+        k: groups.where(F.col("_set") == i).dropna(subset=[k]).select(k, F.col("requests").cast("bigint"), "spend")
+        for i, k in enumerate(keys)
+    }
+
+
 def view_top_k(normalised: DataFrame, key: str, k: int = rules.TOP_K,
                excluded: Sequence[str] | None = None) -> DataFrame:
     """The default view's k busiest ``key`` groups, optionally leaving out excluded values."""

@@ -138,12 +138,14 @@ def kpi_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def breakdown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value labels of the user, location, urgency and provider bars."""
-    norm = normalised_of(read_tables(spark, tables_dir))
+    parts = metrics.view_breakdowns(
+        normalised_of(read_tables(spark, tables_dir)), ["user_name", "location", "urgency", "provider"]
+    )
     return report.breakdown_labels(
-        metrics.view_top_k(norm, "user_name"),
-        metrics.view_top_k(norm, "location"),
-        metrics.ordered_levels(metrics.view_breakdown(norm, "urgency")),
-        metrics.view_top_k(norm, "provider", excluded=rules.EXCLUDED_PROVIDERS),
+        metrics.top_k_of(parts["user_name"], "user_name"),
+        metrics.top_k_of(parts["location"], "location"),
+        metrics.ordered_levels(parts["urgency"]),
+        metrics.top_k_of(parts["provider"], "provider", excluded=rules.EXCLUDED_PROVIDERS),
     )
 
 
