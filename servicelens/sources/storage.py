@@ -50,3 +50,21 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
             except ValueError:
                 continue
     return sorted(values)
+
+
+def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """(files, total bytes, newest modification time) under ``path``, or None when it does not exist.
+
+    A listing on the Spark driver, no job: cheap enough to tell whether files changed.
+    """
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    files = fs.listFiles(hpath, True)
+    count = size = newest = 0
+    while files.hasNext():
+        st = files.next()
+        count += 1
+        size += st.getLen()
+        newest = max(newest, st.getModificationTime())
+    return count, size, newest

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servicelens.sources import storage
 from servicelens.sources.schemas import SCHEMAS
 
 
@@ -29,17 +30,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Fails with the reader's own error when the table is missing, and with
     :class:`MissingColumnError` when a declared column is absent (a declared
     schema alone would silently fill it with nulls).  Only file footers are
-    read for the check.
+    read for the check, and only again once the table's files have changed.
     """
     schema = SCHEMAS[name]
     path = table_path(tables_dir, name)
-    found = {f.name for f in spark.read.parquet(path).schema.fields}
-    missing = [f.name for f in schema.fields if f.name not in found]
-    if missing:
-        raise MissingColumnError(f"{path} lacks column(s) {', '.join(missing)}")
+    files = storage.signature(spark, path)
+    if files is None or _checked.get(path) != files:
+        found = {f.name for f in spark.read.parquet(path).schema.fields}
+        missing = [f.name for f in schema.fields if f.name not in found]
+        if missing:
+            raise MissingColumnError(f"{path} lacks column(s) {', '.join(missing)}")
+        if files is not None:
+            _checked[path] = files
     return spark.read.schema(schema).parquet(path)
 
 
+# Tables whose columns were checked, with the file listing they were checked on;
+# a table is checked again as soon as its files change.
+_checked: dict[str, tuple[int, int, int]] = {}
+
+
 @dataclass(frozen=True)
 class Tables:
     """The request change feed and its lookups, as lazily read DataFrames."""

@@ -37,3 +37,12 @@ def test_missing_column_fails_with_its_name(spark, scratch_dir, sf0001):
 def test_missing_table_fails_with_the_readers_error(spark, scratch_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         read_table(spark, scratch_dir, "machines")
+
+
+def test_a_changed_table_is_checked_again(spark, scratch_dir, sf0001):
+    src = spark.read.parquet(f"{sf0001}/locations.parquet")
+    src.write.parquet(f"{scratch_dir}/locations.parquet")
+    assert read_table(spark, scratch_dir, "locations").count() == 40
+    src.select("location_id").write.mode("overwrite").parquet(f"{scratch_dir}/locations.parquet")
+    with pytest.raises(MissingColumnError, match="name"):
+        read_table(spark, scratch_dir, "locations")
