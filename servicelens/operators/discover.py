@@ -48,7 +48,7 @@ def _pipeline(k: int, seed: int, vocab_size: int, min_df: float) -> Pipeline:
         CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab_size, minDF=min_df),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_features", p=2.0),
-        BisectingKMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=40),
+        BisectingKMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=20),
     ])
 
 
