@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions.text import label
-from servicelens.sources.tables import Tables
+from servicelens.sources.tables import Tables, row_count
 
 WIDE_COLUMNS = [
     "request_id", "folio", "registered_at", "registered_time", "location", "reporter", "category",
@@ -89,14 +89,14 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def lookup_rows(t: Tables, optional: set[str]) -> int:
-    """Rows of the largest growing lookup the join needs (a metadata-only count of each file)."""
-    parts = [t.employees.agg(F.count(F.lit(1)).alias("n")), t.user_accounts.agg(F.count(F.lit(1)).alias("n"))]
-    if "machine" in optional:
-        parts.append(t.machines.agg(F.count(F.lit(1)).alias("n")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return int(union.agg(F.max("n")).first()[0] or 0)
+    """Rows of the largest growing lookup the join needs.
+
+    Parquet answers a row count from file footers; the count of a table is
+    remembered until its files change.
+    """
+    spark = t.employees.sparkSession
+    names = ["employees", "user_accounts"] + (["machines"] if "machine" in optional else [])
+    return max(row_count(spark, t, n) for n in names)
 
 
 def _broadcast_labels(df: DataFrame, t: Tables, optional: set[str]) -> DataFrame:
