@@ -122,3 +122,38 @@ def test_request_snapshot_rows_and_year_partitions(spark, sf001, scratch_dir):
     assert "year=__HIVE_DEFAULT_PARTITION__" in parts
     plan = df.where("year = 2024")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def _write_one_file(df, staging: str, target: str) -> None:
+    df.coalesce(1).write.parquet(staging)
+    part = next(f for f in os.listdir(staging) if f.startswith("part-") and f.endswith(".parquet"))
+    os.rename(os.path.join(staging, part), target)
+
+
+def test_snapshot_refresh_drops_a_request_whose_new_version_loses_a_lookup(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from servicelens.operators.clean import clean_requests
+    from servicelens.operators.current import current_requests
+    from servicelens.sources.tables import read_tables
+
+    t = read_tables(spark, sf0001)
+    kept = clean_requests(t).select("request_id").orderBy("request_id").limit(2)
+    rows = current_requests(t.service_requests).join(kept, "request_id").select(*t.service_requests.columns)
+    ids = sorted(r.request_id for r in rows.collect())
+    # A newer version made up for the test: the second request moves to a location that does not
+    # exist, so it must leave the cleaned table.
+    newer = (rows.where(F.col("request_id") == ids[1])
+             .withColumn("location_id", F.lit(-1).cast("bigint"))
+             .withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 1 DAY")))
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    _write_one_file(rows, os.path.join(scratch_dir, "s1"), os.path.join(feed_dir, "a.parquet"))
+    work = os.path.join(scratch_dir, "work")
+    q, read = jobs.start_snapshot_refresh(spark, feed_dir, t, work)
+    q.awaitTermination()
+    assert sorted(r.request_id for r in read().collect()) == ids
+    _write_one_file(newer, os.path.join(scratch_dir, "s2"), os.path.join(feed_dir, "b.parquet"))
+    q, read = jobs.start_snapshot_refresh(spark, feed_dir, t, work)
+    q.awaitTermination()
+    assert sorted(r.request_id for r in read().collect()) == ids[:1]
