@@ -157,3 +157,41 @@ def test_snapshot_refresh_drops_a_request_whose_new_version_loses_a_lookup(spark
     q, read = jobs.start_snapshot_refresh(spark, feed_dir, t, work)
     q.awaitTermination()
     assert sorted(r.request_id for r in read().collect()) == ids[:1]
+
+
+def test_monthly_stream_retracts_moved_requests_and_ignores_late_old_versions(spark, sf0001, scratch_dir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from servicelens.operators.clean import clean_requests
+    from servicelens.operators.current import current_requests
+    from servicelens.sources.tables import read_tables
+
+    t = read_tables(spark, sf0001)
+    kept = clean_requests(t).select("request_id").orderBy("request_id").limit(1)
+    row = current_requests(t.service_requests).join(kept, "request_id").select(*t.service_requests.columns)
+    # Versions made up for the test from one real request: registered in January at cost 10, then
+    # corrected to February at cost 25; the January version arrives again, late, after the correction.
+    jan = (row.withColumn("registered_at", F.lit(dt.datetime(2030, 1, 15, 8, 0)))
+           .withColumn("cost", F.lit("10")).withColumn("updated_at", F.lit(dt.datetime(2030, 1, 15, 9, 0))))
+    feb = (row.withColumn("registered_at", F.lit(dt.datetime(2030, 2, 3, 8, 0)))
+           .withColumn("cost", F.lit("25")).withColumn("updated_at", F.lit(dt.datetime(2030, 2, 3, 9, 0))))
+    feed_dir = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed_dir)
+    work = os.path.join(scratch_dir, "work")
+
+    def run():
+        q, read = jobs.start_retracting(
+            spark, feed_dir, t, work, "monthly", ["month_start", "month_label"], jobs._monthly_contribution(t),
+            "month_start date, month_label string, requests bigint, spend decimal(29,4)")
+        q.awaitTermination()
+        return {(r.month_label, r.requests, r.spend) for r in read().collect()}
+
+    _write_one_file(jan, os.path.join(scratch_dir, "s1"), os.path.join(feed_dir, "a.parquet"))
+    assert run() == {("Jan-30", 1, Decimal("10.0000"))}
+    _write_one_file(feb, os.path.join(scratch_dir, "s2"), os.path.join(feed_dir, "b.parquet"))
+    assert run() == {("Feb-30", 1, Decimal("25.0000"))}
+    _write_one_file(jan, os.path.join(scratch_dir, "s3"), os.path.join(feed_dir, "c.parquet"))
+    assert run() == {("Feb-30", 1, Decimal("25.0000"))}
