@@ -68,9 +68,25 @@ def parse_cost(c: Column) -> Column:
     return F.coalesce(cost_value(c), F.lit(0).cast(COST_TYPE))
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, from its calendar parts only.
+
+    Differences of these values never depend on the session time zone, not
+    even for wall-clock times that a zone skips when clocks move forward.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return seconds * 1_000_000 + F.date_format(ts, "SSSSSS").cast("long")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Elapsed microseconds between two zone-less timestamps; null when either is null."""
+    return wall_clock_micros(end) - wall_clock_micros(start)
+
+
 def repair_days(start: Column, end: Column) -> Column:
     """Whole 24-hour days from start to end; 0 when negative, null when either is null."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = micros_between(start, end)
     days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("bigint")
     return F.when(days < 0, F.lit(0).cast("bigint")).otherwise(days)
 

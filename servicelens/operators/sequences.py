@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from servicelens.functions.parsing import micros_between
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -48,7 +50,7 @@ def repeat_failures(current: DataFrame, machines: DataFrame, window_hours: int =
         .select("request_id", "machine_id", "registered_at")
         .join(machines.select("machine_id"), "machine_id", "left_semi")
     )
-    micros = F.timestamp_diff("MICROSECOND", F.col("prev_at"), F.col("registered_at"))
+    micros = micros_between(F.col("prev_at"), F.col("registered_at"))
     return (
         previous_request(rows)
         .where(F.col("prev_request_id").isNotNull() & (micros <= F.lit(window_hours) * _MICROS_PER_HOUR))

@@ -255,3 +255,19 @@ def test_percent_days_and_volume_labels(spark):
     row = df.select(report.volume_label(F.col("n"), F.col("s")), report.percent(F.col("p")),
                     report.days(F.col("d")), report.days(F.col("p"))).first()
     assert tuple(row) == ("7 serv. ($1,234)", "12.2%", None, "12.2 días")
+
+
+def test_elapsed_time_ignores_daylight_saving_gaps(spark):
+    from servicelens.functions.parsing import micros_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        # 02:54 on 3 April 2022 did not exist in that zone (clocks jumped from 02:00 to 03:00).
+        df = spark.createDataFrame([(dt.datetime(2022, 3, 18, 0, 8), dt.datetime(2022, 4, 3, 2, 54, 0, 123456))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        got = df.select(micros_between(F.col("a"), F.col("b")), repair_days(F.col("a"), F.col("b"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got[0] == ((16 * 24 + 2) * 3600 + 46 * 60) * 1_000_000 + 123456
+    assert got[1] == 16
