@@ -80,3 +80,13 @@ def odd_dir(data_root):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(CASES[name](spark, odd_dir), odd_dir, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["repeat_failures", "clean_requests", "validate_requests", "mttr_by_location"])
+def test_time_arithmetic_ignores_the_session_zone(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        assert_same_rows(CASES[name](spark, sf001), sf001, reference_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
