@@ -195,3 +195,12 @@ def test_monthly_stream_retracts_moved_requests_and_ignores_late_old_versions(sp
     assert run() == {("Feb-30", 1, Decimal("25.0000"))}
     _write_one_file(jan, os.path.join(scratch_dir, "s3"), os.path.join(feed_dir, "c.parquet"))
     assert run() == {("Feb-30", 1, Decimal("25.0000"))}
+
+
+def test_rerunning_the_upsert_job_leaves_the_table_unchanged(spark, sf0001, scratch_dir):
+    root = f"{scratch_dir}/table"
+    first = changes.merge_request_changes(spark, sf0001, root)
+    again = changes.merge_request_changes(spark, sf0001, root)
+    assert again.count() == first.count()
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+    assert_same_rows(again, sf0001, reference_sql("merge_request_changes"))
