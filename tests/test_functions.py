@@ -271,3 +271,12 @@ def test_elapsed_time_ignores_daylight_saving_gaps(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got[0] == ((16 * 24 + 2) * 3600 + 46 * 60) * 1_000_000 + 123456
     assert got[1] == 16
+
+
+@pytest.mark.parametrize("value, text", [
+    (1234.5, "1234.5"), (1e10, "10000000000.0"), (0.0005, "0.0005"), (-3.0, "-3.0"), (0.1, "0.1"),
+    (float("nan"), "nan"), (float("inf"), "inf"), (float("-inf"), "-inf"), (None, None),
+])
+def test_hour_meter_text(spark, value, text):
+    df = spark.createDataFrame([(value,)], "v double")
+    assert df.select(report.float_text(F.col("v"))).first()[0] == text
