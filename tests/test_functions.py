@@ -280,3 +280,12 @@ def test_elapsed_time_ignores_daylight_saving_gaps(spark):
 def test_hour_meter_text(spark, value, text):
     df = spark.createDataFrame([(value,)], "v double")
     assert df.select(report.float_text(F.col("v"))).first()[0] == text
+
+
+def test_elapsed_time_before_1970_and_with_fractions(spark):
+    from servicelens.functions.parsing import micros_between, wall_clock_micros
+
+    df = spark.createDataFrame([(dt.datetime(1969, 12, 31, 23, 59, 59, 500000), dt.datetime(1970, 1, 1, 0, 0, 0, 250000))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    row = df.select(wall_clock_micros(F.col("a")), micros_between(F.col("a"), F.col("b"))).first()
+    assert tuple(row) == (-500000, 750000)
