@@ -75,8 +75,9 @@ def wall_clock_micros(ts: Column) -> Column:
     even for wall-clock times that a zone skips when clocks move forward.
     """
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    seconds = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    return seconds * 1_000_000 + F.date_format(ts, "SSSSSS").cast("long")
+    whole_minutes = days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    second_micros = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return whole_minutes * 60_000_000 + second_micros
 
 
 def micros_between(start: Column, end: Column) -> Column:
