@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from servicelens.functions import rules
 from servicelens.functions.parsing import SPEND_TYPE
-from servicelens.session import shared_dir
+from servicelens.session import checkpointed
 
 
 def spend(c: str = "cost") -> Column:
@@ -219,14 +219,6 @@ def latest_view_groups(groups: DataFrame) -> DataFrame:
     )
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, with its lineage cut."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def view_kpis(normalised: DataFrame) -> DataFrame:
     """The default view's headline indicators from :func:`view_groups` (one pass over the requests)."""
     g = latest_view_groups(view_groups(normalised))

@@ -7,7 +7,7 @@ variants: if two keys are within ``max_edits`` edits, deleting at most
 ``max_edits`` characters from each yields a common string, so joining on
 every such variant finds every linked pair without comparing all pairs.
 Each candidate is then checked with the exact distance.  Groups are the
-connected components of the links, found by iterative min-label propagation.
+connected components of the links.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions.text import fold_accents
-from servicelens.session import shared_dir
+from servicelens.operators.components import connected_components
+from servicelens.session import checkpointed
 
 
 def name_key(name: Column) -> Column:
@@ -56,44 +57,14 @@ def linked_keys(keys: DataFrame, max_edits: int = 2) -> DataFrame:
     return candidates.where(F.levenshtein("a", "b", max_edits) >= 0)
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 5) -> DataFrame:
-    """(node, label): label is the smallest node of the node's connected component.
-
-    Each round gives every node the smallest label among itself and its
-    neighbours; it stops when no label changes.  The lineage is cut with a
-    reliable checkpoint every few rounds.
-    """
-    sc = nodes.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(nodes.sparkSession))
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        if changed.isEmpty():
-            return updated
-        labels = updated
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def spelling_groups(names: DataFrame, max_edits: int = 2) -> DataFrame:
     """(provider, group_name, group_size) for distinct ``provider`` names."""
-    sc = names.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(names.sparkSession))
     # The distinct names come from a full pass over the requests; they are
-    # materialised once so the propagation rounds do not repeat that pass.
-    keyed = names.select("provider").distinct().withColumn("key", name_key(F.col("provider"))).checkpoint()
-    keys = keyed.select("key").distinct()
-    edges = linked_keys(keys, max_edits).checkpoint()
-    labels = components(keys.select(F.col("key").alias("node")), edges)
-    grouped = keyed.join(labels.select(F.col("node").alias("key"), "label"), "key")
+    # materialised once so that the grouping rounds do not repeat that pass.
+    keyed = checkpointed(names.select("provider").distinct().withColumn("key", name_key(F.col("provider"))))
+    linked = connected_components(linked_keys(keyed.select("key").distinct(), max_edits))
+    grouped = keyed.join(linked.withColumnRenamed("node", "key"), "key", "left").select(
+        "provider", F.coalesce("component", "key").alias("label"))
     per_group = grouped.groupBy("label").agg(
         F.min("provider").alias("group_name"), F.count(F.lit(1)).alias("group_size")
     )
