@@ -1,7 +1,7 @@
 """Log probability of texts under a model that mixes bit predictions from hashed contexts.
 
 A text is scored as its words in lower case, one space between them and an end mark.  Each byte is a path of bits in a
-fixed prefix code that gives frequent bytes short paths.  For every bit, predictors look up the last 2, 3 and 4 bytes
+fixed prefix code that gives frequent bytes short paths.  For every bit, predictors look up the last 3 and 4 bytes
 and the word so far, hashed, in tables that count how often the bit was set there in training.  Their predictions are
 combined in the logistic domain.  The weights are those of a gate, which is how many contexts were seen in training; they are refined
 by gradient steps as a text goes on, so each text adapts them to itself.
@@ -24,23 +24,23 @@ from pyspark.sql import functions as F
 from servicelens.llm.words import joined_bytes, text_slices, word_hashes, word_spans
 from servicelens.session import checkpointed
 
-ORDERS = (2, 3, 4)
+ORDERS = (3, 4)
 _TABLES = len(ORDERS) + 1  # the last one is that of the word so far
 _SLOT_BITS = 22
 _BLOCK = 1 << 16  # slots in a row while tables are summed
 _SCALE = 12  # predictions are kept in whole twelfths
 _FREQUENT = 1 << 19  # most words that are sent to every task
 _RATE = 0.006
-_SLICE = 1 << 20  # bytes scored at once
-# Letters by falling frequency in European languages; a space is the most frequent byte.
-_COMMON = " eaniortsdlucmhpgbfvyqzkwjx.,\n"
+_SLICE = 1 << 17  # bytes scored at once, so that they stay in the processor's cache
+# Bytes by falling frequency in European languages; the accented letters share their first byte.
+_COMMON = " enatirhosdlu\xc3cmpgwfb.,vyqzkjx\n"
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
 
 
 def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each byte the length of its path, and for each step the tree node and the bit."""
-    weights = {b: 1.0 for b in range(256)}
-    weights.update({ord(c): 20000 * 0.86 ** i for i, c in enumerate(_COMMON)})
+    weights = {b: 0.01 if 33 <= b < 127 or b >= 160 else 0.0001 for b in range(256)}
+    weights.update({ord(c): 0.86 ** i for i, c in enumerate(_COMMON)})
     heap = [(w, b, b) for b, w in weights.items()]
     heapq.heapify(heap)
     children, node = {}, 256
@@ -168,11 +168,20 @@ def _predictions(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((_TABLES, 2 * slots), dtype=np.int32)
+        held: list[list[np.ndarray]] = []
+
+        def add_held() -> None:
+            for total, found in zip(counts, zip(*held)):
+                total += np.bincount(np.concatenate(found), minlength=2 * slots)
+            held.clear()
+
         for batch in batches:
             for _, group in text_slices(batch.column(0).to_pylist(), _SLICE):
                 _, bit, found = _bits(_prepare(group))
-                for total, slot in zip(counts, found):
-                    np.add.at(total, slot * np.uint32(2) + bit, 1)
+                held.append([slot * np.uint32(2) + bit for slot in found])
+                if len(held) == 12:
+                    add_held()
+        add_held()
         for table, total in enumerate(counts.reshape(_TABLES, -1, 2 * _BLOCK)):
             for block, part in enumerate(total):
                 if part.any():
@@ -223,7 +232,7 @@ def _score(texts: _Texts, docs: int, model: MixingModel) -> np.ndarray:
     inputs = np.stack([table[slot] for table, slot in zip(model.tables, slots)]).astype(np.float32)
     cell = doc * (_TABLES + 1) + (inputs != 0).sum(axis=0, dtype=np.int32)
     inputs *= np.float32(1 / _SCALE)
-    weights = np.full((docs * (_TABLES + 1), _TABLES), 0.3, dtype=np.float32)
+    weights = np.full((docs * (_TABLES + 1), _TABLES), 0.35, dtype=np.float32)
     sign = np.where(bit, np.float32(-1), np.float32(1))
     edges = np.searchsorted(byte, np.searchsorted(stretch[order], np.arange(stretch.max() + 2)))
     total = np.zeros(docs)
