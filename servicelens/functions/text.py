@@ -37,19 +37,27 @@ def label(first: Column, second: Column) -> Column:
     return F.concat(first, F.lit(" "), second)
 
 
+@lru_cache(maxsize=1)
+def _title_forms() -> tuple[tuple[str, str], ...]:
+    """Letters whose title-case form differs from their upper-case form, with the former."""
+    letters = map(chr, range(0x80, 0x10000))
+    return tuple((c, c.title()) for c in letters if c.isalpha() and c.title() != c.upper())
+
+
 def title_case(c: Column) -> Column:
     """Capitalise every letter that starts the text or follows a non-letter.
 
-    Other letters are lower-cased.  ``ß`` at a word start becomes ``Ss``,
-    as in Unicode title casing.  Digits and punctuation split words, so
+    Other letters are lower-cased.  Letters whose title-case form is not their
+    upper-case form (``ß``, ``ﬁ``, ``ǆ``) take the former.  Digits and punctuation split words, so
     ``3m`` becomes ``3M`` and ``s/e`` becomes ``S/E``.
     """
+    special = F.create_map(*[F.lit(x) for pair in _title_forms() for x in pair])
     pieces = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
 
     def cap(piece: Column) -> Column:
         head = F.substring(piece, 1, 1)
         tail = F.lower(F.substring(piece, 2, 1 << 30))
-        return F.concat(F.when(head == "ß", F.lit("Ss")).otherwise(F.upper(head)), tail)
+        return F.concat(F.coalesce(F.element_at(special, head), F.upper(head)), tail)
 
     return F.when(c.isNull(), F.lit(None)).otherwise(F.array_join(F.transform(pieces, cap), ""))
 
@@ -63,7 +71,7 @@ def _accent_table() -> tuple[str, str]:
     combining marks.
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x3000):
+    for cp in range(0x00C0, 0x10000):
         ch = chr(cp)
         dec = unicodedata.normalize("NFD", ch)
         if len(dec) > 1 and not unicodedata.combining(dec[0]) and all(unicodedata.combining(m) for m in dec[1:]):

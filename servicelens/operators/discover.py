@@ -3,26 +3,26 @@
 A text model is one way to sort descriptions into failure categories; this
 module does the same task with Spark MLlib, so it runs over any number of
 requests: descriptions are normalised (lower case, stripped, accents
-removed), tokenised, weighted by TF-IDF (terms in at least two distinct
-texts) and clustered with bisecting k-means, which splits the largest group
+removed), tokenised, weighted by TF-IDF and clustered with bisecting k-means, which splits the largest group
 step by step and so avoids one catch-all cluster.  Each cluster is named by
-the heaviest terms of its centre, written as members most often spell them.
+words that its members use more than those of other clusters.
 
 Fitting uses the distinct normalised texts (a partially aggregated
 ``distinct``, so a description repeated by a third of all requests costs one
-row); assigning categories is a map-only transform of every request.
+row).
 Identical normalised texts get identical vectors and so the same category.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicelens.functions.text import fold_accents, strip
+from servicelens.session import checkpointed
 
 TOKEN_GAPS = r"[^\p{L}\p{N}]+"
 
@@ -41,61 +41,45 @@ def _stop_words() -> list[str]:
     return sorted(words)
 
 
-def _pipeline(k: int, seed: int, vocab_size: int, min_df: float) -> Pipeline:
+def _pipeline(k: int, seed: int) -> Pipeline:
+    # Terms are hashed, so every word counts however many there are.
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_GAPS, gaps=True, minTokenLength=3),
+        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_GAPS, gaps=True),
         StopWordsRemover(inputCol="_tokens", outputCol="_terms", stopWords=_stop_words()),
-        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=vocab_size, minDF=min_df),
+        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=1 << 16),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_features", p=2.0),
         BisectingKMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=20),
     ])
 
 
-def fit_failure_model(texts: DataFrame, k: int = 5, seed: int = 0, vocab_size: int = 4096,
-                      min_df: float = 2.0) -> PipelineModel:
-    """Fit the text pipeline on distinct normalised texts (a ``_text`` column)."""
-    return _pipeline(k, seed, vocab_size, min_df).fit(texts.select("_text").distinct())
+def _grouped(texts: DataFrame, k: int, seed: int) -> DataFrame:
+    """``texts`` with the ``_cluster`` of each ``_text``; fewer than two different texts make one group."""
+    distinct = texts.select("_text").distinct()
+    if len(distinct.limit(2).collect()) < 2:
+        return texts.withColumn("_cluster", F.lit(0))
+    return _pipeline(k, seed).fit(distinct).transform(texts).select(*texts.columns, "_cluster")
 
 
-def cluster_terms(model: PipelineModel, n_terms: int = 3) -> list[list[str]]:
-    """The ``n_terms`` heaviest vocabulary terms of each cluster centre (at most k x vocabulary values)."""
-    vocab = model.stages[2].vocabulary
-    names = []
-    for centre in model.stages[-1].clusterCenters():
-        order = sorted(range(len(centre)), key=lambda i: (-centre[i], vocab[i]))
-        names.append([vocab[i] for i in order[:n_terms] if centre[i] > 0])
-    return names
+def cluster_names(assigned: DataFrame) -> DataFrame:
+    """(_cluster, category): the one to three words that tell each cluster's members best from the others.
 
-
-def cluster_names(model: PipelineModel, descriptions: DataFrame) -> DataFrame:
-    """(_cluster, category): each cluster's top centre terms as its members most often spell them.
-
-    ``descriptions`` holds distinct raw descriptions with their request count
-    ``_n``.  Only the k x 3 chosen terms are counted, so the result is tiny.
+    ``assigned`` holds distinct raw descriptions with their request count ``_n`` and ``_cluster``.  Words are ranked by
+    how many requests of the cluster use them, weighted by how rare they are in other clusters; stop words come last.
+    A description without letters or digits counts as one word.
     """
-    spark = descriptions.sparkSession
-    terms = cluster_terms(model)
-    chosen = spark.createDataFrame(
-        [(c, i, t) for c, ts in enumerate(terms) for i, t in enumerate(ts)] or [(0, 0, "")],
-        "_cluster int, _slot int, _term string",
-    )
-    assigned = model.transform(descriptions).select("description", "_n", "_cluster")
-    words = assigned.select(
-        "_cluster", "_n", F.explode(F.split(F.lower(strip(F.col("description"))), TOKEN_GAPS)).alias("_word")
-    ).withColumn("_term", fold_accents(F.col("_word")))
-    spelled = (
-        words.join(F.broadcast(chosen), ["_cluster", "_term"])
-        .groupBy("_cluster", "_slot", "_word")
-        .agg(F.sum("_n").alias("_uses"))
-    )
-    best = spelled.withColumn(
-        "_rk", F.row_number().over(Window.partitionBy("_cluster", "_slot").orderBy(F.desc("_uses"), "_word"))
-    ).where(F.col("_rk") == 1)
-    return best.groupBy("_cluster").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("_slot", "_word"))), lambda s: s["_word"]), " ")
-        .alias("category")
-    )
+    lowered = F.lower(strip(F.col("description")))
+    split = F.filter(F.split(lowered, TOKEN_GAPS), lambda w: w != "")
+    words = F.when(F.size(split) > 0, split).otherwise(F.slice(F.split(lowered, r"\s+"), 1, 1))
+    uses = assigned.select("_cluster", "_n", F.explode(F.array_distinct(words)).alias("_word")).groupBy(
+        "_cluster", "_word").agg(F.sum("_n").alias("_uses"))
+    everywhere = uses.groupBy("_word").agg(F.sum("_uses").alias("_all"))
+    telling = F.col("_uses") * F.col("_uses") / F.col("_all")
+    order = [fold_accents(F.col("_word")).isin(_stop_words()), F.desc("_telling"), F.col("_word")]
+    ranked = uses.join(everywhere, "_word").withColumn("_telling", telling).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_cluster").orderBy(*order))).where("_rank <= 3")
+    return ranked.groupBy("_cluster").agg(F.array_join(F.transform(
+        F.sort_array(F.collect_list(F.struct("_rank", "_word"))), lambda s: s["_word"]), " ").alias("category"))
 
 
 def discover_failures(requests: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
@@ -103,20 +87,11 @@ def discover_failures(requests: DataFrame, k: int = 5, seed: int = 0) -> DataFra
 
     ``category`` names one of at most ``k`` groups learned from the texts,
     made of one to three words found in its members' descriptions.  The
-    distinct descriptions are materialised once for the fitting passes; the
-    final assignment of every request is a map-only transform.
+    distinct descriptions are grouped and written once; every request then
+    takes the category of its description.
     """
     kept = normalised_text(requests)
-    descriptions = kept.groupBy("description", "_text").agg(F.count(F.lit(1)).alias("_n")).persist()
-    try:
-        model = fit_failure_model(descriptions, k, seed)
-        names = cluster_names(model, descriptions).collect()
-    finally:
-        descriptions.unpersist()
-    spark = requests.sparkSession
-    name_rows = spark.createDataFrame([(r["_cluster"], r["category"]) for r in names] or [(0, None)],
-                                      "_cluster int, category string")
-    fallback = F.concat(F.lit("grupo "), (F.col("_cluster") + 1).cast("string"))
-    return model.transform(kept).select("request_id", "_cluster").join(
-        F.broadcast(name_rows), "_cluster", "left"
-    ).select("request_id", F.coalesce(F.col("category"), fallback).alias("category"))
+    descriptions = checkpointed(kept.groupBy("description", "_text").agg(F.count(F.lit(1)).alias("_n")))
+    assigned = checkpointed(_grouped(descriptions, k, seed))
+    named = assigned.join(cluster_names(assigned), "_cluster").select("description", "category")
+    return kept.select("request_id", "description").join(named, "description").select("request_id", "category")

@@ -51,7 +51,7 @@ def _request_id(entry: Column) -> Column:
     """A listed id: a JSON integer, or a string of decimal digits read as one; else null."""
     as_text = F.try_variant_get(entry, "$", "string")
     return F.when(F.schema_of_variant(entry) == "BIGINT", F.try_variant_get(entry, "$", "bigint")).when(
-        (F.schema_of_variant(entry) == "STRING") & as_text.rlike("^[0-9]+$"), as_text.try_cast("bigint")
+        (F.schema_of_variant(entry) == "STRING") & as_text.rlike(r"^[0-9]+\z"), as_text.try_cast("bigint")
     )
 
 

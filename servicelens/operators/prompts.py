@@ -44,7 +44,8 @@ def latest_requests(view: DataFrame, n: int = rules.BATCH_SIZE) -> DataFrame:
 
 def default_batch_key(batch_size: int = rules.BATCH_SIZE) -> Column:
     """Batch of a request: ``floor(request_id / batch_size)``, at most ``batch_size`` requests each."""
-    return F.floor(F.col("request_id") / F.lit(batch_size)).cast("bigint")
+    # Whole-number division: a quotient in double precision would be off for very large ids.
+    return F.expr(f"(request_id - pmod(request_id, {int(batch_size)})) div {int(batch_size)}")
 
 
 def pack_prompts(requests: DataFrame, batch_key: Column | None = None) -> DataFrame:

@@ -91,3 +91,9 @@ def validate_requests(current: DataFrame, t: Tables, max_broadcast_rows: int = M
 def write_quarantine(problems: DataFrame, path: str) -> None:
     """Write the problem rows to a quarantine table partitioned by problem; cleaned data is untouched."""
     problems.write.mode("overwrite").partitionBy("problem").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The problem rows of a quarantine table, which may be empty."""
+    rows = spark.read.schema("request_id long, value string, problem string").parquet(path)
+    return rows.select("request_id", "problem", "value")

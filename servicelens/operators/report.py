@@ -39,24 +39,28 @@ def report_date(c: Column) -> Column:
 
 
 def float_text(c: Column) -> Column:
-    """A double as its shortest round-trip decimal text in plain notation (1234.5, 10000000000.0).
+    """A double as its shortest round-trip decimal text in plain notation (1234.5, 10000000000.0, 0.00001).
 
-    Java prints large and tiny magnitudes in scientific notation; for
-    magnitudes from 1e-4 up to 1e16 the digits are re-printed in plain form.
-    Outside that range Java's text is kept.  Non-finite values read nan,
+    Java prints large and tiny magnitudes in scientific notation; there the
+    point is moved back among the same digits.  Non-finite values read nan,
     inf and -inf.
     """
     java = c.cast("string")
-    plain = F.regexp_replace(java.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    magnitude = F.abs(c)
-    in_range = (magnitude >= F.lit(1e-4)) & (magnitude < F.lit(1e16))
+    part = [F.regexp_extract(java, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5)]
+    power = part[3].try_cast("int")
+    decimals = F.when(part[2] == "0", F.lit("")).otherwise(part[2])
+    small = F.concat(part[0], F.lit("0."), F.repeat(F.lit("0"), -power - 1), part[1], decimals)
+    padded = F.rpad(decimals, F.greatest(power, F.length(decimals)), "0")
+    after = F.substring(padded, power + 1, F.length(padded))
+    large = F.concat(part[0], part[1], F.substring(padded, F.lit(1), power), F.lit("."),
+                     F.when(after == "", F.lit("0")).otherwise(after))
     return (
         F.when(c.isNull(), F.lit(None))
         .when(F.isnan(c), F.lit("nan"))
-        .when(c == F.lit(float("inf")), F.lit("inf"))
-        .when(c == F.lit(float("-inf")), F.lit("-inf"))
-        .when(in_range, plain)
+        .when(c == float("inf"), F.lit("inf"))
+        .when(c == float("-inf"), F.lit("-inf"))
+        .when(power < 0, small)
+        .when(power >= 0, large)
         .otherwise(java)
     )
 

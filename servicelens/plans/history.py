@@ -11,6 +11,7 @@ from servicelens.operators import metrics
 from servicelens.operators.current import current_requests, feed_quality_summary as feed_summary
 from servicelens.functions import rules
 from servicelens.plans.dashboard import normalised_of, view_of
+from servicelens.session import job_dir
 from servicelens.sources.tables import read_table, read_tables
 
 
@@ -110,10 +111,12 @@ def provider_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.provider_names(current_requests(t.service_requests), t.provider_aliases)
 
 
-def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every problem cleaning finds in the current requests, one row each."""
+def validate_requests(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write every problem cleaning finds in the current requests to a quarantine table, and return that table."""
     t = read_tables(spark, tables_dir)
-    return quality.validate_requests(current_requests(t.service_requests), t)
+    path = path or job_dir(spark, "quarantine")
+    quality.write_quarantine(quality.validate_requests(current_requests(t.service_requests), t), path)
+    return quality.read_quarantine(spark, path)
 
 
 def approx_distinct_machines_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ JOB_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # A JSON object may repeat a key; its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Checkpoint files of DataFrames that are no longer referenced are removed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -97,5 +97,9 @@ def read_tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def read_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the stored text-model replies."""
+    """Read the stored text-model replies.
+
+    Replies may repeat a key inside a JSON object, which the session must allow before they are parsed.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, tables_dir, "model_replies")
