@@ -39,32 +39,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Integer values of ``column=<n>`` folders under ``path`` whose writes committed."""
-    values = []
-    prefix = f"{column}="
-    for name in child_dirs(spark, path):
-        if name.startswith(prefix) and is_complete(spark, f"{path}/{name}"):
-            try:
-                values.append(int(name[len(prefix):]))
-            except ValueError:
-                continue
-    return sorted(values)
+def _numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    names = (name.partition("=") for name in child_dirs(spark, path))
+    return sorted(int(value) for key, _, value in names if key == column and value.isdecimal())
+
+
+def partition_values(spark: SparkSession, path: str, column: str, after: int | None = None) -> list[int]:
+    """Numbers of the ``column=<n>`` folders under ``path`` whose writes committed, greater than ``after`` if given."""
+    return [n for n in _numbers(spark, path, column)
+            if (after is None or n > after) and is_complete(spark, f"{path}/{column}={n}")]
+
+
+def last_partition(spark: SparkSession, path: str, column: str, upto: int | None = None) -> int | None:
+    """The greatest such number, at most ``upto`` if given; folders before it are not looked at."""
+    return next((n for n in reversed(_numbers(spark, path, column))
+                 if (upto is None or n <= upto) and is_complete(spark, f"{path}/{column}={n}")), None)
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
-    """(files, total bytes, newest modification time) under ``path``, or None when it does not exist.
+    """(files, total bytes, modification time) of ``path``, or None when it does not exist.
 
-    A listing on the Spark driver, no job: cheap enough to tell whether files changed.
+    The file system adds up the files itself: cheap enough to tell whether they changed.
     """
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
-    files = fs.listFiles(hpath, True)
-    count = size = newest = 0
-    while files.hasNext():
-        st = files.next()
-        count += 1
-        size += st.getLen()
-        newest = max(newest, st.getModificationTime())
-    return count, size, newest
+    summary = fs.getContentSummary(hpath)
+    return summary.getFileCount(), summary.getLength(), fs.getFileStatus(hpath).getModificationTime()

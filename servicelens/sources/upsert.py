@@ -49,8 +49,8 @@ class UpsertTable:
         return storage.partition_values(self.spark, self._delta, "batch")
 
     def next_batch(self) -> int:
-        done = self.batches()
-        return (done[-1] + 1) if done else 0
+        last = storage.last_partition(self.spark, self._delta, "batch")
+        return 0 if last is None else last + 1
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> int:
         """Upsert ``rows`` as batch ``batch`` (default: the next number); returns the batch number."""
@@ -59,22 +59,20 @@ class UpsertTable:
         reduced.write.mode("overwrite").parquet(f"{self._delta}/batch={batch}")
         return batch
 
-    def _bases(self) -> list[int]:
-        return storage.partition_values(self.spark, self._base, "upto")
-
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One winning row per key, counting batches up to ``as_of`` (default: all).
 
         ``keys`` (a one-column DataFrame of keys) restricts the read to those
         keys before the per-key reduction, so looking up a micro-batch's keys
-        shuffles only their rows.
+        shuffles only their rows.  Compacted files hold ranges of keys, so
+        files outside the range of ``keys`` are not read.
         """
-        bases = [b for b in self._bases() if as_of is None or b <= as_of]
-        upto = bases[-1] if bases else None
+        upto = storage.last_partition(self.spark, self._base, "upto", as_of)
         parts = []
         if upto is not None:
             parts.append(self.spark.read.schema(self.schema).parquet(f"{self._base}/upto={upto}"))
-        later = [b for b in self.batches() if (upto is None or b > upto) and (as_of is None or b <= as_of)]
+        later = [b for b in storage.partition_values(self.spark, self._delta, "batch", after=upto)
+                 if as_of is None or b <= as_of]
         if later:
             paths = [f"{self._delta}/batch={b}" for b in later]
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
@@ -84,17 +82,16 @@ class UpsertTable:
         for p in parts[1:]:
             union = union.unionByName(p)
         if keys is not None:
+            low, high = keys.agg(F.min(self.key), F.max(self.key)).first()
+            union = union.where(F.col(self.key).between(F.lit(low), F.lit(high)))
             union = union.join(keys.select(self.key).distinct(), self.key, "left_semi")
         return latest_versions(union, self.key, self.version, self.newest)
 
     def compact(self) -> int | None:
         """Write the current content as a new base; later reads start from it.  Returns its batch number."""
-        done = self.batches()
-        if not done:
-            return None
-        upto = done[-1]
-        if upto not in self._bases():
-            self.read(as_of=upto).write.mode("overwrite").parquet(f"{self._base}/upto={upto}")
+        upto = storage.last_partition(self.spark, self._delta, "batch")
+        if upto is not None and upto != storage.last_partition(self.spark, self._base, "upto"):
+            self.read(as_of=upto).repartitionByRange(self.key).sortWithinPartitions(self.key).write.mode("overwrite").parquet(f"{self._base}/upto={upto}")
         return upto
 
 

@@ -2,11 +2,11 @@
 
 When a newer version of a request arrives, its old contribution is
 subtracted and its new one added, so a request always counts once, in the
-group and with the cost of its current row.  Each micro-batch stores only
-its signed changes, ``<root>/batch=<id>/``; reading sums them.  The change
-of a micro-batch is computed against the current-state table as it was
-before that micro-batch, so replaying it after a restart rewrites the same
-rows.
+group and with the cost of its current row.  Each micro-batch adds its signed
+changes to the totals of the one before and writes the new totals to
+``<root>/batch=<id>/``; the newest folder is the running result.  Changes and
+totals are taken as they were before the micro-batch, so replaying it after a
+restart rewrites the same rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from servicelens.sources.upsert import UpsertTable, changed_rows
 
 
 class RetractingAggregate:
-    """Requests and spend per ``keys`` over the current rows, stored as signed per-batch changes."""
+    """Requests and spend per ``keys`` over the current rows, with the totals stored after every micro-batch."""
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
                  contribution: Callable[[DataFrame], DataFrame], schema: str):
@@ -43,26 +43,19 @@ class RetractingAggregate:
         )
 
     def record(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
-        """Store the change from replacing ``old`` rows by ``new`` rows as batch ``batch_id``."""
-        change = (
-            self._signed(new, 1).unionByName(self._signed(old, -1))
-            .groupBy(*self.keys)
-            .agg(F.sum("requests").cast("bigint").alias("requests"), F.sum("spend").cast(SPEND_TYPE).alias("spend"))
-        )
-        change.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        """Write the totals after replacing ``old`` rows by ``new`` rows in batch ``batch_id``."""
+        parts = self.read(upto=batch_id - 1).select(*self.keys, "requests", "spend").unionByName(
+            self._signed(new, 1)).unionByName(self._signed(old, -1))
+        totals = parts.groupBy(*self.keys).agg(
+            F.sum("requests").cast("bigint").alias("requests"), F.sum("spend").cast(SPEND_TYPE).alias("spend"))
+        totals.where(F.col("requests") > 0).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
-    def read(self) -> DataFrame:
-        """The running result: one row per group that currently has requests."""
-        batches = storage.partition_values(self.spark, self.root, "batch")
-        if not batches:
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The running result, after batch ``upto`` if given: one row per group that has requests."""
+        last = storage.last_partition(self.spark, self.root, "batch", upto)
+        if last is None:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/batch={b}" for b in batches]
-        return (
-            self.spark.read.parquet(*paths)
-            .groupBy(*self.keys)
-            .agg(F.sum("requests").cast("bigint").alias("requests"), F.sum("spend").cast(SPEND_TYPE).alias("spend"))
-            .where(F.col("requests") > 0)
-        )
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={last}")
 
     def apply(self, current: UpsertTable, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: record the change against the table before it, then upsert the table."""

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from servicelens.functions import rules
 from servicelens.functions.classify import urgency_level
@@ -99,13 +100,13 @@ def start_urgent_alerts(spark: SparkSession, source: str, work_dir: str,
     never withdraws or repeats the alert.  New alerts of each micro-batch are
     also written to ``<work_dir>/raised/batch=<id>``.
     """
-    alerts = UpsertTable(spark, f"{work_dir}/alerts", SERVICE_REQUESTS, newest=False)
+    kept = StructType([SERVICE_REQUESTS[c] for c in ("request_id", "updated_at", "location_id")])
+    alerts = UpsertTable(spark, f"{work_dir}/alerts", kept, newest=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         urgent = batch.where(urgency_level(F.col("urgency_raw")) == rules.URGENT)
-        _, first = changed_rows(alerts, urgent, before=batch_id - 1)
-        seen = alerts.read(as_of=batch_id - 1, keys=first.select("request_id")).select("request_id")
-        raised = first.join(seen, "request_id", "left_anti")
+        later, first = changed_rows(alerts, urgent, before=batch_id - 1)
+        raised = first.join(later, "request_id", "left_anti")
         raised.select("request_id", F.col("updated_at").alias("first_urgent_at"), "location_id").write.mode(
             "overwrite"
         ).parquet(f"{work_dir}/raised/batch={batch_id}")
