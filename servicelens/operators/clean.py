@@ -20,6 +20,14 @@ CLEAN_COLUMNS = [
     "service_type", "repairer", "provider_raw", "description", "status", "user_name", "facility",
     "assigned", "repair_days", "year", "month_label", "month_start", "asset_class",
 ]
+CLEAN_SCHEMA = (
+    "request_id bigint, folio string, registered_at timestamp_ntz, registered_time string, location string, "
+    "reporter string, category string, machine string, hour_meter double, serviced_at timestamp_ntz, "
+    "delivered_at timestamp_ntz, urgency_raw string, owner string, cost decimal(19,4), service_type string, "
+    "repairer string, provider_raw string, description string, status string, user_name string, "
+    "facility string, assigned string, repair_days bigint, year int, month_label string, month_start date, "
+    "asset_class string"
+)
 
 
 def clean(wide: DataFrame, class_rules=rules.ASSET_CLASS_RULES) -> DataFrame:

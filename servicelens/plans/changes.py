@@ -5,28 +5,20 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from servicelens.operators.clean import CLEAN_COLUMNS, clean_requests
+from servicelens.operators.clean import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_requests
 from servicelens.session import job_dir, shared_dir
 from servicelens.sources.schemas import SERVICE_REQUESTS
 from servicelens.sources.snapshot import DEFAULT_TTL_SECONDS, Snapshot
 from servicelens.sources.tables import read_table, read_tables
 from servicelens.sources.upsert import UpsertTable
+from servicelens.streaming.feed import maybe_compact
 
 
 def upsert_feed(spark: SparkSession, feed: DataFrame, table_root: str) -> UpsertTable:
-    """Upsert the feed into the table at ``table_root`` one year of ``updated_at`` at a time, newest first.
-
-    Applying the years out of order is safe: the row with the greatest
-    ``updated_at`` wins whatever the order.  The distinct years are a
-    handful of calendar values, so listing them on the driver is cheap.
-    """
+    """Upsert the feed into the table at ``table_root``, which is compacted after every twentieth run."""
     table = UpsertTable(spark, table_root, SERVICE_REQUESTS)
-    year = F.year("updated_at")
-    years = [r[0] for r in feed.select(year.alias("y")).distinct().orderBy(F.desc("y")).collect()]
-    for y in years:
-        table.merge(feed.where(year == F.lit(y)))
+    maybe_compact(table, table.merge(feed))
     return table
 
 
@@ -48,5 +40,5 @@ def request_snapshot(spark: SparkSession, tables_dir: str, root: str | None = No
         digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
         root = f"{shared_dir(spark)}/servicelens/request_snapshot/{digest}"
     snap = Snapshot(spark, root, lambda: clean_requests(read_tables(spark, tables_dir)), CLEAN_COLUMNS,
-                    ttl_seconds=ttl_seconds)
+                    schema=CLEAN_SCHEMA, ttl_seconds=ttl_seconds)
     return snap.get()

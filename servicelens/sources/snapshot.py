@@ -25,7 +25,9 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str, build: Callable[[], DataFrame],
                  columns: Sequence[str], partition_by: str = "year", partition_type: str = "int",
-                 ttl_seconds: float = DEFAULT_TTL_SECONDS, clock: Callable[[], float] = time.time):
+                 ttl_seconds: float = DEFAULT_TTL_SECONDS, clock: Callable[[], float] = time.time,
+                 schema: str | None = None):
+        """``schema`` declares the table's columns; without it, a build that has no rows cannot be read."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.build = build
@@ -34,13 +36,15 @@ class Snapshot:
         self.partition_type = partition_type
         self.ttl_seconds = ttl_seconds
         self.clock = clock
+        self.schema = schema
 
     def builds(self) -> list[int]:
         """Build times (epoch milliseconds) of the committed builds, oldest first."""
         return storage.partition_values(self.spark, self.root, "v")
 
     def read_build(self, built_at: int) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.root}/v={built_at}")
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        df = reader.parquet(f"{self.root}/v={built_at}")
         return df.withColumn(self.partition_by, F.col(self.partition_by).cast(self.partition_type)).select(
             *self.columns
         )
@@ -48,7 +52,9 @@ class Snapshot:
     def rebuild(self) -> int:
         """Write a new build now and return its build time."""
         built_at = int(self.clock() * 1000)
-        self.build().select(*self.columns).write.mode("errorifexists").partitionBy(self.partition_by).parquet(
+        # One set of files for each partition value, not one for each task; large values are split.
+        rows = self.build().select(*self.columns).hint("rebalance", self.partition_by)
+        rows.write.mode("errorifexists").partitionBy(self.partition_by).parquet(
             f"{self.root}/v={built_at}"
         )
         return built_at

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -160,7 +161,6 @@ def test_snapshot_refresh_drops_a_request_whose_new_version_loses_a_lookup(spark
 
 
 def test_monthly_stream_retracts_moved_requests_and_ignores_late_old_versions(spark, sf0001, scratch_dir):
-    import datetime as dt
     from decimal import Decimal
 
     from pyspark.sql import functions as F
@@ -204,3 +204,30 @@ def test_rerunning_the_upsert_job_leaves_the_table_unchanged(spark, sf0001, scra
     assert again.count() == first.count()
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
     assert_same_rows(again, sf0001, reference_sql("merge_request_changes"))
+
+
+def test_snapshot_without_rows_keeps_its_columns(spark, sf0001, scratch_dir):
+    from servicelens.operators.clean import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_requests
+    from servicelens.sources.snapshot import Snapshot
+    from servicelens.sources.tables import read_tables
+
+    cleaned = clean_requests(read_tables(spark, sf0001))
+    snap = Snapshot(spark, f"{scratch_dir}/snap", lambda: cleaned.where("false"), CLEAN_COLUMNS, schema=CLEAN_SCHEMA)
+    rows = snap.get()
+    assert rows.count() == 0 and rows.dtypes == cleaned.dtypes
+
+
+def test_lookup_of_keys_reads_the_compacted_table_and_later_batches(spark, scratch_dir):
+    schema = SERVICE_REQUESTS.__class__([SERVICE_REQUESTS[c] for c in ("request_id", "updated_at", "folio")])
+    table = UpsertTable(spark, f"{scratch_dir}/t", schema)
+
+    def rows(ids, day, folio):
+        return spark.createDataFrame([(i, dt.datetime(2024, 1, day), folio) for i in ids], schema)
+
+    table.merge(rows(range(100), 1, "old"))
+    assert table.compact() == 0 and table.compact() == 0
+    table.merge(rows([5, 200], 2, "new"))
+    keys = spark.createDataFrame([(5,), (7,), (300,)], "request_id long")
+    assert sorted((r.request_id, r.folio) for r in table.read(keys=keys).collect()) == [(5, "new"), (7, "old")]
+    assert table.read(keys=keys.where("false")).count() == 0
+    assert [r.folio for r in table.read(as_of=0, keys=keys.where("request_id = 5")).collect()] == ["old"]
