@@ -2,6 +2,7 @@
 
     python -m servicelens list
     python -m servicelens monthly_history /data/maintenance
+    python -m servicelens top_machines /data/maintenance --years 2023 2024 --classes Otros
     python -m servicelens validate_requests /data/maintenance --out /data/quarantine --format parquet
 """
 
@@ -13,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servicelens.operators.facets import Selection
 from servicelens.plans import changes, dashboard, diagnosis, history
 from servicelens.session import build_session
 from servicelens.streaming import jobs as streaming_jobs
@@ -39,6 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="servicelens", description="Run a maintenance-analytics job.")
     parser.add_argument("job", help="job name, or 'list' to print the job names")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the <table>.parquet inputs")
+    parser.add_argument("--years", nargs="+", type=int, help="only requests registered in these years")
+    parser.add_argument("--months", nargs="+", help="only these month labels, such as Ene-24")
+    parser.add_argument("--classes", nargs="+", help="only these asset classes; default: all but 'Otros'")
+    parser.add_argument("--locations", nargs="+", help="only these locations")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=50, help="rows to show when not writing")
@@ -50,8 +56,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; run 'list' for the names")
-    spark = build_session(args.master)
-    result = jobs[args.job](spark, args.tables_dir)
+    chosen = {"years": args.years, "month_labels": args.months, "asset_classes": args.classes, "locations": args.locations}
+    chosen = {facet: values for facet, values in chosen.items() if values}
+    if chosen and "selection" not in inspect.signature(jobs[args.job]).parameters:
+        parser.error(f"{args.job} takes no years, months, classes or locations")
+    options = {"selection": Selection(**chosen)} if chosen else {}
+    result = jobs[args.job](build_session(args.master), args.tables_dir, **options)
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)
         if args.format == "csv":

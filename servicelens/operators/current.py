@@ -32,11 +32,11 @@ def current_requests(feed: DataFrame) -> DataFrame:
 def feed_quality_summary(feed: DataFrame) -> DataFrame:
     """Rows, requests, exact repeats and superseded versions of the change feed.
 
-    One grouping over all columns (nulls and NaN compare equal) gives the
-    distinct rows with their multiplicity; a second, much smaller aggregate
-    counts them.
+    Rows are told apart by request, version and a 64-bit hash of all columns
+    (nulls and NaN compare equal), so only those three are shuffled.
     """
-    distinct_rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    content = F.xxhash64(*feed.columns, *[F.col(c).isNull() for c in feed.columns])
+    distinct_rows = feed.groupBy("request_id", "updated_at", content.alias("_content")).agg(F.count(F.lit(1)).alias("_n"))
     totals = distinct_rows.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("feed_rows"),
         F.count_distinct("request_id").alias("requests"),

@@ -1,7 +1,9 @@
 """Dashboard jobs: each reads the tables under ``tables_dir`` and returns one result DataFrame.
 
-These are the entry points a scheduler or notebook calls.  Each one is a
-single lazy plan from the parquet scans to the result; nothing is collected.
+These are the entry points a scheduler or notebook calls.  Indicators,
+breakdowns and rankings of the default view write their small groups to the
+checkpoint folder first; every other result is one lazy plan.  Jobs that take a
+``selection`` describe its rows instead of the default view's.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from servicelens.functions import rules
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import facets, metrics
 from servicelens.operators.current import current_requests as current_of
+from servicelens.operators.facets import Selection
 from servicelens.operators.enrich import wide_requests as wide_of
 from servicelens.sources.tables import Tables, read_tables
 
@@ -25,10 +28,11 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return read_tables(spark, tables_dir)
 
 
-def view_of(t: Tables, optional=clean_ops.OPTIONAL_LABELS) -> DataFrame:
-    """The default view with urgency and provider added."""
+def view_of(t: Tables, optional=clean_ops.OPTIONAL_LABELS, selection: Selection | None = None) -> DataFrame:
+    """The rows of the selection, by default those of the default view, with urgency and provider added."""
     clean = clean_ops.clean_requests(t, optional)
-    return clean_ops.with_normalised(facets.default_view(clean), t.provider_aliases)
+    rows = facets.default_view(clean) if selection is None else facets.filter_requests(clean, selection)
+    return clean_ops.with_normalised(rows, t.provider_aliases)
 
 
 def normalised_of(t: Tables, optional=()) -> DataFrame:
@@ -36,6 +40,13 @@ def normalised_of(t: Tables, optional=()) -> DataFrame:
     return clean_ops.with_normalised(clean_ops.clean_requests(t, optional), t.provider_aliases)
 
 
+def _counts(t: Tables, selection: Selection | None, *keys: str, optional=_NO_OPTIONAL) -> DataFrame:
+    """Requests and spend per ``keys`` of the selected rows."""
+    if selection is None:
+        return metrics.view_breakdown(normalised_of(t, optional), *keys)
+    return metrics.count_and_spend(view_of(t, optional, selection), *keys)
+
+
 def current_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every request in the change feed."""
     return current_of(_tables(spark, tables_dir).service_requests)
@@ -57,56 +68,58 @@ def default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view_of(_tables(spark, tables_dir))
 
 
-def dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Headline indicators of the default view."""
-    return metrics.view_kpis(normalised_of(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    if selection is None:
+        return metrics.view_kpis(normalised_of(t))
+    return metrics.dashboard_kpis(view_of(t, _NO_OPTIONAL, selection))
 
 
-def monthly_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_history(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Requests and spend per month of the default view (the library's flagship query)."""
-    return metrics.view_breakdown(normalised_of(_tables(spark, tables_dir)), "month_start", "month_label").orderBy(
-        "month_start"
-    )
+    return _counts(_tables(spark, tables_dir), selection, "month_start", "month_label").orderBy("month_start")
 
 
-def urgency_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def urgency_breakdown(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Requests and spend per urgency level of the default view."""
-    return metrics.ordered_levels(metrics.view_breakdown(normalised_of(_tables(spark, tables_dir)), "urgency"))
+    return metrics.ordered_levels(_counts(_tables(spark, tables_dir), selection, "urgency"))
 
 
-def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_users(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Ten busiest users of the default view."""
-    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "user_name")
+    return metrics.top_k_of(_counts(_tables(spark, tables_dir), selection, "user_name"), "user_name")
 
 
-def top_machines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_machines(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Ten most-serviced machines of the default view."""
-    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir), ("machine",)), "machine")
+    return metrics.top_k_of(_counts(_tables(spark, tables_dir), selection, "machine", optional=("machine",)), "machine")
 
 
-def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_locations(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Ten busiest locations of the default view."""
-    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "location")
+    return metrics.top_k_of(_counts(_tables(spark, tables_dir), selection, "location"), "location")
 
 
-def top_reporters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_reporters(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Ten employees who reported most requests in the default view."""
-    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "reporter")
+    return metrics.top_k_of(_counts(_tables(spark, tables_dir), selection, "reporter"), "reporter")
 
 
-def top_providers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_providers(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Ten busiest outside repair providers of the default view."""
-    return metrics.view_top_k(normalised_of(_tables(spark, tables_dir)), "provider", excluded=rules.EXCLUDED_PROVIDERS)
+    return metrics.top_k_of(_counts(_tables(spark, tables_dir), selection, "provider"), "provider",
+                            excluded=rules.EXCLUDED_PROVIDERS)
 
 
-def urgent_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def urgent_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Default-view requests rated urgent."""
-    return facets.urgent_requests(view_of(_tables(spark, tables_dir)))
+    return facets.urgent_requests(view_of(_tables(spark, tables_dir), selection=selection))
 
 
-def external_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def external_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Default-view requests served by an outside provider."""
-    return facets.external_requests(view_of(_tables(spark, tables_dir)))
+    return facets.external_requests(view_of(_tables(spark, tables_dir), selection=selection))
 
 
 def year_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,25 +127,28 @@ def year_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facets.year_options(clean_ops.clean_requests(_tables(spark, tables_dir), _NO_OPTIONAL))
 
 
-def month_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Month labels a user can pick for the default year."""
-    return facets.month_options(clean_ops.clean_requests(_tables(spark, tables_dir), _NO_OPTIONAL))
+def month_options(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+    """Month labels a user can pick for the chosen years, by default the latest."""
+    clean = clean_ops.clean_requests(_tables(spark, tables_dir), _NO_OPTIONAL)
+    return facets.month_options(clean, selection.years if selection else None)
 
 
-def location_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Locations a user can pick under the default years, months and classes."""
-    return facets.location_options(clean_ops.clean_requests(_tables(spark, tables_dir), _NO_OPTIONAL))
+def location_options(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+    """Locations a user can pick under the chosen years (by default the latest), months and classes."""
+    clean = clean_ops.clean_requests(_tables(spark, tables_dir), _NO_OPTIONAL)
+    chosen = selection or Selection()
+    return facets.location_options(clean, chosen.years, chosen.month_labels, chosen.asset_classes)
 
 
 # A selection that also opens the 'Otros' class, which the default view hides:
 # every dated request at every named location, in all five asset classes.
-ALL_CLASSES_SELECTION = facets.Selection(
+ALL_CLASSES_SELECTION = Selection(
     years=None, month_labels=None, asset_classes=(*rules.DEFAULT_CLASSES, rules.OTHER_CLASS), locations=None
 )
 
 
 def filter_requests(spark: SparkSession, tables_dir: str,
-                    selection: facets.Selection = ALL_CLASSES_SELECTION) -> DataFrame:
+                    selection: Selection = ALL_CLASSES_SELECTION) -> DataFrame:
     """Cleaned requests under a selection, with urgency and provider added."""
     t = _tables(spark, tables_dir)
     rows = facets.filter_requests(clean_ops.clean_requests(t), selection)
@@ -140,7 +156,7 @@ def filter_requests(spark: SparkSession, tables_dir: str,
 
 
 def selection_kpis(spark: SparkSession, tables_dir: str,
-                   selection: facets.Selection = ALL_CLASSES_SELECTION) -> DataFrame:
+                   selection: Selection = ALL_CLASSES_SELECTION) -> DataFrame:
     """Indicators per month plus a total row (month_start null) for a selection."""
     t = _tables(spark, tables_dir)
     rows = facets.filter_requests(clean_ops.clean_requests(t, _NO_OPTIONAL), selection)

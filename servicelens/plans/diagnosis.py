@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import discover as discovery
 from servicelens.operators import failures, prompts
+from servicelens.operators.facets import Selection
 from servicelens.plans.dashboard import view_of
-from servicelens.sources.tables import read_replies, read_tables
+from servicelens.sources.tables import Tables, read_replies, read_tables
 
 
-def latest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """The 30 most recent requests of the default view, as diagnosis input."""
-    return prompts.latest_requests(view_of(read_tables(spark, tables_dir), ()))
+    return prompts.latest_requests(view_of(read_tables(spark, tables_dir), (), selection))
 
 
 def pack_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,19 +45,26 @@ def failure_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.failure_count_check(read_replies(spark, tables_dir))
 
 
+def _only_listed(t: Tables, assignments: DataFrame) -> Tables:
+    """The tables with only those requests that replies list, so that no others are deduplicated and joined."""
+    return t.with_requests(t.service_requests.join(assignments, "request_id", "left_semi"))
+
+
 def failure_drilldown(spark: SparkSession, tables_dir: str, category: str | None = None) -> DataFrame:
     """The requests listed under one category (default: the category with most claimed cases)."""
     replies = read_replies(spark, tables_dir)
     chosen = F.lit(category) if category is not None else failures.top_category(failures.failure_counts(replies))
-    clean = clean_ops.clean_requests(read_tables(spark, tables_dir), ("machine",))
-    return failures.failure_drilldown(failures.failure_assignments(replies), clean, chosen)
+    listed = failures.failure_assignments(replies)
+    clean = clean_ops.clean_requests(_only_listed(read_tables(spark, tables_dir), listed), ("machine",))
+    return failures.failure_drilldown(listed, clean, chosen)
 
 
 def failure_category_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct requests and spend per failure category and month."""
     replies = read_replies(spark, tables_dir)
-    clean = clean_ops.clean_requests(read_tables(spark, tables_dir), ())
-    return failures.failure_category_monthly(failures.failure_assignments(replies), clean)
+    listed = failures.failure_assignments(replies)
+    clean = clean_ops.clean_requests(_only_listed(read_tables(spark, tables_dir), listed), ())
+    return failures.failure_category_monthly(listed, clean)
 
 
 def classify_selection(spark: SparkSession, tables_dir: str, model: Callable[[str], str]) -> DataFrame:
@@ -65,8 +73,8 @@ def classify_selection(spark: SparkSession, tables_dir: str, model: Callable[[st
 
 
 def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str], replies_path: str,
-             category: str | None = None) -> dict[str, DataFrame]:
-    """The whole diagnosis of the default view's latest requests.
+             category: str | None = None, selection: Selection | None = None) -> dict[str, DataFrame]:
+    """The whole diagnosis of the latest requests of the default view or a selection.
 
     Latest 30 requests -> one packed prompt -> one model call -> reply stored
     at ``replies_path`` -> parsed counts, assignments and the drill-down of
@@ -74,7 +82,7 @@ def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str],
     read back, so nothing after the store calls the model again.
     """
     t = read_tables(spark, tables_dir)
-    view = view_of(t, ("machine",))
+    view = view_of(t, ("machine",), selection)
     latest = prompts.latest_requests(view)
     packed = prompts.pack_prompts(latest, batch_key=F.lit(0).cast("bigint"))
     stored = prompts.store_replies(prompts.classify_batches(packed, model), replies_path)

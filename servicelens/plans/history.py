@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicelens.operators.facets import Selection
 from servicelens.operators import approx, history, lookups, quality, report, sequences, spelling
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import metrics
@@ -152,14 +153,14 @@ def breakdown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The default view's 16-column report as exported text."""
-    return report.export_report(view_of(read_tables(spark, tables_dir)))
+def export_report(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+    """The 16-column report of the default view or a selection, as exported text."""
+    return report.export_report(view_of(read_tables(spark, tables_dir), selection=selection))
 
 
-def report_column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_column_widths(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
     """Display width of each report column."""
-    return report.column_widths(export_report(spark, tables_dir))
+    return report.column_widths(export_report(spark, tables_dir, selection))
 
 
 def provider_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
