@@ -46,3 +46,14 @@ def test_a_changed_table_is_checked_again(spark, scratch_dir, sf0001):
     src.select("location_id").write.mode("overwrite").parquet(f"{scratch_dir}/locations.parquet")
     with pytest.raises(MissingColumnError, match="name"):
         read_table(spark, scratch_dir, "locations")
+
+
+def test_validation_finds_the_same_problems_without_broadcasting_lookups(spark, sf0001):
+    from servicelens.operators.current import current_requests
+    from servicelens.operators.quality import validate_requests
+    from servicelens.sources.tables import read_tables
+
+    t = read_tables(spark, sf0001)
+    current = current_requests(t.service_requests)
+    found = [sorted(map(str, validate_requests(current, t, limit).collect())) for limit in (0, 1_000_000)]
+    assert found[0] == found[1] != []
