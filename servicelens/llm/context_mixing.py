@@ -32,13 +32,14 @@ _SCALE = 12  # predictions are kept in whole twelfths
 _FREQUENT = 1 << 19  # most words that are sent to every task
 _RATE = 0.006
 _SLICE = 1 << 17  # bytes scored at once, so that they stay in the processor's cache
+_COUNTED = 1 << 22  # bytes counted at once in training
 # Bytes by falling frequency in European languages; the accented letters share their first byte.
 _COMMON = " enatirhosdlu\xc3cmpgwfb.,vyqzkjx\n"
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
 
 
 def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte the length of its path, and for each step the tree node and the bit."""
+    """For each byte the length of its path, and for each step the tree node, from the root, and the bit."""
     weights = {b: 0.01 if 33 <= b < 127 or b >= 160 else 0.0001 for b in range(256)}
     weights.update({ord(c): 0.86 ** i for i, c in enumerate(_COMMON)})
     heap = [(w, b, b) for b, w in weights.items()]
@@ -50,13 +51,13 @@ def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         heapq.heappush(heap, (a + b, node, node))
         node += 1
     length = np.zeros(256, dtype=np.int64)
-    nodes, bits = np.zeros((256, 64), dtype=np.uint32), np.zeros((256, 64), dtype=bool)
+    nodes, bits = np.zeros((256, 64), dtype=np.int64), np.zeros((256, 64), dtype=bool)
     stack = [(node - 1, [])]
     while stack:
         at, path = stack.pop()
         if at < 256:
             length[at] = len(path)
-            nodes[at, :len(path)] = [n for n, _ in path]
+            nodes[at, :len(path)] = [node - 1 - n for n, _ in path]
             bits[at, :len(path)] = [b for _, b in path]
         else:
             stack += [(child, [*path, (at, bool(b))]) for b, child in enumerate(children[at])]
@@ -64,6 +65,8 @@ def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 _LENGTH, _NODES, _BITS = _prefix_code()
+# The stretch of a text that each of its first bytes is in: they end after 64, 192, 448 ... bytes.
+_STRETCHES = np.log2(np.arange(4033) / 64 + 1).astype(np.int64)
 
 
 @dataclass
@@ -113,8 +116,8 @@ def _words_so_far(data: np.ndarray) -> np.ndarray:
     return (before - before[start]) * back[start]
 
 
-def _bits(texts: _Texts, order: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """For every bit of the texts, its byte's index, its value, and its slot in each table."""
+def _contexts(texts: _Texts) -> list[np.ndarray]:
+    """For every byte the slot in each table from which those of its bits follow."""
     data, place = texts.data, texts.place
     contexts, total, done = [], np.zeros(len(data), dtype=np.uint32), 0
     for k in ORDERS:
@@ -127,15 +130,20 @@ def _bits(texts: _Texts, order: np.ndarray | None = None) -> tuple[np.ndarray, n
         contexts.append(total)
     contexts.append(_words_so_far(data))
     contexts = [(c ^ (c >> np.uint32(15))) * np.uint32(0x2C1B3C6D) for c in contexts]
-    contexts = [c ^ (c >> np.uint32(12)) for c in contexts]
-    if order is not None:
-        data, contexts = data[order], [c[order] for c in contexts]
+    contexts = [(c ^ (c >> np.uint32(12))) * np.uint32(0x297A2D39) for c in contexts]
+    return [c >> np.uint32(32 - _SLOT_BITS) for c in contexts]
+
+
+def _bits(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many bits each byte has; then for every bit its node and its value.
+
+    Indices here are always in range; with a mode given, numpy looks them up without a copy that checks them.
+    Numbers of nodes are below 256 and the smaller the more frequent, so a context's slots lie close together.
+    """
     lengths = _LENGTH[data]
-    byte = np.repeat(np.arange(len(data), dtype=np.int32), lengths)
-    path = np.arange(len(byte)) - np.repeat(np.cumsum(lengths) - lengths - data.astype(np.int64) * 64, lengths)
-    node = _NODES[path] * np.uint32(0x9E3779B1)
-    return byte, _BITS[path], [((c[byte] ^ node) * np.uint32(0x297A2D39)) >> np.uint32(32 - _SLOT_BITS)
-                               for c in contexts]
+    ends = np.cumsum(lengths)
+    path = np.arange(ends[-1]) - np.repeat(ends - lengths - data.astype(np.int64) * 64, lengths)
+    return lengths, _NODES.take(path, mode="wrap"), _BITS.take(path, mode="wrap")
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -171,15 +179,19 @@ def _predictions(docs: DataFrame) -> np.ndarray:
         held: list[list[np.ndarray]] = []
 
         def add_held() -> None:
+            """Count equal bytes in equal contexts once, then add their bits."""
             for total, found in zip(counts, zip(*held)):
-                total += np.bincount(np.concatenate(found), minlength=2 * slots)
+                keys, times = np.unique(np.concatenate(found), return_counts=True)
+                lengths, node, bit = _bits((keys & np.uint32(255)).astype(np.uint8))
+                slot = np.repeat((keys >> np.uint32(8)).astype(np.int64), lengths) ^ node
+                np.add.at(total, slot * 2 + bit, np.repeat(times.astype(np.int32), lengths))
             held.clear()
 
         for batch in batches:
             for _, group in text_slices(batch.column(0).to_pylist(), _SLICE):
-                _, bit, found = _bits(_prepare(group))
-                held.append([slot * np.uint32(2) + bit for slot in found])
-                if len(held) == 12:
+                texts = _prepare(group)
+                held.append([context << np.uint32(8) | texts.data for context in _contexts(texts)])
+                if sum(len(contexts[0]) for contexts in held) >= _COUNTED:
                     add_held()
         add_held()
         for table, total in enumerate(counts.reshape(_TABLES, -1, 2 * _BLOCK)):
@@ -225,29 +237,38 @@ def _score(texts: _Texts, docs: int, model: MixingModel) -> np.ndarray:
 
     All texts advance together, by stretches that grow from 64 to 4096 bytes; weights are refined after each.
     """
-    stretch = np.minimum(np.log2(texts.place / 64 + 1).astype(np.int64), 6) + np.maximum(texts.place - 4032, 0) // 4096
-    order = np.argsort(stretch, kind="stable")
-    byte, bit, slots = _bits(texts, order)
-    doc = texts.doc[order].astype(np.int32)[byte]
-    inputs = np.stack([table[slot] for table, slot in zip(model.tables, slots)]).astype(np.float32)
-    cell = doc * (_TABLES + 1) + (inputs != 0).sum(axis=0, dtype=np.int32)
-    inputs *= np.float32(1 / _SCALE)
-    weights = np.full((docs * (_TABLES + 1), _TABLES), 0.35, dtype=np.float32)
-    sign = np.where(bit, np.float32(-1), np.float32(1))
-    edges = np.searchsorted(byte, np.searchsorted(stretch[order], np.arange(stretch.max() + 2)))
+    stretch = _STRETCHES.take(texts.place, mode="clip") + np.maximum(texts.place - 4032, 0) // 4096
+    order = np.argsort(stretch.astype(np.min_scalar_type(stretch.max())), kind="stable")
+    lengths, node, bit = _bits(texts.data[order])
+    inputs = [table.take(np.repeat(context[order].astype(np.int64), lengths) ^ node, mode="wrap")
+              for table, context in zip(model.tables, _contexts(texts))]
+    cell = np.repeat(texts.doc[order] * (_TABLES + 1), lengths)
+    cell += sum((x != 0).view(np.int8) for x in inputs)
+    inputs = [x.astype(np.float32) for x in inputs]
+    # The weights take in the scale of the predictions.
+    weights = np.full((_TABLES, docs * (_TABLES + 1)), 0.35 / _SCALE, dtype=np.float32)
+    sign = 1 - 2 * bit.astype(np.float32)
+    edges = np.concatenate([[0], np.cumsum(np.bincount(stretch, _LENGTH[texts.data]).astype(np.int64))])
     total = np.zeros(docs)
     for lo, hi in zip(edges, edges[1:]):
         if lo == hi:
             continue
-        at, x = cell[lo:hi], inputs[:, lo:hi]
-        mixed = np.einsum("kn,nk->n", x, weights[at]) * sign[lo:hi]
+        # Bits that share weights are brought together, so that sums run over neighbours.
+        seen = np.bincount(cell[lo:hi])
+        used = np.flatnonzero(seen)
+        seen = seen[used]
+        first = np.cumsum(seen) - seen
+        at = np.argsort(cell[lo:hi].astype(np.min_scalar_type(used[-1])), kind="stable")
+        signs, xs = sign[lo:hi].take(at, mode="wrap"), [x[lo:hi].take(at, mode="wrap") for x in inputs]
+        mixed = sum(np.repeat(w[used], seen) * x for w, x in zip(weights, xs)) * signs
         np.clip(mixed, -12, 12, out=mixed)
-        grown = np.exp(mixed)
-        total -= np.bincount(doc[lo:hi], np.log1p(grown), docs)
-        error = -sign[lo:hi] * grown / (1 + grown)
-        seen = np.sqrt(np.bincount(at, minlength=len(weights)) + 1.0)
-        for k in range(_TABLES):
-            weights[:, k] += _RATE * np.bincount(at, error * x[k], len(weights)) / seen
+        wrong = np.exp(mixed, out=mixed)
+        right = 1 / (1 + wrong)
+        total += np.bincount(used // (_TABLES + 1), np.add.reduceat(np.log(right).astype(np.float64), first), docs)
+        wrong *= right * signs
+        rate = _RATE / _SCALE**2 / np.sqrt(seen + 1.0)
+        for w, x in zip(weights, xs):
+            w[used] -= rate * np.add.reduceat(wrong * x, first)
     return total
 
 
