@@ -269,3 +269,43 @@ def view_top_k(normalised: DataFrame, key: str, k: int = rules.TOP_K,
     ordered = counts.orderBy(F.desc("requests"), F.asc(key)).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("requests"), F.asc(key))).cast("int")
     return ordered.select(key, "requests", "spend", rank.alias("rank"))
+
+
+# Rankings of the whole dashboard: section name and the column it ranks.
+RANKINGS = {"users": "user_name", "machines": "machine", "locations": "location", "providers": "provider"}
+
+
+def whole_dashboard(rows: DataFrame, k: int = rules.TOP_K) -> DataFrame:
+    """Every output of the dashboard over ``rows``, one row per section and position.
+
+    Sections: total, months, urgency, and the rankings users, machines, locations and providers.  All come from one
+    pass over the rows, whose groups are written once.  Without rows only the total is left, with zeros.
+    """
+    keys = {"months": "month_label", "urgency": "urgency", **RANKINGS}
+    entries = F.array(*[
+        F.struct(F.lit(section).alias("section"), F.col(key).alias("label"),
+                 (F.col("month_start") if section == "months" else F.lit(None).cast("date")).alias("_month"))
+        for section, key in keys.items()
+    ])
+    outside = (F.col("section") != "providers") | ~F.col("label").isin(list(rules.EXCLUDED_PROVIDERS))
+    groups = checkpointed(
+        rows.select(F.inline(entries), "cost", "repair_days").where(F.col("label").isNotNull() & outside)
+        .groupBy("section", "label", "_month").agg(
+            F.count(F.lit(1)).alias("requests"), spend().alias("spend"),
+            F.sum("repair_days").alias("_days"), F.count("repair_days").alias("_repaired"))
+    )
+    levels = groups.where("section = 'urgency'")  # every row has a level, so these add up to the total
+    n, repaired = F.coalesce(F.sum("requests"), F.lit(0)).cast("bigint"), F.sum("_repaired")
+    urgent = F.coalesce(F.sum(F.when(F.col("label") == rules.URGENT, F.col("requests"))), F.lit(0))
+    total = levels.agg(
+        F.lit("total").alias("section"), F.lit(1).alias("position"), F.lit(None).cast("string").alias("label"),
+        n.alias("requests"), spend("spend").alias("spend"),
+        F.when(n == 0, F.lit(0.0)).otherwise(urgent * 100.0 / n).alias("urgent_pct"),
+        F.when(n == 0, F.lit(0.0)).when(repaired > 0, F.sum("_days").cast("double") / repaired).alias("mttr_days"))
+    months = groups.where("section = 'months'").withColumn(
+        "position", F.row_number().over(Window.partitionBy("section").orderBy("_month")))
+    order = F.array_position(F.array(*[F.lit(x) for x in rules.LEVEL_ORDER]), F.col("label")).cast("int")
+    ranked = groups.where(F.col("section").isin(list(RANKINGS))).withColumn("position", F.row_number().over(
+        Window.partitionBy("section").orderBy(F.desc("requests"), "label"))).where(F.col("position") <= k)
+    parts = months.unionByName(levels.withColumn("position", order)).unionByName(ranked)
+    return total.unionByName(parts.select("section", "position", "label", "requests", "spend"), allowMissingColumns=True)

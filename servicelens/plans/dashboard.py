@@ -173,3 +173,16 @@ def yearly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
         & F.col("location").isNotNull()
     )
     return metrics.kpis_by(clean_ops.with_normalised(rows, t.provider_aliases), "year")
+
+
+# The classes that a selection of machinery covers.
+MACHINERY = ("Maquinaria Agrícola", "Maquinaria Pesada")
+
+
+def selection_dashboard(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+    """The whole dashboard for a selection, by default all machinery in the two latest years."""
+    t = _tables(spark, tables_dir)
+    if selection is None:
+        years = facets.year_options(clean_ops.clean_requests(t, _NO_OPTIONAL)).limit(2).collect()
+        selection = Selection(years=[r["year"] for r in years], asset_classes=MACHINERY)
+    return metrics.whole_dashboard(view_of(t, ("machine",), selection))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import discover as discovery
-from servicelens.operators import failures, prompts
+from servicelens.operators import failures, labelling, prompts
 from servicelens.operators.facets import Selection
 from servicelens.plans.dashboard import view_of
 from servicelens.sources.tables import Tables, read_replies, read_tables
@@ -104,3 +104,9 @@ def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str],
 def discover_failures(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
     """Every cleaned request with a description, in one of k failure categories learned from the texts."""
     return discovery.discover_failures(clean_ops.clean_requests(read_tables(spark, tables_dir), ()), k, seed)
+
+
+def label_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every described request in one of the categories that the stored replies use, learned from those they list."""
+    assignments = failures.failure_assignments(read_replies(spark, tables_dir))
+    return labelling.label_failures(clean_ops.clean_requests(read_tables(spark, tables_dir), ()), assignments)

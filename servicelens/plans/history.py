@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.operators.facets import Selection
-from servicelens.operators import approx, history, lookups, quality, report, sequences, spelling
+from servicelens.operators import approx, history, lookups, quality, report, restated, sequences, spelling
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import metrics
 from servicelens.operators.current import current_requests, feed_quality_summary as feed_summary
@@ -167,3 +167,13 @@ def provider_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outside provider names grouped by probable spelling variants, to suggest new aliases."""
     names = _normalised(spark, tables_dir).where(~F.col("provider").isin(list(rules.EXCLUDED_PROVIDERS)))
     return spelling.spelling_groups(names.select("provider"))
+
+
+def backlog_by_location_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests registered, delivered and still open at the end of every month, per location."""
+    return history.backlog_by_location_month(_clean(spark, tables_dir))
+
+
+def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's requests and spend when it closed and as corrected since."""
+    return restated.restated_months(read_tables(spark, tables_dir))

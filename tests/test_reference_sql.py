@@ -59,6 +59,9 @@ CASES = {
     "failure_count_check": diagnosis.failure_count_check,
     "failure_drilldown": diagnosis.failure_drilldown,
     "failure_category_monthly": diagnosis.failure_category_monthly,
+    "selection_dashboard": dashboard.selection_dashboard,
+    "backlog_by_location_month": history.backlog_by_location_month,
+    "restated_months": history.restated_months,
 }
 
 
