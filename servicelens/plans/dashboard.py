@@ -3,7 +3,10 @@
 These are the entry points a scheduler or notebook calls.  Indicators,
 breakdowns and rankings of the default view write their small groups to the
 checkpoint folder first; every other result is one lazy plan.  Jobs that take a
-``selection`` describe its rows instead of the default view's.
+``selection`` describe its rows instead of the default view's.  Jobs that take
+``cleaned`` read the cleaned requests from there, such as from their snapshot by
+year, of which the default view needs only the last one; the change feed is then
+not read at all.
 """
 
 from __future__ import annotations
@@ -28,9 +31,10 @@ def _tables(spark: SparkSession, tables_dir: str) -> Tables:
     return read_tables(spark, tables_dir)
 
 
-def view_of(t: Tables, optional=clean_ops.OPTIONAL_LABELS, selection: Selection | None = None) -> DataFrame:
+def view_of(t: Tables, optional=clean_ops.OPTIONAL_LABELS, selection: Selection | None = None,
+            cleaned: DataFrame | None = None) -> DataFrame:
     """The rows of the selection, by default those of the default view, with urgency and provider added."""
-    clean = clean_ops.clean_requests(t, optional)
+    clean = clean_ops.clean_requests(t, optional) if cleaned is None else cleaned
     rows = facets.default_view(clean) if selection is None else facets.filter_requests(clean, selection)
     return clean_ops.with_normalised(rows, t.provider_aliases)
 
@@ -63,9 +67,9 @@ def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_ops.clean_requests(_tables(spark, tables_dir))
 
 
-def default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def default_view(spark: SparkSession, tables_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The dashboard's initial selection with urgency and provider normalised."""
-    return view_of(_tables(spark, tables_dir))
+    return view_of(_tables(spark, tables_dir), cleaned=cleaned)
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
@@ -112,14 +116,16 @@ def top_providers(spark: SparkSession, tables_dir: str, selection: Selection | N
                             excluded=rules.EXCLUDED_PROVIDERS)
 
 
-def urgent_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+def urgent_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
+                    cleaned: DataFrame | None = None) -> DataFrame:
     """Default-view requests rated urgent."""
-    return facets.urgent_requests(view_of(_tables(spark, tables_dir), selection=selection))
+    return facets.urgent_requests(view_of(_tables(spark, tables_dir), selection=selection, cleaned=cleaned))
 
 
-def external_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+def external_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
+                     cleaned: DataFrame | None = None) -> DataFrame:
     """Default-view requests served by an outside provider."""
-    return facets.external_requests(view_of(_tables(spark, tables_dir), selection=selection))
+    return facets.external_requests(view_of(_tables(spark, tables_dir), selection=selection, cleaned=cleaned))
 
 
 def year_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,10 +185,12 @@ def yearly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 MACHINERY = ("Maquinaria Agrícola", "Maquinaria Pesada")
 
 
-def selection_dashboard(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+def selection_dashboard(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
+                        cleaned: DataFrame | None = None) -> DataFrame:
     """The whole dashboard for a selection, by default all machinery in the two latest years."""
     t = _tables(spark, tables_dir)
     if selection is None:
-        years = facets.year_options(clean_ops.clean_requests(t, _NO_OPTIONAL)).limit(2).collect()
+        dated = clean_ops.clean_requests(t, _NO_OPTIONAL) if cleaned is None else cleaned
+        years = facets.year_options(dated).limit(2).collect()
         selection = Selection(years=[r["year"] for r in years], asset_classes=MACHINERY)
-    return metrics.whole_dashboard(view_of(t, ("machine",), selection))
+    return metrics.whole_dashboard(view_of(t, ("machine",), selection, cleaned))

@@ -15,9 +15,10 @@ from servicelens.plans.dashboard import view_of
 from servicelens.sources.tables import Tables, read_replies, read_tables
 
 
-def latest_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+def latest_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
+                    cleaned: DataFrame | None = None) -> DataFrame:
     """The 30 most recent requests of the default view, as diagnosis input."""
-    return prompts.latest_requests(view_of(read_tables(spark, tables_dir), (), selection))
+    return prompts.latest_requests(view_of(read_tables(spark, tables_dir), (), selection, cleaned))
 
 
 def pack_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +74,8 @@ def classify_selection(spark: SparkSession, tables_dir: str, model: Callable[[st
 
 
 def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str], replies_path: str,
-             category: str | None = None, selection: Selection | None = None) -> dict[str, DataFrame]:
+             category: str | None = None, selection: Selection | None = None,
+             cleaned: DataFrame | None = None) -> dict[str, DataFrame]:
     """The whole diagnosis of the latest requests of the default view or a selection.
 
     Latest 30 requests -> one packed prompt -> one model call -> reply stored
@@ -82,14 +84,14 @@ def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str],
     read back, so nothing after the store calls the model again.
     """
     t = read_tables(spark, tables_dir)
-    view = view_of(t, ("machine",), selection)
+    view = view_of(t, ("machine",), selection, cleaned)
     latest = prompts.latest_requests(view)
     packed = prompts.pack_prompts(latest, batch_key=F.lit(0).cast("bigint"))
     stored = prompts.store_replies(prompts.classify_batches(packed, model), replies_path)
     counts = failures.failure_counts(stored)
     assignments = failures.failure_assignments(stored)
     chosen = F.lit(category) if category is not None else failures.top_category(counts)
-    clean = clean_ops.clean_requests(t, ("machine",))
+    clean = clean_ops.clean_requests(t, ("machine",)) if cleaned is None else cleaned
     return {
         "latest": latest,
         "prompts": packed,

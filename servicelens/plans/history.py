@@ -153,14 +153,16 @@ def breakdown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def export_report(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+def export_report(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
+                  cleaned: DataFrame | None = None) -> DataFrame:
     """The 16-column report of the default view or a selection, as exported text."""
-    return report.export_report(view_of(read_tables(spark, tables_dir), selection=selection))
+    return report.export_report(view_of(read_tables(spark, tables_dir), selection=selection, cleaned=cleaned))
 
 
-def report_column_widths(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+def report_column_widths(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
+                         cleaned: DataFrame | None = None) -> DataFrame:
     """Display width of each report column."""
-    return report.column_widths(export_report(spark, tables_dir, selection))
+    return report.column_widths(export_report(spark, tables_dir, selection, cleaned))
 
 
 def provider_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -231,3 +231,21 @@ def test_lookup_of_keys_reads_the_compacted_table_and_later_batches(spark, scrat
     assert sorted((r.request_id, r.folio) for r in table.read(keys=keys).collect()) == [(5, "new"), (7, "old")]
     assert table.read(keys=keys.where("false")).count() == 0
     assert [r.folio for r in table.read(as_of=0, keys=keys.where("request_id = 5")).collect()] == ["old"]
+
+
+def test_view_jobs_read_only_the_last_year_of_a_snapshot(spark, sf001, scratch_dir):
+    from servicelens.plans import dashboard, diagnosis, history
+
+    snapshot = changes.request_snapshot(spark, sf001, f"{scratch_dir}/by_year")
+    jobs_of = {
+        "default_view": dashboard.default_view, "urgent_requests": dashboard.urgent_requests,
+        "external_requests": dashboard.external_requests, "selection_dashboard": dashboard.selection_dashboard,
+        "export_report": history.export_report, "report_column_widths": history.report_column_widths,
+        "latest_requests": diagnosis.latest_requests,
+    }
+    for name, job in jobs_of.items():
+        assert_same_rows(job(spark, sf001, cleaned=snapshot), sf001, reference_sql(name))
+    view = dashboard.default_view(spark, sf001, cleaned=snapshot)
+    assert not any("service_requests" in f for f in view.inputFiles())
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
