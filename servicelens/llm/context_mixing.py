@@ -1,13 +1,15 @@
-"""Log probability of texts under a model that mixes bit predictions from hashed contexts.
+"""Log probability of texts under a model that mixes bit predictions from the contexts of each byte.
 
 A text is scored as its words in lower case, one space between them and an end mark.  Each byte is a path of bits in a
-fixed prefix code that gives frequent bytes short paths.  For every bit, predictors look up the last 3 and 4 bytes
-and the word so far, hashed, in tables that count how often the bit was set there in training.  Their predictions are
-combined in the logistic domain.  The weights are those of a gate, which is how many contexts were seen in training; they are refined
-by gradient steps as a text goes on, so each text adapts them to itself.
-
-The tables have a fixed size.  Word counts grow with the corpus and stay distributed: only words so frequent that their
-number is bounded are sent to every task, all others are joined.
+fixed prefix code that gives frequent bytes short paths.  For every bit, predictors look up how often it was set in
+training after the last 3 and 4 bytes and after the word so far.  Their predictions are combined in the logistic domain.
+The weights are those of a gate, which is how many contexts were seen in training; they are refined by gradient steps as
+a text goes on, so each text adapts them to itself.
+
+What is learned grows with the corpus and stays distributed.  Texts are packed into chunks.  Each chunk sends its
+different pairs of context and byte, with their counts, to the bucket of the context; the bucket adds up all chunks and
+returns to each the predictions for its own pairs, in the same order.  Word counts are joined, but for words so frequent that their number
+is bounded; those are sent to every task.
 """
 
 from __future__ import annotations
@@ -18,28 +20,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.llm.words import joined_bytes, text_slices, word_hashes, word_spans
+from servicelens.llm.words import joined_bytes, mix, text_slices, word_hashes, word_spans
 from servicelens.session import checkpointed
 
 ORDERS = (3, 4)
-_TABLES = len(ORDERS) + 1  # the last one is that of the word so far
-_SLOT_BITS = 22
-_BLOCK = 1 << 16  # slots in a row while tables are summed
+_PREDICTORS = len(ORDERS) + 1  # the last one is that of the word so far
 _SCALE = 12  # predictions are kept in whole twelfths
 _FREQUENT = 1 << 19  # most words that are sent to every task
 _RATE = 0.006
 _SLICE = 1 << 17  # bytes scored at once, so that they stay in the processor's cache
-_COUNTED = 1 << 22  # bytes counted at once in training
+_COUNTED = 1 << 21  # bytes counted at once
+_CHUNK = 1 << 25  # bytes of text that share one request for predictions
+_LEAST_BUCKETS = 64
 # Bytes by falling frequency in European languages; the accented letters share their first byte.
 _COMMON = " enatirhosdlu\xc3cmpgwfb.,vyqzkjx\n"
-_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
 
 
-def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte the length of its path, and for each step the tree node, from the root, and the bit."""
+def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The rank of each byte among the leaves; for each rank the length of its path, and for each step node and bit."""
     weights = {b: 0.01 if 33 <= b < 127 or b >= 160 else 0.0001 for b in range(256)}
     weights.update({ord(c): 0.86 ** i for i, c in enumerate(_COMMON)})
     heap = [(w, b, b) for b, w in weights.items()]
@@ -50,21 +52,22 @@ def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         children[node] = (x, y)
         heapq.heappush(heap, (a + b, node, node))
         node += 1
-    length = np.zeros(256, dtype=np.int64)
+    rank, length = np.zeros(256, dtype=np.uint8), np.zeros(256, dtype=np.int64)
     nodes, bits = np.zeros((256, 64), dtype=np.int64), np.zeros((256, 64), dtype=bool)
-    stack = [(node - 1, [])]
+    stack, leaves = [(node - 1, [])], 0
     while stack:
         at, path = stack.pop()
         if at < 256:
-            length[at] = len(path)
-            nodes[at, :len(path)] = [node - 1 - n for n, _ in path]
-            bits[at, :len(path)] = [b for _, b in path]
+            rank[at], length[leaves] = leaves, len(path)
+            nodes[leaves, :len(path)] = [n for n, _ in path]
+            bits[leaves, :len(path)] = [b for _, b in path]
+            leaves += 1
         else:
             stack += [(child, [*path, (at, bool(b))]) for b, child in enumerate(children[at])]
-    return length, nodes.ravel(), bits.ravel()
+    return rank, length, nodes.ravel(), bits.ravel()
 
 
-_LENGTH, _NODES, _BITS = _prefix_code()
+_RANK, _LENGTH, _NODES, _BITS = _prefix_code()
 # The stretch of a text that each of its first bytes is in: they end after 64, 192, 448 ... bytes.
 _STRETCHES = np.log2(np.arange(4033) / 64 + 1).astype(np.int64)
 
@@ -107,43 +110,29 @@ def _words_so_far(data: np.ndarray) -> np.ndarray:
     start = np.zeros(len(data), dtype=np.int64)
     start[spaces] = spaces
     start = np.maximum.accumulate(start)
-    base = 0x9E3779B1
-    powers, back = (np.full(len(data), x, dtype=np.uint32) for x in (base, pow(base, -1, 1 << 32)))
+    base = 0x9E3779B97F4A7C15
+    powers, back = (np.full(len(data), x, dtype=np.uint64) for x in (base, pow(base, -1, 1 << 64)))
     powers[0] = back[0] = 1
-    powers, back = np.cumprod(powers, dtype=np.uint32), np.cumprod(back, dtype=np.uint32)
-    sums = np.cumsum((data + np.uint32(1)) * powers, dtype=np.uint32)
-    before = np.concatenate([np.zeros(1, dtype=np.uint32), sums[:-1]])
+    powers, back = np.cumprod(powers, dtype=np.uint64), np.cumprod(back, dtype=np.uint64)
+    sums = np.cumsum((data + np.uint64(1)) * powers, dtype=np.uint64)
+    before = np.concatenate([np.zeros(1, dtype=np.uint64), sums[:-1]])
     return (before - before[start]) * back[start]
 
 
-def _contexts(texts: _Texts) -> list[np.ndarray]:
-    """For every byte the slot in each table from which those of its bits follow."""
+def _pairs(texts: _Texts) -> np.ndarray:
+    """For each predictor and byte a key of context and byte: 56 mixed bits of the context, then the byte's rank."""
     data, place = texts.data, texts.place
-    contexts, total, done = [], np.zeros(len(data), dtype=np.uint32), 0
+    contexts, total, done = [], np.zeros(len(data), dtype=np.uint64), 0
     for k in ORDERS:
         for back in range(done + 1, k + 1):
-            before = np.zeros(len(data), dtype=np.uint32)
+            before = np.zeros(len(data), dtype=np.uint64)
             before[back:] = data[:-back]
             before[place < back] = 0
-            total = total + (before + np.uint32(1)) * _MULTIPLIERS[back]
+            total = total | before << np.uint64(8 * back - 8)
         done = k
-        contexts.append(total)
+        contexts.append(total | np.uint64(k << 56))
     contexts.append(_words_so_far(data))
-    contexts = [(c ^ (c >> np.uint32(15))) * np.uint32(0x2C1B3C6D) for c in contexts]
-    contexts = [(c ^ (c >> np.uint32(12))) * np.uint32(0x297A2D39) for c in contexts]
-    return [c >> np.uint32(32 - _SLOT_BITS) for c in contexts]
-
-
-def _bits(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many bits each byte has; then for every bit its node and its value.
-
-    Indices here are always in range; with a mode given, numpy looks them up without a copy that checks them.
-    Numbers of nodes are below 256 and the smaller the more frequent, so a context's slots lie close together.
-    """
-    lengths = _LENGTH[data]
-    ends = np.cumsum(lengths)
-    path = np.arange(ends[-1]) - np.repeat(ends - lengths - data.astype(np.int64) * 64, lengths)
-    return lengths, _NODES.take(path, mode="wrap"), _BITS.take(path, mode="wrap")
+    return mix(np.stack(contexts)) & np.uint64(2**64 - 256) | _RANK[data]
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
@@ -170,85 +159,186 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def _predictions(docs: DataFrame) -> np.ndarray:
-    """The tables: log odds of a set bit in each slot, in whole twelfths; 0 where training has no such context."""
-    slots = 1 << _SLOT_BITS
+def _packed(docs: DataFrame) -> DataFrame:
+    """(chunk, learns, size, rows): rows of ``docs`` that all learn or all don't, as a compressed Arrow stream.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((_TABLES, 2 * slots), dtype=np.int32)
-        held: list[list[np.ndarray]] = []
-
-        def add_held() -> None:
-            """Count equal bytes in equal contexts once, then add their bits."""
-            for total, found in zip(counts, zip(*held)):
-                keys, times = np.unique(np.concatenate(found), return_counts=True)
-                lengths, node, bit = _bits((keys & np.uint32(255)).astype(np.uint8))
-                slot = np.repeat((keys >> np.uint32(8)).astype(np.int64), lengths) ^ node
-                np.add.at(total, slot * 2 + bit, np.repeat(times.astype(np.int32), lengths))
-            held.clear()
+    The last two columns of ``docs`` are whether a row learns, and its text.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bool, list[pa.RecordBatch]] = {True: [], False: []}
+        sizes = {True: 0, False: 0}
+
+        def chunk(learns: bool) -> pa.RecordBatch:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, held[learns][0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                for part in held[learns]:
+                    out.write_batch(part)
+            row = [pa.array([learns]), pa.array([sizes[learns]], pa.int64()), pa.array([sink.getvalue().to_pybytes()])]
+            held[learns], sizes[learns] = [], 0
+            return pa.RecordBatch.from_arrays(row, names=["learns", "size", "rows"])
+
+        for batch in batches:
+            for learns in held:
+                rows = batch.filter(pc.equal(batch.column(batch.num_columns - 2), learns))
+                ends = np.cumsum(pc.binary_length(rows.column(rows.num_columns - 1)).to_numpy(zero_copy_only=False) + 1)
+                lo = 0
+                while lo < rows.num_rows:
+                    done = ends[lo - 1] if lo else 0
+                    hi = max(int(np.searchsorted(ends, done + _CHUNK - sizes[learns], side="right")), lo + 1)
+                    held[learns].append(rows.slice(lo, hi - lo))
+                    sizes[learns] += int(ends[min(hi, len(ends)) - 1] - done)
+                    lo = hi
+                    if lo < rows.num_rows or sizes[learns] >= _CHUNK:
+                        yield chunk(learns)
+        for learns in held:
+            if held[learns]:
+                yield chunk(learns)
+
+    return docs.mapInArrow(run, "learns boolean, size long, rows binary").withColumn(
+        "chunk", F.monotonically_increasing_id())
+
+
+def _unpacked(rows: bytes) -> pa.Table:
+    return pa.ipc.open_stream(rows).read_all()
+
+
+def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, their summed counts, and where each given key is among them."""
+    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64), at
+
+
+def _different_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of all texts' pairs, in order, and how often each occurs."""
+    held, counted = [], []
+    for _, group in text_slices(texts, _SLICE):
+        held.append(_pairs(_prepare(group)).ravel())
+        if sum(map(len, held)) >= _COUNTED * _PREDICTORS:
+            counted.append(np.unique(np.concatenate(held), return_counts=True))
+            held = []
+    if held:
+        counted.append(np.unique(np.concatenate(held), return_counts=True))
+    return _added_up(counted)[:2]
+
+
+def _path_odds(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Log odds of a set bit at each step of each pair's path, in whole twelfths; 0 where training has no such context.
+
+    ``keys`` are in order, so the pairs of a context that pass the same node are neighbours.
+    """
+    context, rank = keys >> np.uint64(8), (keys & np.uint64(255)).astype(np.int64)
+    lengths = _LENGTH[rank]
+    first = np.cumsum(lengths) - lengths
+    odds = np.zeros(lengths.sum(), dtype=np.int8)
+    at = np.arange(len(keys))
+    for step in range(lengths.max(initial=0)):
+        at = at[lengths[at] > step]
+        own, node, bit = context[at], _NODES[rank[at] * 64 + step], _BITS[rank[at] * 64 + step]
+        starts = np.flatnonzero(np.concatenate([[True], (own[1:] != own[:-1]) | (node[1:] != node[:-1])]))
+        seen, ones = np.add.reduceat(times[at], starts), np.add.reduceat(times[at] * bit, starts)
+        value = np.rint(np.log((ones + 0.02) / (seen - ones + 0.02)) * _SCALE).clip(-127, 127).astype(np.int8)
+        value[(value == 0) & (seen > 0)] = 1
+        odds[first[at] + step] = np.repeat(value, np.diff(starts, append=len(at)))
+    return odds
+
+
+def _steps(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``first``, ``first + 1`` ... of as many steps as each path has."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + lengths, lengths)
 
+
+def _predictions(chunks: DataFrame) -> DataFrame:
+    """(chunk, bucket, odds): the predictions along the paths of a chunk's different pairs, which buckets keep in order."""
+    size = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    # A bucket holds about as many pairs as a chunk.
+    bucket_bits = max(_LEAST_BUCKETS, size // _CHUNK).bit_length() - 1
+    edges = np.arange(1, 1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, group in text_slices(batch.column(0).to_pylist(), _SLICE):
-                texts = _prepare(group)
-                held.append([context << np.uint32(8) | texts.data for context in _contexts(texts)])
-                if sum(len(contexts[0]) for contexts in held) >= _COUNTED:
-                    add_held()
-        add_held()
-        for table, total in enumerate(counts.reshape(_TABLES, -1, 2 * _BLOCK)):
-            for block, part in enumerate(total):
-                if part.any():
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([table], pa.int32()), pa.array([block], pa.int32()), pa.array([part.tobytes()])],
-                        names=["table", "block", "counts"])
-
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * _BLOCK, dtype=np.int64)
+            for chunk, learns, rows in zip(*(batch.column(i) for i in range(3))):
+                keys, times = _different_pairs(_unpacked(rows.as_buffer()).columns[-1].to_pylist())
+                cuts = np.searchsorted(keys, edges)
+                found = [(b, k.tobytes(), (n * learns.as_py()).tobytes())
+                         for b, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(times, cuts))) if len(k)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f[0] for f in found], pa.int64()), pa.array([chunk.as_py()] * len(found), pa.int64()),
+                     pa.array([f[1] for f in found]), pa.array([f[2] for f in found])],
+                    names=["bucket", "chunk", "keys", "times"])
+
+    def predict(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, found = [], []
         for batch in batches:
-            for value in batch.column("counts"):
-                total += np.frombuffer(value.as_buffer(), dtype=np.int32)
-        zeros, ones = total[0::2], total[1::2]
-        odds = np.rint(np.log((ones + 0.02) / (zeros + 0.02)) * _SCALE).clip(-127, 127).astype(np.int8)
-        odds[(odds == 0) & (zeros + ones > 0)] = 1
-        yield pa.RecordBatch.from_arrays([*[pa.array([k.as_py()], pa.int32()) for k in key],
-                                          pa.array([odds.tobytes()])], names=["table", "block", "odds"])
-
-    # A task hands over its tables once, so it takes several of the input's partitions.
-    parts = docs.rdd.getNumPartitions()
-    few = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, parts // 16))
-    counted = few.mapInArrow(count, "table int, block int, counts binary")
-    tables = np.zeros((_TABLES, slots // _BLOCK, _BLOCK), dtype=np.int8)
-    for row in counted.groupBy("table", "block").applyInArrow(
-            add_up, "table int, block int, odds binary").toLocalIterator():
-        tables[row["table"], row["block"]] = np.frombuffer(row["odds"], dtype=np.int8)
-    return tables.reshape(_TABLES, slots)
-
-
-@dataclass(frozen=True)
-class MixingModel:
-    """The tables, and the hashes and counts of frequent words."""
-
-    tables: np.ndarray
-    words: np.ndarray
-    word_counts: np.ndarray
-
-
-def _score(texts: _Texts, docs: int, model: MixingModel) -> np.ndarray:
+            chunks += batch.column("chunk").to_pylist()
+            found += [(np.frombuffer(k.as_buffer(), dtype=np.uint64), np.frombuffer(n.as_buffer(), dtype=np.int64))
+                      for k, n in zip(batch.column("keys"), batch.column("times"))]
+        keys, times, at = _added_up(found)
+        odds = _path_odds(keys, times)
+        lengths = _LENGTH[(keys & np.uint64(255)).astype(np.int64)]
+        first = np.cumsum(lengths) - lengths
+        for chunk, places in zip(chunks, np.split(at, np.cumsum([len(k) for k, _ in found])[:-1])):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk], pa.int64()), pa.array([key[0].as_py()], pa.int64()),
+                 pa.array([odds[_steps(first[places], lengths[places])].tobytes()])], names=["chunk", "bucket", "odds"])
+
+    counted = chunks.select("chunk", "learns", "rows").mapInArrow(
+        count, "bucket long, chunk long, keys binary, times binary")
+    return counted.groupBy("bucket").applyInArrow(predict, "chunk long, bucket long, odds binary")
+
+
+class _Model:
+    """The predictions for all pairs of a chunk."""
+
+    def __init__(self, keys: np.ndarray, odds: np.ndarray) -> None:
+        self.keys, self.odds = keys, odds
+        lengths = _LENGTH[(keys & np.uint64(255)).astype(np.int64)]
+        self.first = np.cumsum(lengths) - lengths
+        self.shift = np.uint64(64 - max(len(keys), 1).bit_length() - 1)
+        # Pairs with the same slot form a chain.
+        self.head = np.zeros(1 << (64 - int(self.shift)), dtype=np.int32)
+        self.next = np.zeros(len(keys), dtype=np.int32)
+        slots, left = self._slots(keys), np.arange(len(keys), dtype=np.int32)
+        while len(left):
+            own = slots[left]
+            earlier = self.head[own]
+            self.head[own] = left
+            last = self.head[own] == left
+            self.next[left[last]] = earlier[last]
+            left = left[~last]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def paths(self, keys: np.ndarray) -> np.ndarray:
+        """Where the predictions of each pair start; every one must be of the chunk."""
+        at = self.head.take(self._slots(keys), mode="wrap")
+        wrong = np.flatnonzero(self.keys.take(at, mode="wrap") != keys)
+        while len(wrong):
+            at[wrong] = self.next[at[wrong]]
+            wrong = wrong[self.keys[at[wrong]] != keys[wrong]]
+        return self.first.take(at, mode="wrap")
+
+
+def _score(texts: _Texts, docs: int, model: _Model) -> np.ndarray:
     """Natural log probability of each text.
 
     All texts advance together, by stretches that grow from 64 to 4096 bytes; weights are refined after each.
+    Indices here are always in range; with a mode given, numpy looks them up without a copy that checks them.
     """
     stretch = _STRETCHES.take(texts.place, mode="clip") + np.maximum(texts.place - 4032, 0) // 4096
     order = np.argsort(stretch.astype(np.min_scalar_type(stretch.max())), kind="stable")
-    lengths, node, bit = _bits(texts.data[order])
-    inputs = [table.take(np.repeat(context[order].astype(np.int64), lengths) ^ node, mode="wrap")
-              for table, context in zip(model.tables, _contexts(texts))]
-    cell = np.repeat(texts.doc[order] * (_TABLES + 1), lengths)
+    rank = _RANK[texts.data[order]].astype(np.int64)
+    lengths = _LENGTH[rank]
+    bit = _BITS.take(_steps(rank * 64, lengths), mode="wrap")
+    inputs = [model.odds.take(_steps(model.paths(keys[order]), lengths), mode="wrap") for keys in _pairs(texts)]
+    cell = np.repeat(texts.doc[order] * (_PREDICTORS + 1), lengths)
     cell += sum((x != 0).view(np.int8) for x in inputs)
     inputs = [x.astype(np.float32) for x in inputs]
     # The weights take in the scale of the predictions.
-    weights = np.full((_TABLES, docs * (_TABLES + 1)), 0.35 / _SCALE, dtype=np.float32)
+    weights = np.full((_PREDICTORS, docs * (_PREDICTORS + 1)), 0.35 / _SCALE, dtype=np.float32)
     sign = 1 - 2 * bit.astype(np.float32)
-    edges = np.concatenate([[0], np.cumsum(np.bincount(stretch, _LENGTH[texts.data]).astype(np.int64))])
+    edges = np.concatenate([[0], np.cumsum(np.bincount(stretch, _LENGTH[_RANK[texts.data]]).astype(np.int64))])
     total = np.zeros(docs)
     for lo, hi in zip(edges, edges[1:]):
         if lo == hi:
@@ -264,7 +354,7 @@ def _score(texts: _Texts, docs: int, model: MixingModel) -> np.ndarray:
         np.clip(mixed, -12, 12, out=mixed)
         wrong = np.exp(mixed, out=mixed)
         right = 1 / (1 + wrong)
-        total += np.bincount(used // (_TABLES + 1), np.add.reduceat(np.log(right).astype(np.float64), first), docs)
+        total += np.bincount(used // (_PREDICTORS + 1), np.add.reduceat(np.log(right).astype(np.float64), first), docs)
         wrong *= right * signs
         rate = _RATE / _SCALE**2 / np.sqrt(seen + 1.0)
         for w, x in zip(weights, xs):
@@ -289,42 +379,43 @@ def score(docs: DataFrame, learns: Column, text_col: str = "text") -> DataFrame:
     tokens, distinct = totals[0] + ends, totals[1] + (ends > 0)
     # No more than this many words can have so large a share of all tokens.
     frequent = words.where(F.col("n") > tokens / _FREQUENT).orderBy("hash").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(MixingModel(
-        _predictions(trained.select(text)), frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
     norm = np.log10(tokens + 0.1 * (distinct + 1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        common = np.log10(model.word_counts + 0.1) - norm
-        for batch in batches:
-            n = batch.num_rows
-            results = np.zeros((5, n))
-            rare: list[list[int]] = [[]] * n
-            for first, group in text_slices(batch.column(len(kept)).to_pylist(), _SLICE):
-                texts, rows = _prepare(group), slice(first, first + len(group))
-                hashes = texts.hashes.view(np.int64)
-                of = np.searchsorted(texts.first_word, np.arange(len(hashes)), side="right") - 1
-                at = np.minimum(np.searchsorted(model.words, hashes), max(len(model.words) - 1, 0))
-                found = model.words[at] == hashes if len(model.words) else np.zeros(len(hashes), dtype=bool)
-                results[0, rows] = np.diff(texts.first_word) + 1
-                results[1, rows] = np.bincount(of[found], minlength=len(group))
-                results[2, rows] = np.bincount(of[found], common[at[found]], len(group))
-                results[3, rows] = _score(texts, len(group), model) / np.log(10)
-                results[4, rows] = np.bincount(texts.doc, minlength=len(group))
-                others = np.split(hashes[~found], np.cumsum(np.bincount(of[~found], minlength=len(group)))[:-1])
-                rare[first:first + len(group)] = others
-            columns = [pa.array(results[0].astype(np.int64)), pa.array(results[1].astype(np.int64)),
-                       pa.array(results[2]), pa.array(results[3]), pa.array(results[4]),
-                       pa.array(rare, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(i) for i in range(len(kept))], *columns],
-                names=[*kept, "_tokens", "_known", "_base", "_score", "_bytes", "_rare"])
+    def run(chunk: pa.Table, predictions: pa.Table) -> pa.Table:
+        common_words, word_counts = shared.value
+        common = np.log10(word_counts + 0.1) - norm
+        table = _unpacked(chunk["rows"][0].as_buffer())
+        odds = [np.frombuffer(x.as_buffer(), dtype=np.int8) for x in predictions.sort_by("bucket")["odds"]]
+        model = _Model(_different_pairs(table.columns[-1].to_pylist())[0], np.concatenate(odds))
+        n = table.num_rows
+        results = np.zeros((5, n))
+        rare: list[list[int]] = [[]] * n
+        for first, group in text_slices(table.columns[-1].to_pylist(), _SLICE):
+            texts, rows = _prepare(group), slice(first, first + len(group))
+            hashes = texts.hashes.view(np.int64)
+            of = np.searchsorted(texts.first_word, np.arange(len(hashes)), side="right") - 1
+            at = np.minimum(np.searchsorted(common_words, hashes), max(len(common_words) - 1, 0))
+            found = common_words[at] == hashes if len(common_words) else np.zeros(len(hashes), dtype=bool)
+            results[0, rows] = np.diff(texts.first_word) + 1
+            results[1, rows] = np.bincount(of[found], minlength=len(group))
+            results[2, rows] = np.bincount(of[found], common[at[found]], len(group))
+            results[3, rows] = _score(texts, len(group), model) / np.log(10)
+            results[4, rows] = np.bincount(texts.doc, minlength=len(group))
+            others = np.split(hashes[~found], np.cumsum(np.bincount(of[~found], minlength=len(group)))[:-1])
+            rare[first:first + len(group)] = others
+        columns = [pa.array(results[0].astype(np.int64)), pa.array(results[1].astype(np.int64)),
+                   pa.array(results[2]), pa.array(results[3]), pa.array(results[4]), pa.array(rare, pa.list_(pa.int64()))]
+        return pa.table([*table.columns[:len(kept)], *columns],
+                        names=[*kept, "_tokens", "_known", "_base", "_score", "_bytes", "_rare"])
 
     own = [F.col(f"`{c}`") for c in kept]
     number, real = F.lit(0).cast("long"), F.lit(0.0)
     schema = docs.select(*own, number.alias("_tokens"), number.alias("_known"), real.alias("_base"),
-                         real.alias("_score"), real.alias("_bytes"), F.array(number).alias("_rare")).schema
-    scored = checkpointed(docs.select(*own, text).mapInArrow(run, schema).withColumn(
+                         real.alias("_score"), real.alias("_bytes"), F.lit(None).cast("array<long>").alias("_rare")).schema
+    chunks = checkpointed(_packed(docs.select(*own, F.coalesce(learns, F.lit(False)).alias("_learns"), text)))
+    scored = checkpointed(chunks.select("chunk", "rows").groupBy("chunk").cogroup(
+        _predictions(chunks).groupBy("chunk")).applyInArrow(run, schema).withColumn(
         "_row", F.monotonically_increasing_id()))
 
     others = scored.select("_row", F.explode("_rare").alias("hash")).join(words, "hash", "left")
