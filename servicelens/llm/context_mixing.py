@@ -2,7 +2,7 @@
 
 A text is scored as its words in lower case, one space between them and an end mark.  Each byte is a path of bits in a
 fixed prefix code that gives frequent bytes short paths.  For every bit, predictors look up how often it was set in
-training after the last 3 and 4 bytes and after the word so far.  Their predictions are combined in the logistic domain.
+training after the last 2, 3 and 4 bytes and after the word so far.  Their predictions are combined in the logistic domain.
 The weights are those of a gate, which is how many contexts were seen in training; they are refined by gradient steps as
 a text goes on, so each text adapts them to itself.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from servicelens.llm.words import joined_bytes, mix, text_slices, word_hashes, word_spans
 from servicelens.session import checkpointed
 
-ORDERS = (3, 4)
+ORDERS = (2, 3, 4)
 _PREDICTORS = len(ORDERS) + 1  # the last one is that of the word so far
 _SCALE = 12  # predictions are kept in whole twelfths
 _FREQUENT = 1 << 19  # most words that are sent to every task
