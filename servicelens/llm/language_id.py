@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 SLOT_BITS = 18
 _SEGMENT = 64  # bytes
 _ROUNDS = 12
-_MOST_LANGUAGES = 4  # in the mixture of one text
+_LEAST_SHARE = 1e-6  # of a language that a text is written in
 
 # Code of each byte: letters and the bytes of non-ASCII characters stand for themselves, all others are a boundary.
 _CODES = np.zeros(256, dtype=np.uint32)
@@ -111,7 +111,7 @@ def _mixtures(group: list[bytes], model: LanguageModel) -> tuple[np.ndarray, np.
     share, _ = estimate(np.ones((len(group), len(model.languages))))
     rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     chosen, score = estimate((rank < 1).astype(float))
-    for size in range(2, min(_MOST_LANGUAGES, len(model.languages)) + 1):
+    for size in range(2, (share > _LEAST_SHARE).sum(axis=1).max() + 1):
         more, fitted = estimate((rank < size).astype(float))
         fitted = fitted - (size - 1) * np.log(pieces + 1.0)
         better = fitted > score
@@ -145,7 +145,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                     if not n or not _has_letter(texts[first + k]):
                         found.append((UNDETERMINED, 0.0, [], False))
                         continue
-                    order = [i for i in np.argsort(-share, kind="stable") if share[i] > 1e-6]
+                    order = [i for i in np.argsort(-share, kind="stable") if share[i] > _LEAST_SHARE]
                     found.append((model.languages[order[0]], min(float(share[order[0]]), 1.0),
                                   [model.languages[i] for i in order], bool(fitted[k] > -n * SLOT_BITS * np.log(2))))
             columns = [pa.array([f[i] for f in found], t) for i, t in enumerate(
