@@ -51,14 +51,11 @@ def write_token_files(docs: DataFrame, path: str, definition: str, id_col: str =
         compressor = zstandard.ZstdCompressor(level=level)
         part, number, file = TaskContext.get().partitionId(), 0, _File(width)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                ids, texts = (batch.column(i).slice(at, 256).to_pylist() for i in (0, 1))
-                for doc_id, data in zip(ids, encoder.encode(texts)):
-                    tokens = np.append(np.frombuffer(data, dtype="<u4"), np.uint32(end_id))
-                    file.add(doc_id, tokens.astype(f"<u{width}").tobytes(), compressor)
-                    if file.size >= file_bytes:
-                        yield file.closed(part, number)
-                        number, file = number + 1, _File(width)
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                file.add(doc_id, np.append(tokens, np.uint32(end_id)).astype(f"<u{width}").tobytes(), compressor)
+                if file.size >= file_bytes:
+                    yield file.closed(part, number)
+                    number, file = number + 1, _File(width)
         if file.ids:
             yield file.closed(part, number)
 

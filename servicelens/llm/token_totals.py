@@ -31,9 +31,7 @@ def token_counts(docs: DataFrame, definition: str, text_col: str = "text") -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(shared.value)
         for batch in batches:
-            texts = batch.column(len(kept))
-            counts = [len(ids) // 4 for at in range(0, len(texts), 256)
-                      for ids in encoder.encode(texts.slice(at, 256).to_pylist())]
+            counts = [len(ids) for ids in encoder.encode(batch.column(len(kept)))]
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(len(kept))], pa.array(counts, pa.int64())],
                                              names=[*kept, "tokens"])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,11 +17,11 @@ def definition():
     return encoding.tokenizer_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def _ids(definition, text):
+def _ids(definition, text, plain=False):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = plain
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -51,10 +52,13 @@ def test_mix_takes_what_the_counts_say(spark, odd_docs, no_docs):
 
 def test_encoder_gives_the_tokenizers_ids(definition):
     texts = ["", None, " a", "a  b", "a \n b", "x\n y", "don't it's 12 34 a1b2", "a ", "  ", "a <|endoftext|> b", "日本 語 x",
-             "a​ b 　c", "é è  ê", "a\x85 b", "a b\tc d", "x.\nTh y, z;\n\nq r", "a |b| c?! ü÷é × b", "A\nb\nc d"]
-    encoder = encoding.TextEncoder(definition, remembered=5)
-    for _ in range(2):
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [_ids(definition, t) for t in texts]
+             "a​ b 　c", "é è  ê", "a\x85 b", "a b\tc d", "x.\nTh y, z;\n\nq r", "a |b| c?! ü÷é × b", "A\nb\nc d", "<|endoftext|>", "x\0y \1 z\0", "q.\n\nw 3.14,5$$$ a_b ²³ ½ x's", "f\n    g h\n\ti j"]
+    for plain in (False, True):
+        encoder = encoding.TextEncoder(definition, plain, remembered=5)
+        for _ in range(2):
+            assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [_ids(definition, t, plain) for t in texts]
+            assert [x.tolist() for x in encoder.encode(pa.array(texts), " ")] == [
+                _ids(definition, t and " " + t, plain) for t in texts]
 
 
 def test_token_files_round_trip(spark, odd_docs, no_docs, definition, scratch_dir):
