@@ -120,7 +120,7 @@ class TextEncoder(PartEncoder):
     characters.
     """
 
-    def __init__(self, definition: str, plain: bool = False, remembered: int = 1_200_000):
+    def __init__(self, definition: str, plain: bool = False, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
         from tokenizers import Tokenizer
 
@@ -186,7 +186,7 @@ class TextEncoder(PartEncoder):
 class PieceEncoder(PartEncoder):
     """A model of the ``sentencepiece`` library that puts a space before each text; encode with a space as lead."""
 
-    def __init__(self, model: bytes, remembered: int = 1_200_000):
+    def __init__(self, model: bytes, remembered: int = 800_000):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__(remembered)

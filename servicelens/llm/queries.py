@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servicelens.llm import context_mixing, decontamination, encoding, language_id, mixing, secret_scan, simhash, surrogates, token_files, vector_search
+from servicelens.llm import context_mixing, decontamination, encoding, language_id, mixing, quality, secret_scan, simhash, surrogates, token_alignment, token_files, vector_search
 from servicelens.session import job_dir
 
 
@@ -33,6 +33,18 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_path: st
     return token_files.token_file_summary(spark, path)
 
 
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual its links between them are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align(docs, _tokenizer(os.path.join(folder, "byte_bpe_50k.json")), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return token_alignment.count_links(aligned.select(*[c for c in aligned.columns if c != "groups"], digest),
+                                      encoding.piece_encoder(model).vocabulary_size)
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weights 5, 2 and 1 takes."""
     counts = mixing.mixed_counts(_table(spark, tables_dir, "documents"))
@@ -52,6 +64,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model)
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labelled ones; 0.7 or more is predicted good."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "text")
+    network = quality.fit(docs.where(~F.col("held_out")), _table(spark, tables_dir, "labels"))
+    return quality.score(docs, network).withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, up to a fifth of its words replaced."""
     found = decontamination.contaminated(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
