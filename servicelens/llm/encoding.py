@@ -37,6 +37,19 @@ def _byte_letters() -> np.ndarray:
     return letters
 
 
+class SplitTexts:
+    """Texts, none null, with their space-separated parts as numbers in a list of the different ones."""
+
+    def __init__(self, texts: pa.Array):
+        split = pc.split_pattern(texts, " ")
+        numbered = split.flatten().dictionary_encode()
+        self.texts, self.counts = texts, pc.list_value_length(split).to_numpy()
+        self.parts, self.codes = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        # Whether a text may be cut at the spaces around a part.
+        self.clear = np.fromiter((bool(p) and p[0] not in _UNCLEAR and p[-1] not in _UNCLEAR for p in self.parts), bool,
+                                 len(self.parts))
+
+
 class PartEncoder:
     """Remembers the ids of about ``remembered`` parts; subclasses encode pieces of text that it doesn't know."""
 
@@ -74,17 +87,14 @@ class PartEncoder:
         ids = self._ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
         return np.split(ids, np.concatenate([[0], ends])[np.cumsum(counts)[:-1]])
 
-    def _encode_slice(self, texts: pa.Array, lead: str) -> list[np.ndarray]:
+    def encode_split(self, split: SplitTexts, lead: str) -> list[np.ndarray]:
+        """The ids of ``lead`` and each text."""
         if len(self._known) > self.remembered:
             self._forget()
-        split = pc.split_pattern(texts, " ")
-        counts = pc.list_value_length(split).to_numpy()
-        numbered = split.flatten().dictionary_encode()
-        parts, codes = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
-        clear = np.fromiter((bool(p) and p[0] not in _UNCLEAR and p[-1] not in _UNCLEAR for p in parts), bool, len(parts))
+        texts, counts, parts, codes = split.texts, split.counts, split.parts, split.codes
         starts = np.cumsum(counts) - counts
         whole = self._whole(texts)
-        simple = np.logical_and.reduceat(clear[codes], starts) & ~whole
+        simple = np.logical_and.reduceat(split.clear[codes], starts) & ~whole
         inner = np.repeat(simple, counts)
         heads = inner & (np.bincount(starts, minlength=len(codes)) > 0)
         used = np.flatnonzero(np.bincount(codes[inner & ~heads], minlength=len(parts)))
@@ -109,7 +119,7 @@ class PartEncoder:
         lo = 0
         while lo < len(texts):
             hi = max(int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + _SLICE, side="right")), lo + 1)
-            yield from self._encode_slice(texts.slice(lo, hi - lo), lead)
+            yield from self.encode_split(SplitTexts(texts.slice(lo, hi - lo)), lead)
             lo = hi
 
 
@@ -143,11 +153,12 @@ class TextEncoder(PartEncoder):
         return found
 
     def _encode_plain(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lines = []
-        for i in range(0, len(pieces), 200):
-            runs = "\1".join(_RUNS.findall("\0".join(pieces[i:i + 200]) + "\0"))
-            lines.append(self.letters[np.frombuffer(runs.encode(), dtype=np.uint8)].tobytes().decode("utf-16-le"))
-        found = [np.array(e.ids, dtype=np.uint32) for e in self.merges.encode_batch_fast(lines, add_special_tokens=False)]
+        found = []
+        for i in range(0, len(pieces), 2000):
+            runs = ["\1".join(_RUNS.findall("\0".join(pieces[j:j + 200]) + "\0"))
+                    for j in range(i, min(i + 2000, len(pieces)), 200)]
+            lines = [self.letters[np.frombuffer(r.encode(), dtype=np.uint8)].tobytes().decode("utf-16-le") for r in runs]
+            found += [np.array(e.ids, dtype=np.uint32) for e in self.merges.encode_batch_fast(lines, add_special_tokens=False)]
         ids = np.concatenate(found)
         ids = ids[ids != self.between[1]]
         ends = np.flatnonzero(ids == self.between[0])
@@ -206,15 +217,9 @@ class PieceEncoder(PartEncoder):
 
 
 @lru_cache(maxsize=2)
-def text_encoder(definition: str, plain: bool = False) -> TextEncoder:
+def text_encoder(definition: str) -> TextEncoder:
     """The encoder of this process for a tokenizer's JSON definition."""
-    return TextEncoder(definition, plain)
-
-
-@lru_cache(maxsize=2)
-def piece_encoder(model: bytes) -> PieceEncoder:
-    """The encoder of this process for the content of a model file."""
-    return PieceEncoder(model)
+    return TextEncoder(definition)
 
 
 def tokenizer_definition(path: str) -> str:

@@ -41,8 +41,7 @@ def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     aligned = token_alignment.align(docs, _tokenizer(os.path.join(folder, "byte_bpe_50k.json")), model)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return token_alignment.count_links(aligned.select(*[c for c in aligned.columns if c != "groups"], digest),
-                                      encoding.piece_encoder(model).vocabulary_size)
+    return token_alignment.count_links(aligned.select(*[c for c in aligned.columns if c != "groups"], digest))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

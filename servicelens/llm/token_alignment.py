@@ -5,11 +5,11 @@ cut a text into groups: the shortest stretches that both write in whole tokens.
 corpus-wide tells which token of one vocabulary stands for which of the other.
 
 The work on a batch is done by Arrow: token lists are flattened with the index of their text, running sums of token
-lengths within each text give the byte where a token ends, and a hash join on text and end finds the links.  Each task
-counts its links by pair, and Spark adds the counts up.
+lengths within each text give the byte where a token ends, and a hash join on text and end finds the links.  Arrow also
+counts each text's links by pair of ids, and Spark adds these counts up.
 
 Two linked tokens end together, so one is a suffix of the other.  There are thus no more different pairs than the tokens of
-both vocabularies have bytes, however large the corpus is, and their counts can be sent to every task.
+both vocabularies have bytes, however large the corpus is, and their counts can be broadcast.
 """
 
 from __future__ import annotations
@@ -20,13 +20,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from servicelens.llm.encoding import PartEncoder, piece_encoder, text_encoder
+from servicelens.llm.encoding import PartEncoder, PieceEncoder, SplitTexts, TextEncoder
 from servicelens.session import job_dir
 
-_SLICE = 4 << 20  # bytes of text aligned at once
+_SLICE = 1 << 20  # bytes of text aligned at once
+_REMEMBERED = 250_000  # parts of texts, by each tokenizer
+_END_BITS = 40
 _ADDED = ("n_a", "n_b", "n_groups", "n_links", "groups", "links")
 
 
@@ -34,6 +36,10 @@ def _text(value: str) -> pa.Scalar:
     return pa.scalar(value, pa.large_string())
 
 
+def _offsets(counts: np.ndarray | list[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(counts)])
+
+
 class _Side:
     """One tokenizer's encoder with the bytes, their number and the decimal name of each of its ids."""
 
@@ -44,10 +50,9 @@ class _Side:
         self.lengths = pa.array(map(len, tokens), pa.int64())
         self.names = pa.array(map(str, range(len(tokens))), pa.large_string())
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        ids = list(self.encoder.encode(texts, " "))
-        offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
-        return pa.LargeListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int64))
+    def encode(self, texts: SplitTexts) -> pa.LargeListArray:
+        ids = self.encoder.encode_split(texts, " ")
+        return pa.LargeListArray.from_arrays(_offsets([len(i) for i in ids]), np.concatenate(ids).astype(np.int64))
 
     def spells(self, tokens: pa.LargeListArray, texts: pa.Array) -> pa.Array:
         """Whether the tokens' bytes are those of a space and the text."""
@@ -56,12 +61,12 @@ class _Side:
         return pc.equal(pc.binary_join(parts, pa.scalar(b"", pa.large_binary())), written)
 
     def ends(self, tokens: pa.LargeListArray) -> pa.Table:
-        """Text, end byte, id and place of every token."""
+        """For every token a key of its text and end byte, its id and place."""
         ids, text = tokens.flatten(), pc.list_parent_indices(tokens)
         total = pc.cumulative_sum(self.lengths.take(ids))
         before = pa.array(np.concatenate([[0], total.to_numpy()])[tokens.offsets.to_numpy()[:-1]])
-        return pa.table({"text": text, "end": pc.subtract(total, before.take(text)), "id": ids,
-                         "place": np.arange(len(ids))})
+        end = pc.subtract(total, before.take(text))
+        return pa.table({"key": pc.bit_wise_or(pc.shift_left(text, _END_BITS), end), "id": ids, "place": np.arange(len(ids))})
 
     def joined(self, tokens: pa.LargeListArray, cuts: np.ndarray) -> pa.Array:
         """The ids of each group, which end at ``cuts``, with commas between them."""
@@ -71,28 +76,32 @@ class _Side:
 
 @lru_cache(maxsize=1)
 def _sides(definition: str, model: bytes) -> tuple[_Side, _Side]:
-    return _Side(text_encoder(definition, True)), _Side(piece_encoder(model))
+    return _Side(TextEncoder(definition, True, _REMEMBERED)), _Side(PieceEncoder(model, _REMEMBERED))
 
 
 def _aligned(texts: pa.Array, a: _Side, b: _Side) -> list[pa.Array]:
     """The columns of :data:`_ADDED` for some texts."""
-    sides, tokens = (a, b), [a.encode(texts), b.encode(texts)]
+    sides, split = (a, b), SplitTexts(texts)
+    tokens = [s.encode(split) for s in sides]
     same = pc.and_(*[s.spells(t, texts) for s, t in zip(sides, tokens)])
     if not pc.all(same).as_py():
         # Texts that a tokenizer changes get no tokens; an empty text has none anyway.
         texts = pc.if_else(same, texts, "")
-        tokens = [s.encode(texts) for s in sides]
+        split = SplitTexts(texts)
+        tokens = [s.encode(split) for s in sides]
     both = [s.ends(t) for s, t in zip(sides, tokens)]
-    links = both[0].join(both[1], ["text", "end"], join_type="inner", right_suffix="_b", use_threads=False).sort_by("place")
-    text = links["text"].to_numpy()
-    pairs = links["id"].to_numpy() * b.encoder.vocabulary_size + links["id_b"].to_numpy()
+    links = both[0].join(both[1], "key", join_type="inner", right_suffix="_b", use_threads=False).sort_by("place")
+    text = links["key"].to_numpy() >> _END_BITS
     groups = pc.binary_join_element_wise(*[s.joined(t, links[p].to_numpy() + 1)
                                            for s, t, p in zip(sides, tokens, ("place", "place_b"))], _text("|"))
     count = np.bincount(text, minlength=len(texts))
-    offsets = np.concatenate([[0], np.cumsum(count)])
+    pairs = pa.table({"text": text, "a": links["id"], "b": links["id_b"]}).group_by(
+        ["text", "a", "b"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
+    different = np.bincount(pairs["text"].to_numpy(), minlength=len(texts))
+    columns = [pairs[c].combine_chunks().cast(pa.int32()) for c in ("a", "b", "count_all")]
     return [*[pc.list_value_length(t) for t in tokens], pa.array(count), pa.array(count),
-            pc.binary_join(pa.LargeListArray.from_arrays(offsets, groups), _text(";")).cast(pa.string()),
-            pa.LargeListArray.from_arrays(offsets, pairs).cast(pa.list_(pa.int64()))]
+            pc.binary_join(pa.LargeListArray.from_arrays(_offsets(count), groups), _text(";")).cast(pa.string()),
+            pa.ListArray.from_arrays(_offsets(different).astype(np.int32), pa.StructArray.from_arrays(columns, ["a", "b", "n"]))]
 
 
 def align(docs: DataFrame, definition: str, model: bytes, text_col: str = "text") -> DataFrame:
@@ -100,7 +109,7 @@ def align(docs: DataFrame, definition: str, model: bytes, text_col: str = "text"
 
     A is a byte-level JSON definition and encodes a space and the text; B is a piece model, which puts that space there
     itself.  Added are the numbers of tokens, groups and links (n_a, n_b, n_groups, n_links), ``groups`` as text
-    (``a1,a2|b1;a3|b2,b3``: ids of A and of B) and ``links``, one number for each linked pair of ids.  Texts that are null or
+    (``a1,a2|b1;a3|b2,b3``: ids of A and of B) and ``links``: each linked pair of ids (a, b) and how often it occurs (n).  Texts that are null or
     empty, or whose bytes a tokenizer doesn't keep, have no tokens.  Columns with these names are replaced.
     """
     kept = [c for c in docs.columns if c not in (text_col, *_ADDED)]
@@ -122,56 +131,28 @@ def align(docs: DataFrame, definition: str, model: bytes, text_col: str = "text"
     own = [F.col(f"`{c}`") for c in kept]
     number = F.lit(0).cast("long")
     schema = docs.select(*own, *[number.alias(c) for c in _ADDED[:4]], F.lit("").alias("groups"),
-                         F.array(number).alias("links")).schema
+                         F.array(F.struct(*[F.lit(0).alias(c) for c in ("a", "b", "n")])).alias("links")).schema
     return docs.select(*own, F.col(f"`{text_col}`").alias("_text")).mapInArrow(run, schema)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """(link, n): how often each pair of ids is linked in all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = None
-        for batch in batches:
-            part = pa.table({"link": batch.column(0).flatten()}).group_by("link", use_threads=False).aggregate(
-                [([], "count_all")]).rename_columns(["link", "n"])
-            if found is not None:
-                part = pa.concat_tables([found, part]).group_by("link", use_threads=False).aggregate(
-                    [("n", "sum")]).rename_columns(["link", "n"])
-            found = part
-        if found is not None:
-            yield from found.to_batches()
-
-    return aligned.select("links").mapInArrow(run, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    """(a, b, count, best): how often each pair of ids is linked in all texts, and whether no other pair of its b is more so."""
+    counts = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.sum("n").alias("count"))
+    return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
 
 
-def count_links(aligned: DataFrame, vocabulary_size: int) -> DataFrame:
+def count_links(aligned: DataFrame) -> DataFrame:
     """``aligned`` with n_best and count_sum in place of ``links``.
 
     ``count_sum`` adds up how often each of a text's links occurs corpus-wide.  ``n_best`` is the number of links whose
-    pair is the most frequent one, ties included, of its token of B, whose vocabulary has ``vocabulary_size`` ids.
+    pair is the most frequent one, ties included, of its token of B.
     """
     spark = aligned.sparkSession
     path = job_dir(spark, "token-alignment")
-    aligned.write.parquet(path)
-    aligned = spark.read.schema(aligned.schema).parquet(path)
-    counts = pair_counts(aligned).orderBy("link").toArrow()
-    links, n = counts["link"].to_numpy(), counts["n"].to_numpy()
-    highest = np.zeros(vocabulary_size, dtype=np.int64)
-    np.maximum.at(highest, links % vocabulary_size, n)
-    shared = spark.sparkContext.broadcast((links, n, n == highest[links % vocabulary_size]))
-    kept = [c for c in aligned.columns if c not in ("links", "n_best", "count_sum")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, n, best = shared.value
-        for batch in batches:
-            own = batch.column(len(kept))
-            at, text = np.searchsorted(links, own.flatten().to_numpy()), pc.list_parent_indices(own).to_numpy()
-            sums = np.zeros((2, len(own)), dtype=np.int64)
-            for total, values in zip(sums, (best, n)):
-                np.add.at(total, text, values[at].astype(np.int64))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *map(pa.array, sums)],
-                                             names=[*kept, "n_best", "count_sum"])
-
-    own = [F.col(f"`{c}`") for c in kept]
-    number = F.lit(0).cast("long")
-    schema = aligned.select(*own, number.alias("n_best"), number.alias("count_sum")).schema
-    return aligned.select(*own, "links").mapInArrow(run, schema)
+    stored = aligned.drop("n_best", "count_sum").withColumn("_row", F.monotonically_increasing_id())
+    stored.write.parquet(path)
+    stored = spark.read.schema(stored.schema).parquet(path)
+    counts = F.broadcast(pair_counts(stored))  # bounded by the vocabularies
+    sums = stored.select("_row", F.inline("links")).join(counts, ["a", "b"]).groupBy("_row").agg(
+        F.sum(F.col("n") * F.col("best").cast("long")).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum"))
+    return stored.drop("links").join(sums, "_row", "left").drop("_row").fillna(0, ["n_best", "count_sum"])

@@ -53,7 +53,7 @@ def test_alignment_of_odd_texts(spark, tokenizers_read):
              "a <|endoftext|> b", "The pump's engine leaks oil, again!", "é́ ﬁ ½", "tab\there", "x" * 5000, " "]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, n_best int")
     aligned = token_alignment.align(docs, *tokenizers_read)
-    rows = token_alignment.count_links(aligned, 32_000).orderBy("doc_id").collect()
+    rows = token_alignment.count_links(aligned).orderBy("doc_id").collect()
     plain = _plain(texts, *tokenizers_read)
     counts = collections.Counter(link for *_, links in plain for link in links)
     highest = collections.Counter()
@@ -68,7 +68,7 @@ def test_alignment_of_odd_texts(spark, tokenizers_read):
 
 
 def test_alignment_of_tables(spark, odd_docs, no_docs, tokenizers_read):
-    rows = token_alignment.count_links(token_alignment.align(odd_docs, *tokenizers_read), 32_000)
+    rows = token_alignment.count_links(token_alignment.align(odd_docs, *tokenizers_read))
     assert rows.count() == 12 and rows.where("n_links > 0 AND count_sum >= n_links").count() == 9
-    assert token_alignment.count_links(token_alignment.align(no_docs, *tokenizers_read), 32_000).count() == 0
+    assert token_alignment.count_links(token_alignment.align(no_docs, *tokenizers_read)).count() == 0
     assert token_alignment.align(odd_docs.where(F.lit(False)), *tokenizers_read).count() == 0
