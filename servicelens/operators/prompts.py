@@ -4,19 +4,25 @@ The model is any picklable ``Callable[[str], str]`` the caller supplies (a
 client of a hosted model, a local model).  Calls run on executors, one batch
 of reports per call, through ``mapInPandas``; replies are written to a table
 at once so that later steps never call the model again for the same batch.
+:func:`classify_remaining` works through a whole history this way: it asks only
+about batches without a usable reply and can be stopped and resumed at any time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from servicelens.functions import rules
+from servicelens.operators.failures import parse_replies
+from servicelens.session import checkpointed
+from servicelens.sources import storage
 
 # Every batch is asked for the same names, so that the counts of separate batches add up.
 FAILURE_CATEGORIES = ("Motor", "Hidráulico", "Eléctrico", "Llantas", "Estructura y otros")
@@ -104,3 +110,43 @@ def store_replies(replies: DataFrame, path: str) -> DataFrame:
     """Append replies to the reply table at ``path`` and return the table as stored."""
     replies.write.mode("append").parquet(path)
     return replies.sparkSession.read.schema(REPLY_SCHEMA).parquet(path)
+
+
+def stored_replies(spark: SparkSession, path: str) -> DataFrame:
+    """All replies that runs of :func:`classify_remaining` have stored at ``path``."""
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], REPLY_SCHEMA)
+    return spark.read.schema(REPLY_SCHEMA).parquet(path).select(*REPLY_SCHEMA.fieldNames())
+
+
+def classify_remaining(prompts: DataFrame, earlier: DataFrame, model: Callable[[str], str], path: str,
+                       calls_per_commit: int = 10_000, template: str = PROMPT_TEMPLATE,
+                       categories: Sequence[str] = FAILURE_CATEGORIES) -> DataFrame:
+    """Ask ``model`` about the batches of ``prompts`` for which no reply parses, and store its answers at ``path``.
+
+    Replies count whether they are in ``earlier`` or already at ``path``.  Answers are committed after about every
+    ``calls_per_commit`` calls, so a stopped run loses no more than these and the next one goes on after them.
+
+    Returns one row per batch: n_reports, stored_calls (replies and failed calls before this run), called (whether this
+    run asked about it) and reply: the new answer, null if the call failed, or else the latest one that parses.
+    """
+    spark = prompts.sparkSession
+    known = earlier.select(*REPLY_SCHEMA.fieldNames()).unionByName(stored_replies(spark, path))
+    usable = parse_replies(known).where("ok").select("batch_id", "called_at").distinct()
+    texts = known.join(usable, ["batch_id", "called_at"]).groupBy("batch_id").agg(
+        F.max_by("reply", F.struct("called_at", "reply")).alias("usable_reply"))
+    state = known.groupBy("batch_id").agg(F.count(F.lit(1)).alias("stored_calls")).join(texts, "batch_id", "left")
+    plan = checkpointed(prompts.join(state, "batch_id", "left").select(
+        "batch_id", "n_reports", F.coalesce("stored_calls", F.lit(0)).alias("stored_calls"),
+        F.col("usable_reply").isNull().alias("called"), "usable_reply",
+        F.when(F.col("usable_reply").isNull(), F.col("reports")).alias("reports")))
+
+    pending = plan.where("called")
+    commits = -(-pending.count() // calls_per_commit)
+    run = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
+    for number in range(commits):
+        part = pending.where(F.pmod(F.xxhash64("batch_id"), F.lit(commits)) == number)
+        classify_batches(part, model, template, categories).write.parquet(f"{run}/commit={number}")
+    answers = stored_replies(spark, run).select("batch_id", F.col("reply").alias("_answer"))
+    return plan.join(answers, "batch_id", "left").select(
+        "batch_id", "n_reports", "stored_calls", "called", F.coalesce("_answer", "usable_reply").alias("reply"))

@@ -73,6 +73,11 @@ def classify_selection(spark: SparkSession, tables_dir: str, model: Callable[[st
     return prompts.classify_batches(pack_prompts(spark, tables_dir), model)
 
 
+def classify_remaining(spark: SparkSession, tables_dir: str, model: Callable[[str], str], replies_path: str) -> DataFrame:
+    """Ask ``model`` about every batch of the history that neither the reply table nor ``replies_path`` answers."""
+    return prompts.classify_remaining(pack_prompts(spark, tables_dir), read_replies(spark, tables_dir), model, replies_path)
+
+
 def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str], replies_path: str,
              category: str | None = None, selection: Selection | None = None,
              cleaned: DataFrame | None = None) -> dict[str, DataFrame]:

@@ -7,6 +7,9 @@ every storage the cluster can read.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,15 +42,48 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; False if it exists, so of several callers only one gets True.
+
+    HDFS and local folders guarantee that; object stores only if they refuse to overwrite.
+    """
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError as exc:
+        if fs.exists(hpath):
+            return False
+        raise exc
+    return True
+
+
+def reserve_number(spark: SparkSession, path: str, first: int = 0) -> int:
+    """The next free number under ``path``, at least ``first``; no other caller gets it."""
+    fs, hpath = _fs(spark, path)
+    taken = [int(st.getPath().getName()) for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    number = max([first, *[n + 1 for n in taken]])
+    while not create_marker(spark, f"{path}/{number}"):
+        number += 1
+    return number
+
+
+def marked_at(spark: SparkSession, path: str) -> float | None:
+    """When the file at ``path`` was written, in epoch seconds, or None if there is none."""
+    fs, hpath = _fs(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime() / 1000 if fs.exists(hpath) else None
+
+
 def _numbers(spark: SparkSession, path: str, column: str) -> list[int]:
     names = (name.partition("=") for name in child_dirs(spark, path))
     return sorted(int(value) for key, _, value in names if key == column and value.isdecimal())
 
 
-def partition_values(spark: SparkSession, path: str, column: str, after: int | None = None) -> list[int]:
-    """Numbers of the ``column=<n>`` folders under ``path`` whose writes committed, greater than ``after`` if given."""
-    return [n for n in _numbers(spark, path, column)
-            if (after is None or n > after) and is_complete(spark, f"{path}/{column}={n}")]
+def partition_values(spark: SparkSession, path: str, column: str, known: Collection[int] = ()) -> list[int]:
+    """Numbers of the ``column=<n>`` folders under ``path`` whose writes committed, without those in ``known``."""
+    known = set(known)
+    return [n for n in _numbers(spark, path, column) if n not in known and is_complete(spark, f"{path}/{column}={n}")]
 
 
 def last_partition(spark: SparkSession, path: str, column: str, upto: int | None = None) -> int | None:

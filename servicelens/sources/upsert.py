@@ -3,11 +3,13 @@
 Storage is merge-on-read, as in log-structured tables:
 
     <root>/delta/batch=<n>/   rows of upsert batch n, already reduced to one row per key
-    <root>/base/upto=<n>/     a compaction: the table's content after batches 1..n
+    <root>/base/upto=<n>/     a compaction: the table's content after the batches it names, at most n
+    <root>/merged/upto=<n>/   the numbers of these batches
+    <root>/reserved/<n>       a batch number that a writer has taken
 
 An upsert writes only its own batch folder, so its cost grows with the batch,
-not the table.  A read unions the newest base with the later batches and
-keeps each key's winning row.  Writing a batch folder again replaces it, so
+not the table.  A read unions the newest base with all batches that it does
+not hold, late ones included, and keeps each key's winning row.  Writing a batch folder again replaces it, so
 re-running a batch (a task or stream retry) leaves the table unchanged, and
 because the winner is chosen by version, never by arrival, batches may come
 in any order.  Every folder is immutable once committed, so a reader that
@@ -49,8 +51,16 @@ class UpsertTable:
         return storage.partition_values(self.spark, self._delta, "batch")
 
     def next_batch(self) -> int:
+        """A batch number after all committed ones that no other writer gets."""
         last = storage.last_partition(self.spark, self._delta, "batch")
-        return 0 if last is None else last + 1
+        return storage.reserve_number(self.spark, f"{self.root}/reserved", 0 if last is None else last + 1)
+
+    def _merged(self, upto: int | None) -> list[int]:
+        """The batches that the base ``upto`` holds."""
+        if upto is None:
+            return []
+        rows = self.spark.read.schema("batch long").parquet(f"{self.root}/merged/upto={upto}")
+        return [r["batch"] for r in rows.select("batch").collect()]
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> int:
         """Upsert ``rows`` as batch ``batch`` (default: the next number); returns the batch number."""
@@ -71,10 +81,10 @@ class UpsertTable:
         parts = []
         if upto is not None:
             parts.append(self.spark.read.schema(self.schema).parquet(f"{self._base}/upto={upto}"))
-        later = [b for b in storage.partition_values(self.spark, self._delta, "batch", after=upto)
-                 if as_of is None or b <= as_of]
-        if later:
-            paths = [f"{self._delta}/batch={b}" for b in later]
+        others = [b for b in storage.partition_values(self.spark, self._delta, "batch", known=self._merged(upto))
+                  if as_of is None or b <= as_of]
+        if others:
+            paths = [f"{self._delta}/batch={b}" for b in others]
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
@@ -90,7 +100,13 @@ class UpsertTable:
     def compact(self) -> int | None:
         """Write the current content as a new base; later reads start from it.  Returns its batch number."""
         upto = storage.last_partition(self.spark, self._delta, "batch")
-        if upto is not None and upto != storage.last_partition(self.spark, self._base, "upto"):
+        last = storage.last_partition(self.spark, self._base, "upto")
+        if upto is not None and upto != last:
+            # Batches that are committed from here on are not held by the new base, whatever their number.
+            held = self._merged(last)
+            held += storage.partition_values(self.spark, self._delta, "batch", known=held)
+            self.spark.createDataFrame([(b,) for b in held if b <= upto], "batch long").coalesce(1).write.mode("overwrite").parquet(
+                f"{self.root}/merged/upto={upto}")
             self.read(as_of=upto).repartitionByRange(self.key).sortWithinPartitions(self.key).write.mode("overwrite").parquet(f"{self._base}/upto={upto}")
         return upto
 
