@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servicelens.operators.clean import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_requests
 from servicelens.session import job_dir, shared_dir
-from servicelens.sources.schemas import SERVICE_REQUESTS
+from servicelens.sources import storage
+from servicelens.sources.schemas import SCHEMAS, SERVICE_REQUESTS
 from servicelens.sources.snapshot import DEFAULT_TTL_SECONDS, Snapshot
-from servicelens.sources.tables import read_table, read_tables
+from servicelens.sources.tables import read_table, read_tables, table_path
 from servicelens.sources.upsert import UpsertTable
 from servicelens.streaming.feed import maybe_compact
 
@@ -42,3 +43,17 @@ def request_snapshot(spark: SparkSession, tables_dir: str, root: str | None = No
     snap = Snapshot(spark, root, lambda: clean_requests(read_tables(spark, tables_dir)), CLEAN_COLUMNS,
                     schema=CLEAN_SCHEMA, ttl_seconds=ttl_seconds)
     return snap.get()
+
+
+def cleaned_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned request table of the sources as they are now, stored by year.
+
+    The first job that asks for it reads and cleans the change feed once; all others read the years that they need
+    from there, until a source file changes.
+    """
+    files = [storage.signature(spark, table_path(tables_dir, name)) for name in SCHEMAS]
+    digest = hashlib.sha1(repr((tables_dir.rstrip("/"), files)).encode()).hexdigest()[:16]
+    snap = Snapshot(spark, f"{shared_dir(spark)}/servicelens/cleaned/{digest}",
+                    lambda: clean_requests(read_tables(spark, tables_dir)), CLEAN_COLUMNS, schema=CLEAN_SCHEMA,
+                    ttl_seconds=float("inf"))
+    return snap.get()

@@ -3,10 +3,10 @@
 These are the entry points a scheduler or notebook calls.  Indicators,
 breakdowns and rankings of the default view write their small groups to the
 checkpoint folder first; every other result is one lazy plan.  Jobs that take a
-``selection`` describe its rows instead of the default view's.  Jobs that take
-``cleaned`` read the cleaned requests from there, such as from their snapshot by
-year, of which the default view needs only the last one; the change feed is then
-not read at all.
+``selection`` describe its rows instead of the default view's.  Jobs that return
+rows of the default view read the cleaned requests from where they are stored by
+year, which the first of them does after reading the change feed once; ``cleaned``
+names another place, such as a snapshot.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from servicelens.operators import facets, metrics
 from servicelens.operators.current import current_requests as current_of
 from servicelens.operators.facets import Selection
 from servicelens.operators.enrich import wide_requests as wide_of
+from servicelens.plans.changes import cleaned_requests
 from servicelens.sources.tables import Tables, read_tables
 
 # Labels that the aggregate-only jobs never read; skipping their left joins
@@ -39,6 +40,13 @@ def view_of(t: Tables, optional=clean_ops.OPTIONAL_LABELS, selection: Selection
     return clean_ops.with_normalised(rows, t.provider_aliases)
 
 
+def stored_view(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
+                cleaned: DataFrame | None = None) -> DataFrame:
+    """:func:`view_of` over the stored cleaned requests; only the years of the view are read."""
+    cleaned = cleaned_requests(spark, tables_dir) if cleaned is None else cleaned
+    return view_of(_tables(spark, tables_dir), selection=selection, cleaned=cleaned)
+
+
 def normalised_of(t: Tables, optional=()) -> DataFrame:
     """All cleaned requests with urgency and provider added (input of the single-pass view queries)."""
     return clean_ops.with_normalised(clean_ops.clean_requests(t, optional), t.provider_aliases)
@@ -69,7 +77,7 @@ def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_view(spark: SparkSession, tables_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
     """The dashboard's initial selection with urgency and provider normalised."""
-    return view_of(_tables(spark, tables_dir), cleaned=cleaned)
+    return stored_view(spark, tables_dir, cleaned=cleaned)
 
 
 def dashboard_kpis(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
@@ -119,13 +127,13 @@ def top_providers(spark: SparkSession, tables_dir: str, selection: Selection | N
 def urgent_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
                     cleaned: DataFrame | None = None) -> DataFrame:
     """Default-view requests rated urgent."""
-    return facets.urgent_requests(view_of(_tables(spark, tables_dir), selection=selection, cleaned=cleaned))
+    return facets.urgent_requests(stored_view(spark, tables_dir, selection, cleaned))
 
 
 def external_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
                      cleaned: DataFrame | None = None) -> DataFrame:
     """Default-view requests served by an outside provider."""
-    return facets.external_requests(view_of(_tables(spark, tables_dir), selection=selection, cleaned=cleaned))
+    return facets.external_requests(stored_view(spark, tables_dir, selection, cleaned))
 
 
 def year_options(spark: SparkSession, tables_dir: str) -> DataFrame:

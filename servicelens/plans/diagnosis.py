@@ -11,14 +11,15 @@ from servicelens.operators import clean as clean_ops
 from servicelens.operators import discover as discovery
 from servicelens.operators import failures, labelling, prompts
 from servicelens.operators.facets import Selection
-from servicelens.plans.dashboard import view_of
+from servicelens.plans.changes import cleaned_requests
+from servicelens.plans.dashboard import stored_view, view_of
 from servicelens.sources.tables import Tables, read_replies, read_tables
 
 
 def latest_requests(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
                     cleaned: DataFrame | None = None) -> DataFrame:
     """The 30 most recent requests of the default view, as diagnosis input."""
-    return prompts.latest_requests(view_of(read_tables(spark, tables_dir), (), selection, cleaned))
+    return prompts.latest_requests(stored_view(spark, tables_dir, selection, cleaned))
 
 
 def pack_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,14 +90,14 @@ def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str],
     read back, so nothing after the store calls the model again.
     """
     t = read_tables(spark, tables_dir)
-    view = view_of(t, ("machine",), selection, cleaned)
+    cleaned = cleaned_requests(spark, tables_dir) if cleaned is None else cleaned
+    view = view_of(t, selection=selection, cleaned=cleaned)
     latest = prompts.latest_requests(view)
     packed = prompts.pack_prompts(latest, batch_key=F.lit(0).cast("bigint"))
     stored = prompts.store_replies(prompts.classify_batches(packed, model), replies_path)
     counts = failures.failure_counts(stored)
     assignments = failures.failure_assignments(stored)
     chosen = F.lit(category) if category is not None else failures.top_category(counts)
-    clean = clean_ops.clean_requests(t, ("machine",)) if cleaned is None else cleaned
     return {
         "latest": latest,
         "prompts": packed,
@@ -104,7 +105,7 @@ def diagnose(spark: SparkSession, tables_dir: str, model: Callable[[str], str],
         "checks": failures.parse_replies(stored),
         "counts": counts,
         "assignments": assignments,
-        "drilldown": failures.failure_drilldown(assignments, clean, chosen),
+        "drilldown": failures.failure_drilldown(assignments, cleaned, chosen),
     }
 
 

@@ -11,7 +11,7 @@ from servicelens.operators import clean as clean_ops
 from servicelens.operators import metrics
 from servicelens.operators.current import current_requests, feed_quality_summary as feed_summary
 from servicelens.functions import rules
-from servicelens.plans.dashboard import normalised_of, view_of
+from servicelens.plans.dashboard import normalised_of, stored_view
 from servicelens.session import job_dir
 from servicelens.sources.tables import read_table, read_tables
 
@@ -156,7 +156,7 @@ def breakdown_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report(spark: SparkSession, tables_dir: str, selection: Selection | None = None,
                   cleaned: DataFrame | None = None) -> DataFrame:
     """The 16-column report of the default view or a selection, as exported text."""
-    return report.export_report(view_of(read_tables(spark, tables_dir), selection=selection, cleaned=cleaned))
+    return report.export_report(stored_view(spark, tables_dir, selection, cleaned))
 
 
 def report_column_widths(spark: SparkSession, tables_dir: str, selection: Selection | None = None,

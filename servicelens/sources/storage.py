@@ -50,6 +50,10 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         return False
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's own call checks and creates a local file in two steps.
+        fs.mkdirs(hpath.getParent())
+        return spark.sparkContext._jvm.java.io.File(hpath.toUri().getPath()).createNewFile()
     try:
         fs.create(hpath, False).close()
     except Py4JJavaError as exc:
@@ -59,22 +63,39 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def marked_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The numbers that markers under ``path`` are named by, in order."""
+    fs, hpath = _fs(spark, path)
+    return sorted(int(st.getPath().getName()) for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def reserve_number(spark: SparkSession, path: str, first: int = 0) -> int:
     """The next free number under ``path``, at least ``first``; no other caller gets it."""
-    fs, hpath = _fs(spark, path)
-    taken = [int(st.getPath().getName()) for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    number = max([first, *[n + 1 for n in taken]])
+    number = max([first, *[n + 1 for n in marked_numbers(spark, path)]])
     while not create_marker(spark, f"{path}/{number}"):
         number += 1
     return number
 
 
+def remove_marker(spark: SparkSession, path: str) -> None:
+    """Remove an empty file that the caller created with :func:`create_marker`."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, False)
+
+
 def marked_at(spark: SparkSession, path: str) -> float | None:
-    """When the file at ``path`` was written, in epoch seconds, or None if there is none."""
+    """When the file at ``path`` was written, in epoch seconds by the storage's clock, or None if there is none."""
     fs, hpath = _fs(spark, path)
     return fs.getFileStatus(hpath).getModificationTime() / 1000 if fs.exists(hpath) else None
 
 
+def touched(spark: SparkSession, path: str) -> float:
+    """Write an empty file at ``path`` again; returns the time now by the storage's clock."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
+    return marked_at(spark, path)
+
+
 def _numbers(spark: SparkSession, path: str, column: str) -> list[int]:
     names = (name.partition("=") for name in child_dirs(spark, path))
     return sorted(int(value) for key, _, value in names if key == column and value.isdecimal())

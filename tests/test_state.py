@@ -249,3 +249,72 @@ def test_view_jobs_read_only_the_last_year_of_a_snapshot(spark, sf001, scratch_d
     assert not any("service_requests" in f for f in view.inputFiles())
     plan = view._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_late_batches_are_read_after_a_compaction(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    schema = "request_id long, folio string, updated_at long"
+    table = UpsertTable(spark, f"{scratch_dir}/t", spark.createDataFrame([], schema).schema)
+
+    def batch(number, *rows):
+        table.merge(spark.createDataFrame(rows, schema), number)
+
+    batch(5, (1, "five", 5), (2, "five", 5))
+    table.compact()
+    batch(3, (3, "three", 3), (1, "three", 3), (2, "newest", 9))
+    expected = [(1, "five"), (2, "newest"), (3, "three")]
+    assert sorted((r.request_id, r.folio) for r in table.read().collect()) == expected
+    batch(7, (4, "seven", 7))
+    table.compact()
+    assert sorted((r.request_id, r.folio) for r in table.read().collect()) == [*expected, (4, "seven")]
+    assert table.read(as_of=5).where(F.col("folio") == "seven").isEmpty()
+
+
+def test_writers_at_the_same_time_take_different_batches(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    schema = "request_id long, updated_at long"
+    table = UpsertTable(spark, f"{scratch_dir}/t", spark.createDataFrame([], schema).schema)
+    with ThreadPoolExecutor(6) as pool:
+        numbers = list(pool.map(lambda i: table.merge(spark.createDataFrame([(i, 1)], schema)), range(6)))
+    assert len(set(numbers)) == 6 and table.read().count() == 6
+
+
+def test_readers_of_an_old_snapshot_share_one_build(spark, scratch_dir):
+    import time
+    from concurrent.futures import ThreadPoolExecutor
+
+    from servicelens.sources import storage
+    from servicelens.sources.snapshot import Snapshot
+
+    builds = []
+
+    def build():
+        builds.append(1)
+        time.sleep(1)
+        if len(builds) == 1:
+            raise RuntimeError("made to fail")
+        return spark.range(3).selectExpr("id", "1 AS year")
+
+    def reader():
+        return Snapshot(spark, f"{scratch_dir}/s", build, ["id", "year"], lease_seconds=3, poll_seconds=0.1)
+
+    with pytest.raises(RuntimeError):
+        reader().get()
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(lambda _: reader().get().count(), range(4))) == [3] * 4
+    assert len(builds) == 2
+    # A builder that was lost leaves a lease that nobody renews.
+    storage.create_marker(spark, f"{scratch_dir}/lost/_leases/after=None/0")
+    begin = time.time()
+    assert Snapshot(spark, f"{scratch_dir}/lost", build, ["id", "year"], lease_seconds=3).get().count() == 3
+    assert time.time() - begin > 2
+
+
+def test_view_jobs_read_the_feed_once(spark, sf0001):
+    from servicelens.plans import dashboard
+
+    view = dashboard.default_view(spark, sf0001)
+    assert not any("service_requests" in f for f in view.inputFiles())
+    assert set(view.inputFiles()) == set(dashboard.default_view(spark, sf0001).inputFiles())
