@@ -1,11 +1,11 @@
 """Benchmark items that occur in training documents, found by spaced seeds.
 
-A seed is five words at fixed places of a short window; the words between them may differ.  Items and documents are
+A seed is some words at fixed places of a short window; the words between them may differ.  Items and documents are
 joined on the hashes of their seeds.  Each hit lines an item up with a document, and the words around it are compared.
 A document is contaminated if it holds at least ``similarity`` of an item's words, in their places.
 
-The three masks find every item of ten or more words of which up to a fifth were replaced, wherever they stand.
-Items with fewer than five words say too little and aren't looked for.
+The masks for an item's length find it with up to a fifth of its words replaced, wherever these stand.  Items with fewer
+than five words are found where all of their words stand in a row.
 
 Documents are first checked against a bitmap of all item seeds.  Its size is fixed, so it can be sent to every task
 however large the benchmark is; what passes goes through the join, which is exact.
@@ -13,7 +13,7 @@ however large the benchmark is; what passes goes through the join, which is exac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,24 @@ from pyspark.sql import functions as F
 from servicelens.llm.words import joined_bytes, mix, text_slices, word_hashes, word_spans
 from servicelens.session import checkpointed
 
-MASKS = ("11111", "111011", "11010011")
+# For items of eight words or more, of five to seven, and of exactly one to four.
+LONG_MASKS = ("11111", "111011", "11010011")
+SHORT_MASKS = ("1111", "11011", "11101", "10111")
+MASKS = (*LONG_MASKS, *SHORT_MASKS, "1", "11", "111")
 _FILTER_BITS = 25
 
 
-def _seeds(words: np.ndarray) -> Iterator[np.ndarray]:
+def _masks(words: int) -> tuple[str, ...]:
+    """The masks for an item with so many words."""
+    return LONG_MASKS if words >= 8 else SHORT_MASKS if words >= 5 else ("1" * words,) if words else ()
+
+
+def _seeds(words: np.ndarray, masks: Iterable[str]) -> Iterator[np.ndarray]:
     """For each mask, the seed hash at every position where the whole mask fits."""
-    for number, mask in enumerate(MASKS):
+    for mask in masks:
         places = [i for i, c in enumerate(mask) if c == "1"]
         n = max(len(words) - len(mask) + 1, 0)
-        total = np.full(n, number + 1, dtype=np.uint64)
+        total = np.full(n, MASKS.index(mask) + 1, dtype=np.uint64)
         for place in places:
             total = (total ^ words[place:place + n]) * np.uint64(0x9E3779B97F4A7C15)
         yield mix(total)
@@ -54,7 +62,7 @@ def item_seeds(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
             for first, words, begins in _text_words(batch.column(1).to_pylist()):
                 for k, (lo, hi) in enumerate(zip(begins, begins[1:])):
                     own = words[lo:hi]
-                    seeds = [{"hash": h, "place": i} for s in _seeds(own) for i, h in enumerate(s.view(np.int64))]
+                    seeds = [{"hash": h, "place": i} for s in _seeds(own, _masks(len(own))) for i, h in enumerate(s.view(np.int64))]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([ids[first + k]], pa.string()), pa.array([own.view(np.int64)], pa.list_(pa.int64())),
                          pa.array([seeds], pa.list_(pa.struct({"hash": pa.int64(), "place": pa.int64()})))],
@@ -75,7 +83,7 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
-def _suspects(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
+def _suspects(docs: DataFrame, bitmap: np.ndarray, masks: list[str], reach: int) -> DataFrame:
     """(key0, key1, start, words, hits) for each stretch of a document around seeds that pass the filter."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -85,13 +93,13 @@ def _suspects(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
             found: list[tuple] = []
             keys = [batch.column(i).to_pylist() for i in (0, 1)]
             for first, words, begins in _text_words(batch.column(2).to_pylist()):
-                places, hashes = [], []
-                for number, seeds in enumerate(_seeds(words)):
+                places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                for mask, seeds in zip(masks, _seeds(words, masks)):
                     slot = seeds >> np.uint64(64 - _FILTER_BITS)
                     at = np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
                     # Windows that run into the next document hold words of two texts.
                     end = begins[np.searchsorted(begins, at, side="right")] if len(at) else at
-                    at = at[at + len(MASKS[number]) <= end]
+                    at = at[at + len(mask) <= end]
                     places.append(at)
                     hashes.append(seeds[at])
                 place, code = np.concatenate(places), np.concatenate(hashes).view(np.int64)
@@ -122,12 +130,15 @@ def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
 def _leaks(docs: DataFrame, items: DataFrame, text_col: str, item_id: str, item_text: str,
            similarity: float) -> DataFrame:
     """(_key0, _key1, item_id, start, matched_words, item_words) for each contaminated text and item."""
-    known = checkpointed(item_seeds(items, item_id, item_text).where(F.size("words") >= 5))
+    known = checkpointed(item_seeds(items, item_id, item_text).where(F.size("words") > 0))
     seeds = known.select("item", F.inline("seeds"))
-    reach = known.agg(F.coalesce(F.max(F.size("words")), F.lit(0))).first()[0]
+    # The masks for eight words hold for all longer items.
+    reach, lengths = known.agg(F.coalesce(F.max(F.size("words")), F.lit(0)),
+                               F.collect_set(F.least(F.size("words"), F.lit(8)))).first()
+    masks = [m for m in MASKS if any(m in _masks(n) for n in lengths)]
     texts = _keyed(docs, text_col).select("_key0", "_key1", F.col(f"`{text_col}`").alias("text"))
     # Copies of a text are looked at once from here on.
-    stretches = checkpointed(_suspects(texts, _seed_filter(seeds), reach).dropDuplicates(["key0", "key1", "start"]))
+    stretches = checkpointed(_suspects(texts, _seed_filter(seeds), masks, reach).dropDuplicates(["key0", "key1", "start"]))
     hits = stretches.select("key0", "key1", "start", F.inline("hits"))
     found = hits.join(seeds.withColumnRenamed("place", "item_place"), "hash").select(
         "key0", "key1", "start", "item", (F.col("place") - F.col("item_place")).alias("offset")).distinct()

@@ -78,7 +78,7 @@ def test_leaks_are_found_with_a_fifth_of_the_words_replaced(spark):
     leaks = decontamination.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
                                          spark.createDataFrame(items, "item_id long, text string"))
     found = {(r.doc_id, int(r.item_id)): r for r in leaks.collect()}
-    assert set(found) == {(100 * i + c, i) for i, text in items if len(text.split()) >= 5 for c in range(12)}
+    assert set(found) == {(100 * i + c, i) for i, text in items for c in range(12)}
     assert all(r.start == 30 for r in found.values())
 
 
@@ -90,3 +90,28 @@ def test_leaks_in_odd_rows(spark, odd_docs, no_docs):
     assert clean.columns == odd_docs.columns and clean.count() == 10
     assert decontamination.contaminated(no_docs, items).count() == 0
     assert decontamination.without_contaminated(odd_docs, items.where("false")).count() == 12
+
+
+def test_leaks_of_items_of_any_length_match_all_alignments(spark):
+    # So few different words that many items are nearly found.
+    rng = random.Random(9)
+
+    def words(n, kinds):
+        return [f"w{rng.randrange(kinds)}" for _ in range(n)]
+
+    items = [(n * 10 + k, " ".join(words(n, 9 if n > 2 else 40))) for n in range(1, 14) for k in range(4)]
+    docs = []
+    for i, (_, item) in enumerate(items * 3):
+        own = item.split()
+        if len(own) >= 5:
+            own[rng.randrange(len(own))] = "other"
+        docs.append((i, " ".join([*words(rng.randrange(12), 9), *own, *words(rng.randrange(12), 9)])))
+
+    def holds(text, item):
+        text, item = text.split(), item.split()
+        return any(sum(0 <= at + j < len(text) and text[at + j] == w for j, w in enumerate(item)) >= 0.8 * len(item)
+                   for at in range(-len(item), len(text)))
+
+    found = {(r.doc_id, int(r.item_id)) for r in decontamination.contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(d, i) for d, text in docs for i, item in items if holds(text, item)}
