@@ -7,11 +7,12 @@ the left joins never duplicate a request.
 
 Join strategy: the fixed lookups (locations, categories, facilities) are
 broadcast, their size being bounded by the business.  Employees, accounts
-and machines grow with the feed: they are broadcast only after a row count
-shows they are small enough; beyond that their labels are resolved on narrow
-key rows and joined back on the request id, so however large they get, the
-wide request rows (with their long descriptions) are shuffled only once, by
-the deduplication.
+and machines grow with the feed.  While their size in bytes is below the
+session's broadcast threshold they are joined directly, and Spark broadcasts
+them unless adaptive execution measures otherwise.  Beyond that their labels
+are resolved on narrow key rows and joined back on the request id, so however
+large they get, the wide request rows (with their long descriptions) are
+shuffled only once, by the deduplication.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions.text import label
-from servicelens.sources.tables import Tables, row_count
+from servicelens.sources.tables import Tables
 
 WIDE_COLUMNS = [
     "request_id", "folio", "registered_at", "registered_time", "location", "reporter", "category",
@@ -84,27 +85,17 @@ def _role_labels(current: DataFrame, t: Tables, optional: set[str]) -> DataFrame
     return resolved.groupBy("request_id").agg(*pivots)
 
 
-# Largest lookup (in rows) joined by broadcast; larger ones are resolved on narrow key rows.
-MAX_BROADCAST_ROWS = 2_000_000
+def direct_joins_suit(t: Tables, optional: set[str]) -> bool:
+    """Whether every growing lookup that the join needs is small enough for Spark to broadcast it."""
+    lookups = [t.employees, t.user_accounts, *([t.machines] if "machine" in optional else [])]
+    limit = t.employees.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return all(int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit for df in lookups)
 
 
-def lookup_rows(t: Tables, optional: set[str]) -> int:
-    """Rows of the largest growing lookup the join needs.
-
-    Parquet answers a row count from file footers; the count of a table is
-    remembered until its files change.
-    """
-    spark = t.employees.sparkSession
-    names = ["employees", "user_accounts"] + (["machines"] if "machine" in optional else [])
-    return max(row_count(spark, t, n) for n in names)
-
-
-def _broadcast_labels(df: DataFrame, t: Tables, optional: set[str]) -> DataFrame:
-    """Join the growing lookups directly, each broadcast (their row count has been checked)."""
-    persons = F.broadcast(people(t.employees))
-    users = F.broadcast(
-        t.user_accounts.join(persons, "employee_id", "inner").select("user_id", F.col("person").alias("user_name"))
-    )
+def _direct_labels(df: DataFrame, t: Tables, optional: set[str]) -> DataFrame:
+    """Join the growing lookups straight onto the requests."""
+    persons = people(t.employees)
+    users = t.user_accounts.join(persons, "employee_id", "inner").select("user_id", F.col("person").alias("user_name"))
     df = (
         df.join(_role(persons, "reporter_id", "reporter"), "reporter_id", "inner")
         .join(_role(persons, "owner_id", "owner"), "owner_id", "inner")
@@ -113,25 +104,22 @@ def _broadcast_labels(df: DataFrame, t: Tables, optional: set[str]) -> DataFrame
     if "repairer" in optional:
         df = df.join(_role(persons, "repairer_id", "repairer"), "repairer_id", "left")
     if "machine" in optional:
-        machines = F.broadcast(t.machines.select(
-            "machine_id", label(F.col("asset_no"), F.col("specification")).alias("machine")
-        ))
+        machines = t.machines.select("machine_id", label(F.col("asset_no"), F.col("specification")).alias("machine"))
         df = df.join(machines, "machine_id", "left")
     return df
 
 
 def wide_requests(current: DataFrame, t: Tables, optional: Iterable[str] = OPTIONAL_LABELS,
-                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  direct: bool | None = None) -> DataFrame:
     """One labelled row per current request that has all required lookups.
 
     ``optional`` names the optional labels to join; the others are left null.
     Queries that never read machine, repairer or facility skip those lookups.
     The fixed lookups are broadcast straight onto the requests.  The growing
-    ones are broadcast too while their row count is at most
-    ``max_broadcast_rows``; beyond that they are resolved on narrow key rows
-    (:func:`_role_labels`) and joined back on ``request_id``, which the
-    requests are already partitioned by after deduplication, so the wide
-    request rows are not shuffled again.
+    ones are joined directly too if ``direct``; otherwise they are resolved on
+    narrow key rows (:func:`_role_labels`) and joined back on ``request_id``,
+    which the requests are already partitioned by after deduplication, so the
+    wide request rows are not shuffled again.  By default their size decides.
     """
     optional = set(optional)
     locations = F.broadcast(t.locations.select("location_id", F.col("name").alias("location")))
@@ -139,8 +127,8 @@ def wide_requests(current: DataFrame, t: Tables, optional: Iterable[str] = OPTIO
         t.categories.select("category_id", label(F.col("classification"), F.col("name")).alias("category"))
     )
     df = current.join(locations, "location_id", "inner").join(categories, "category_id", "inner")
-    if lookup_rows(t, optional) <= max_broadcast_rows:
-        df = _broadcast_labels(df, t, optional)
+    if direct_joins_suit(t, optional) if direct is None else direct:
+        df = _direct_labels(df, t, optional)
     else:
         labels = _role_labels(current, t, optional)
         required = F.col("_reporter_ok") & F.col("_owner_ok") & F.col("_user_name_ok")

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.functions.parsing import cost_value, parse_timestamp
-from servicelens.operators.enrich import MAX_BROADCAST_ROWS, lookup_rows
 from servicelens.sources.tables import Tables
 
 PROBLEMS = (
@@ -24,23 +23,18 @@ def _id_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def validate_requests(current: DataFrame, t: Tables, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def validate_requests(current: DataFrame, t: Tables) -> DataFrame:
     """(request_id, problem, value) for each problem of each current request.
 
     ``value`` is the offending raw text or id as text, or null when the key or
     date is missing.  Lookup matches are tested with left joins against the
-    lookups' key columns only, so the joins carry one flag column each; the
-    growing lookups are broadcast when a row count shows they are small.
+    lookups' key columns only, so the joins carry one flag column each and the
+    planner can broadcast even large lookups.
     """
-    small = lookup_rows(t, set()) <= max_broadcast_rows
     employee_ids = t.employees.select("employee_id")
-    if small:
-        employee_ids = F.broadcast(employee_ids)
     accounts = t.user_accounts.select("user_id", "employee_id").join(
         employee_ids.withColumn("_acct_emp_ok", F.lit(True)), "employee_id", "left"
     ).select("user_id", F.col("employee_id").alias("_acct_emp"), "_acct_emp_ok", F.lit(True).alias("_user_ok"))
-    if small:
-        accounts = F.broadcast(accounts)
     df = current.select(
         "request_id", "location_id", "reporter_id", "category_id", "owner_id", "user_id",
         "registered_at", "serviced_at", "delivered_at", "cost",

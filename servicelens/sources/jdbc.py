@@ -1,15 +1,17 @@
 """Extracting the source tables from the operational relational database into columnar files.
 
 The request table is read in parallel, one JDBC query per key range, so the
-extraction scales with the executors rather than one connection; the ranges
-cover every key exactly once and rows with a null key get a range of their
-own.  Each table is cast to its declared schema on the way out, so the
+extraction scales with the executors rather than one connection.  The database
+itself divides the keys into equal shares, so the ranges hold equally many rows
+whatever gaps the keys have.  They cover every key exactly once, and rows with a
+null key get a range of their own.  Each table is cast to its declared schema on the way out, so the
 files carry the same types whatever the database's column types are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,33 +31,30 @@ SOURCE_KEYS: dict[str, str] = {
 }
 
 
-def id_ranges(column: str, low: int, high: int, parts: int) -> list[str]:
-    """WHERE clauses splitting ``column`` into ``parts`` contiguous ranges over [low, high], plus nulls."""
-    parts = max(1, min(parts, high - low + 1))
-    step = (high - low + 1) / parts
-    bounds = [low + round(i * step) for i in range(parts)] + [high + 1]
-    clauses = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(bounds, bounds[1:]) if a < b]
-    return clauses + [f"{column} IS NULL"]
+def share_starts_sql(table: str, column: str, parts: int, where: str | None = None) -> str:
+    """Standard SQL for the first key of each of ``parts`` equal shares of the table's rows."""
+    rows = f"SELECT {column} AS k FROM {table} WHERE {column} IS NOT NULL{f' AND {where}' if where else ''}"
+    return (f"SELECT MIN(k) AS first_key FROM (SELECT k, NTILE({int(parts)}) OVER (ORDER BY k) AS share FROM ({rows}) kept) "
+            "shares GROUP BY share")
 
 
-def key_bounds(spark: SparkSession, url: str, table: str, column: str,
-               properties: Mapping[str, str]) -> tuple[int | None, int | None]:
-    """Smallest and largest key, computed by the database."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) key_bounds"
-    row = spark.read.jdbc(url, query, properties=dict(properties)).first()
-    return (None, None) if row is None or row["lo"] is None else (int(row["lo"]), int(row["hi"]))
+def id_ranges(column: str, starts: Iterable[int]) -> list[str]:
+    """WHERE clauses that cut all values of ``column`` at ``starts``, plus one for nulls."""
+    cuts = sorted(set(starts))[1:]
+    lower = ["", *[f"{column} >= {c}" for c in cuts]]
+    upper = [*[f"{column} < {c}" for c in cuts], ""]
+    return [" AND ".join(filter(None, pair)) or f"{column} IS NOT NULL" for pair in zip(lower, upper)] + [f"{column} IS NULL"]
 
 
 def read_source_table(spark: SparkSession, url: str, name: str, properties: Mapping[str, str],
-                      db_table: str | None = None, parts: int = 64) -> DataFrame:
-    """One source table read in key ranges and cast to its declared schema."""
+                      db_table: str | None = None, parts: int = 64, where: str | None = None) -> DataFrame:
+    """One source table, or its rows ``where`` a condition holds, read in key ranges and cast to its declared schema."""
     table = db_table or name
     column = SOURCE_KEYS[name]
-    lo, hi = key_bounds(spark, url, table, column, properties)
-    if lo is None:
-        df = spark.read.jdbc(url, table, properties=dict(properties))
-    else:
-        df = spark.read.jdbc(url, table, predicates=id_ranges(column, lo, hi, parts), properties=dict(properties))
+    starts = spark.read.jdbc(url, f"({share_starts_sql(table, column, parts, where)}) starts", properties=dict(properties))
+    ranges = id_ranges(column, [int(r[0]) for r in starts.collect()])
+    df = spark.read.jdbc(url, table, predicates=[f"({r}) AND ({where})" if where else r for r in ranges],
+                         properties=dict(properties))
     df = normalize_columns(df)
     schema = SCHEMAS[name]
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -65,16 +64,21 @@ def read_source_table(spark: SparkSession, url: str, name: str, properties: Mapp
 
 
 def extract_source_tables(spark: SparkSession, url: str, out_dir: str, properties: Mapping[str, str],
-                          db_tables: Mapping[str, str] | None = None, parts: int = 64) -> list[str]:
+                          db_tables: Mapping[str, str] | None = None, parts: int = 64,
+                          changed_since: datetime | None = None) -> list[str]:
     """Copy the seven source tables to ``<out_dir>/<name>.parquet``; returns the written paths.
 
+    With ``changed_since``, only request versions saved after that time are copied: a batch for the upsert table.
+
     ``db_tables`` maps a table's name here to its name in the database.
     ``properties`` carries the JDBC user, password, driver and fetch size.
     """
     written = []
     for name in SOURCE_KEYS:
         db_table = (db_tables or {}).get(name, name)
-        df = read_source_table(spark, url, name, properties, db_table, parts)
+        where = f"updated_at > TIMESTAMP '{changed_since:%Y-%m-%d %H:%M:%S.%f}'" if changed_since and name == "service_requests" \
+            else None
+        df = read_source_table(spark, url, name, properties, db_table, parts, where)
         path = table_path(out_dir, name)
         df.write.mode("overwrite").parquet(path)
         written.append(path)

@@ -70,25 +70,6 @@ class Tables:
                       self.employees, self.user_accounts, self.machines, self.tables_dir)
 
 
-def row_count(spark: SparkSession, t: Tables, name: str) -> int:
-    """Rows of lookup ``name`` of ``t``; counted once per version of its files when they are known."""
-    df = getattr(t, name)
-    if t.tables_dir is None:
-        return df.count()
-    path = table_path(t.tables_dir, name)
-    files = storage.signature(spark, path)
-    cached = _counted.get(path)
-    if files is None or cached is None or cached[0] != files:
-        cached = (files, df.count())
-        if files is not None:
-            _counted[path] = cached
-    return cached[1]
-
-
-# Row counts of lookups with the file listing they were counted on.
-_counted: dict[str, tuple[tuple[int, int, int] | None, int]] = {}
-
-
 def read_tables(spark: SparkSession, tables_dir: str) -> Tables:
     """Read the request feed and its seven lookups from ``tables_dir``."""
     names = ["service_requests", "locations", "categories", "facilities", "provider_aliases",

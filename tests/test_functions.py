@@ -232,7 +232,7 @@ def test_both_lookup_strategies_give_the_same_rows(spark, sf001):
     t = read_tables(spark, sf001)
     cur = current_requests(t.service_requests)
     broadcast = wide_requests(cur, t)
-    narrow = wide_requests(cur, t, max_broadcast_rows=0)
+    narrow = wide_requests(cur, t, direct=False)
     assert broadcast.exceptAll(narrow).count() == 0 and narrow.exceptAll(broadcast).count() == 0
     assert broadcast.count() == narrow.count()
 

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
-from servicelens.sources.jdbc import id_ranges
+from servicelens.sources.jdbc import id_ranges, share_starts_sql
 from servicelens.sources.tables import MissingColumnError, read_table
 
 
-@pytest.mark.parametrize("low, high, parts", [(0, 0, 4), (1, 100, 7), (1000002, 1019552, 64), (-5, 5, 3)])
-def test_id_ranges_cover_every_key_once(low, high, parts):
-    clauses = id_ranges("request_id", low, high, parts)
-    assert clauses[-1] == "request_id IS NULL"
-    for key in range(low - 3, high + 4):
-        hits = 0
-        for c in clauses[:-1]:
-            a = int(c.split(">= ")[1].split(" AND")[0])
-            b = int(c.split("< ")[1])
-            hits += a <= key < b
-        assert hits == (1 if low <= key <= high else 0)
+@pytest.mark.parametrize("parts", [1, 4, 7, 500])
+def test_key_ranges_hold_equal_shares_of_uneven_keys(parts):
+    # Keys with gaps, repeats and nulls, divided by the SQL that the source database gets.
+    db = duckdb.connect()
+    db.sql("CREATE TABLE r AS SELECT CASE WHEN i % 50 = 0 THEN NULL ELSE (i * i // 3) * 1000 END AS id, i FROM range(-100, 300) t(i)")
+    clauses = id_ranges("id", [row[0] for row in db.sql(share_starts_sql("r", "id", parts)).fetchall()])
+    counts = [db.sql(f"SELECT count(*) FROM r WHERE {c}").fetchall()[0][0] for c in clauses]
+    assert sum(counts) == 400 and counts[-1] == 8 and clauses[-1] == "id IS NULL"
+    assert max(counts[:-1]) <= -(-392 // parts) + 4
+    assert id_ranges("id", []) == ["id IS NOT NULL", "id IS NULL"]
+    changed = [row[0] for row in db.sql(share_starts_sql("r", "id", 2, "i > 200")).fetchall()]
+    assert db.sql(f"SELECT count(*) FROM r WHERE i > 200 AND {id_ranges('id', changed)[0]}").fetchall()[0][0] == 49
 
 
 def test_read_table_uses_declared_types(spark, sf0001):
@@ -55,5 +57,8 @@ def test_validation_finds_the_same_problems_without_broadcasting_lookups(spark,
 
     t = read_tables(spark, sf0001)
     current = current_requests(t.service_requests)
-    found = [sorted(map(str, validate_requests(current, t, limit).collect())) for limit in (0, 1_000_000)]
+    found, limit = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for own in ("-1", limit):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
+        found.append(sorted(map(str, validate_requests(current, t).collect())))
     assert found[0] == found[1] != []

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
 
+from pyspark.sql import functions as F
 
-from servicelens.operators.spelling import spelling_groups
+from servicelens.operators.spelling import linked_keys, spelling_groups
 from servicelens.plans import history
 
 
@@ -66,3 +68,28 @@ def test_odd_spellings(spark):
     df = spark.createDataFrame([(n,) for n in names], "provider string")
     got = {r.provider: (r.group_name, r.group_size) for r in spelling_groups(df).collect()}
     assert got == _brute(names)
+
+
+def test_links_of_keys_of_any_length_match_all_pairs(spark):
+    # Made-up keys: random edits of a few long and short ones, most with a common beginning.
+    rng = random.Random(8)
+    keys = set()
+    for length in (3, 8, 14, 15, 16, 17, 18, 19, 30, 300):
+        base = ("taller de " + "".join(rng.choice("abcde ") for _ in range(length)))[-length:]
+        for _ in range(25):
+            key = list(base)
+            for _ in range(rng.randrange(4)):
+                at = rng.randrange(len(key) + 1)
+                key[at:at + rng.randrange(2)] = rng.choice(["", "x", "y"])
+            keys.add("".join(key))
+    df = spark.createDataFrame([(k,) for k in keys], "key string")
+    for edits in (1, 2):
+        expected = {(a, b) for a in keys for b in keys if a < b and abs(len(a) - len(b)) <= edits and _lev(a, b) <= edits}
+        assert {(r.a, r.b) for r in linked_keys(df, edits).collect()} == expected
+        assert len(expected) > 200 or edits == 1
+
+
+def test_long_names_cost_no_more_than_short_ones(spark):
+    names = spark.range(2000).select(F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 256)
+                                                        for i in range(5)]).alias("key"))
+    assert linked_keys(names).count() == 0
