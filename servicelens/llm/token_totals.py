@@ -47,17 +47,19 @@ def _committed(spark: SparkSession, path: str, part: str) -> list[str]:
 def apply_changes(changes: DataFrame, path: str, batch: int, definition: str, tokenizer: str) -> bool:
     """Commit ``changes`` (doc_id, text, source, lang, deleted) as number ``batch``; False if that was done before.
 
-    ``deleted`` may be null, which means no.  Of several rows with one id, one with the largest hash of its content
-    counts.  Rows without an id are new documents that no later batch can name; deletions without one have no effect.
+    ``deleted`` may be null, which means no.  Of several rows with one id, the one with the greatest ``version`` counts, if
+    there is such a column, and of equal ones that with the largest hash of its content.  Rows without an id are new documents that no later batch can name; deletions without one have no effect.
     """
     spark = changes.sparkSession
     if storage.is_complete(spark, f"{path}/deltas/batch={batch}"):
         return False
     content = F.struct("text", *[F.col(c).cast("string").alias(c) for c in ("source", "lang")],
                        F.coalesce("deleted", F.lit(False)).alias("deleted"))
-    rows = changes.select(F.col("doc_id").cast("long").alias("doc_id"), content.alias("c"))
-    named = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max_by("c", F.xxhash64("c")).alias("c"))
-    rows = named.unionByName(rows.where("doc_id IS NULL")).select("doc_id", "c.*").where("NOT deleted").drop("deleted")
+    version = F.col("version") if "version" in changes.columns else F.lit(0)
+    rows = changes.select(F.col("doc_id").cast("long").alias("doc_id"), content.alias("c"), version.alias("v"))
+    named = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.max_by("c", F.struct("v", F.xxhash64("c"))).alias("c"))
+    rows = named.unionByName(rows.where("doc_id IS NULL").drop("v")).select("doc_id", "c.*").where("NOT deleted").drop("deleted")
     added = token_counts(rows, definition).select(
         "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), F.lit(1).cast("long").alias("documents"), "tokens")
 

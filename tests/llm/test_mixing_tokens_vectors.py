@@ -92,6 +92,24 @@ def test_totals_follow_changes(spark, definition, scratch_dir):
     assert found == {("a", "en"): (1, 1), ("b", "en"): (1, 4), (None, "es"): (1, 0)}
 
 
+def test_the_latest_of_several_changes_counts(spark, odd_docs, definition, scratch_dir):
+    path = f"{scratch_dir}/totals"
+    changes = spark.createDataFrame([(1, "one two three" if v == 4 else "one", "a", "en", v == 7, v) for v in range(5)] + [
+        (2, "one", "a", "en", v == 9, v) for v in range(10)], "doc_id long, text string, source string, lang string, "
+        "deleted boolean, version int")
+    assert token_totals.apply_changes(changes.withColumn("tokens", F.lit("x")), path, 0, definition, "v1")
+    assert token_totals.apply_changes(changes.where("false"), path, 1, definition, "v1")
+    assert [(r.documents, r.tokens) for r in token_totals.totals(spark, path).collect()] == [(1, 3)]
+    # Every change undone again: the totals are those of a fresh count.
+    docs = odd_docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).withColumn("deleted", F.lit(False))
+    steps = [docs, docs.withColumn("deleted", F.lit(True)), docs.withColumn("text", F.lit("revised")), docs]
+    for number, step in enumerate(steps):
+        token_totals.apply_changes(step, f"{path}-all", number, definition, "v1")
+    token_totals.apply_changes(docs, f"{path}-fresh", 0, definition, "v1")
+    assert sorted(map(str, token_totals.totals(spark, f"{path}-all").collect())) == sorted(
+        map(str, token_totals.totals(spark, f"{path}-fresh").collect()))
+
+
 def test_index_finds_every_code_within_the_radius():
     rng = np.random.default_rng(1)
     codes = rng.integers(0, 1 << 16, (500, 4), dtype=np.uint16)
