@@ -26,7 +26,7 @@ _LETTERS, _DIGITS = "A-Za-zÀ-ÖØ-öø-ÿ", "0-9"
 _MARKS = re.escape("".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum() and chr(c) != "'"))
 _PLAIN = re.compile(rf"[{_LETTERS}{_DIGITS}{_MARKS}]+(?:\n[{_LETTERS}{_DIGITS}{_MARKS}]+)*")
 _RUNS = re.compile(rf" ?(?:[{_LETTERS}]+|[{_DIGITS}]+|[{_MARKS}]+)|\n|\0")
-_SLICE = 8 << 20  # bytes of text encoded at once
+_SLICE = 4 << 20  # bytes of text encoded at once
 
 
 def _byte_letters() -> np.ndarray:
