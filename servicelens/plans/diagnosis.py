@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import discover as discovery
-from servicelens.operators import failures, labelling, prompts
+from servicelens.operators import failures, labelling, prompts, similar
 from servicelens.operators.facets import Selection
 from servicelens.plans.changes import cleaned_requests
 from servicelens.plans.dashboard import stored_view, view_of
@@ -118,3 +118,8 @@ def label_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every described request in one of the categories that the stored replies use, learned from those they list."""
     assignments = failures.failure_assignments(read_replies(spark, tables_dir))
     return labelling.label_failures(clean_ops.clean_requests(read_tables(spark, tables_dir), ()), assignments)
+
+
+def similar_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every undelivered request, the five delivered ones with the most similar descriptions."""
+    return similar.similar_repairs(clean_ops.clean_requests(read_tables(spark, tables_dir), ()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicelens.operators.facets import Selection
-from servicelens.operators import approx, history, lookups, quality, report, restated, sequences, spelling
+from servicelens.operators import approx, downtime, history, lookups, quality, report, restated, sequences, spelling
 from servicelens.operators import clean as clean_ops
 from servicelens.operators import metrics
 from servicelens.operators.current import current_requests, feed_quality_summary as feed_summary
@@ -179,3 +179,9 @@ def backlog_by_location_month(spark: SparkSession, tables_dir: str) -> DataFrame
 def restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's requests and spend when it closed and as corrected since."""
     return restated.restated_months(read_tables(spark, tables_dir))
+
+
+def machine_downtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time each machine stood still for repairs in every month, overlapping repairs counted once."""
+    t = read_tables(spark, tables_dir)
+    return downtime.machine_downtime(current_requests(t.service_requests), t.machines)

@@ -62,6 +62,8 @@ CASES = {
     "selection_dashboard": dashboard.selection_dashboard,
     "backlog_by_location_month": history.backlog_by_location_month,
     "restated_months": history.restated_months,
+    "machine_downtime": history.machine_downtime,
+    "similar_repairs": diagnosis.similar_repairs,
 }
 
 
