@@ -18,16 +18,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicelens.llm.words import joined_bytes, text_slices, word_spans
+from servicelens.session import checkpointed
 
 KINDS = ("assign", "access", "hex", "learned")
 # A credential's name with a value of eight or more characters; only the name ignores case, and only of ASCII letters.
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
+# Tells without Python which texts are likely to hold what the patterns find.
+_HINT = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}"""
+         "|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
 _NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
 
 Span = tuple[str, int, int]
@@ -35,8 +39,9 @@ Span = tuple[str, int, int]
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
 _FEATURES = 1 << 12
 _REACH = 3
+_PIECE = 12  # words of a stretch that are learned from together
 _SIGN = np.zeros(256, dtype=np.int64)
-_SIGN[list(b"0123456789=_+/@#$%&*<>{}[]\\~^")] = 1
+_SIGN[list(b"0123456789=:_+/@#$%&*<>{}[]\\~^")] = 1
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -148,10 +153,19 @@ def _learned_spans(group: list[bytes], field: SecretField) -> dict[int, list[tup
 
 
 def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = 5_000, rounds: int = 40) -> SecretField | None:
-    """Learn the field from about ``sample_rows`` texts, chosen by a hash; None if the patterns find nothing there."""
-    total = docs.count()
+    """Learn the field from a sample of texts; None if the patterns find nothing in the whole table.
+
+    About ``sample_rows`` texts are chosen by a hash from all, and as many from those that seem to hold secrets, so that
+    rare secrets are learned from as well.  At most ``sample_rows`` pieces of 12 words without a secret, and a fifth as
+    many with one, reach the driver.
+    """
     text = F.col(f"`{text_col}`")
-    share = min(1.0, sample_rows / max(total, 1))
+    likely = text.rlike(_HINT)
+    counts = docs.where(text.isNotNull()).agg(F.count(F.lit(1)).alias("all"), F.count_if(likely).alias("likely")).first()
+    place = F.pmod(F.xxhash64(text), F.lit(1 << 40))
+
+    def among(total: int) -> Column:
+        return place < int(min(1.0, sample_rows / max(total, 1)) * (1 << 40))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,17 +181,19 @@ def fit(docs: DataFrame, text_col: str = "text", sample_rows: int = 5_000, round
                         span = next((s for s in spans[k] if s[0] < b and a < s[1]), None)
                         tags.append(_OUTSIDE if span is None else _INSIDE if span == open_span else _BEGIN)
                         open_span = span
-                    rows.append((_features_of(words, code_like), tags))
+                    features = _features_of(words, code_like)
+                    rows += [(features[i:i + _PIECE], tags[i:i + _PIECE]) for i in range(0, len(tags), _PIECE)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int64()))),
                                               pa.array([r[1] for r in rows], pa.list_(pa.int64()))],
                                              names=["features", "tags"])
 
-    chosen = docs.where(text.isNotNull() & (F.pmod(F.xxhash64(text), F.lit(1 << 20)) < int(share * (1 << 20))))
+    if not counts["likely"]:
+        return None
+    chosen = docs.where(text.isNotNull() & (among(counts["all"]) | (among(counts["likely"]) & likely)))
     labelled = chosen.select(text.alias("text")).mapInArrow(run, "features array<array<long>>, tags array<long>")
-    # Stretches of up to 12 words, padded to the same length.
-    pieces = [(r["features"][i:i + 12], r["tags"][i:i + 12])
-              for r in labelled.orderBy(F.xxhash64("features", "tags")).limit(sample_rows).toLocalIterator()
-              for i in range(0, len(r["tags"]), 12)]
+    labelled = checkpointed(labelled.distinct().withColumn("secret", F.exists("tags", lambda t: t != _OUTSIDE)))
+    pieces = [(r["features"], r["tags"]) for secret, most in ((True, sample_rows // 5), (False, sample_rows))
+              for r in labelled.where(F.col("secret") == secret).orderBy(F.xxhash64("features", "tags")).limit(most).collect()]
     if not any(any(tags) for _, tags in pieces):
         return None
     return _maximise(pieces, rounds)
