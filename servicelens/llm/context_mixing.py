@@ -8,7 +8,7 @@ a text goes on, so each text adapts them to itself.
 
 What is learned grows with the corpus and stays distributed.  Texts are packed into chunks.  Each chunk sends its
 different pairs of context and byte, with their counts, to the bucket of the context; the bucket adds up all chunks and
-returns to each the predictions for its own pairs, in the same order.  Word counts are joined, but for words so frequent that their number
+returns to each its own pairs with their predictions.  Word counts are joined, but for words so frequent that their number
 is bounded; those are sent to every task.
 """
 
@@ -34,7 +34,7 @@ _FREQUENT = 1 << 19  # most words that are sent to every task
 _RATE = 0.006
 _SLICE = 1 << 17  # bytes scored at once, so that they stay in the processor's cache
 _COUNTED = 1 << 21  # bytes counted at once
-_CHUNK = 1 << 25  # bytes of text that share one request for predictions
+_CHUNK = 1 << 24  # bytes of text that share one request for predictions
 _LEAST_BUCKETS = 64
 # Bytes by falling frequency in European languages; the accented letters share their first byte.
 _COMMON = " enatirhosdlu\xc3cmpgwfb.,vyqzkjx\n"
@@ -68,6 +68,7 @@ def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 
 _RANK, _LENGTH, _NODES, _BITS = _prefix_code()
+_SIGNS = 1 - 2 * _BITS.astype(np.float32)
 # The stretch of a text that each of its first bytes is in: they end after 64, 192, 448 ... bytes.
 _STRETCHES = np.log2(np.arange(4033) / 64 + 1).astype(np.int64)
 
@@ -249,7 +250,7 @@ def _steps(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _predictions(chunks: DataFrame) -> DataFrame:
-    """(chunk, bucket, odds): the predictions along the paths of a chunk's different pairs, which buckets keep in order."""
+    """(chunk, bucket, keys, odds): a chunk's different pairs in order, and the predictions along their paths."""
     size = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     # A bucket holds about as many pairs as a chunk.
     bucket_bits = max(_LEAST_BUCKETS, size // _CHUNK).bit_length() - 1
@@ -277,14 +278,15 @@ def _predictions(chunks: DataFrame) -> DataFrame:
         odds = _path_odds(keys, times)
         lengths = _LENGTH[(keys & np.uint64(255)).astype(np.int64)]
         first = np.cumsum(lengths) - lengths
-        for chunk, places in zip(chunks, np.split(at, np.cumsum([len(k) for k, _ in found])[:-1])):
+        for chunk, (own, _), places in zip(chunks, found, np.split(at, np.cumsum([len(k) for k, _ in found])[:-1])):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk], pa.int64()), pa.array([key[0].as_py()], pa.int64()),
-                 pa.array([odds[_steps(first[places], lengths[places])].tobytes()])], names=["chunk", "bucket", "odds"])
+                [pa.array([chunk], pa.int64()), pa.array([key[0].as_py()], pa.int64()), pa.array([own.tobytes()]),
+                 pa.array([odds[_steps(first[places], lengths[places])].tobytes()])],
+                names=["chunk", "bucket", "keys", "odds"])
 
     counted = chunks.select("chunk", "learns", "rows").mapInArrow(
         count, "bucket long, chunk long, keys binary, times binary")
-    return counted.groupBy("bucket").applyInArrow(predict, "chunk long, bucket long, odds binary")
+    return counted.groupBy("bucket").applyInArrow(predict, "chunk long, bucket long, keys binary, odds binary")
 
 
 class _Model:
@@ -330,14 +332,21 @@ def _score(texts: _Texts, docs: int, model: _Model) -> np.ndarray:
     order = np.argsort(stretch.astype(np.min_scalar_type(stretch.max())), kind="stable")
     rank = _RANK[texts.data[order]].astype(np.int64)
     lengths = _LENGTH[rank]
-    bit = _BITS.take(_steps(rank * 64, lengths), mode="wrap")
-    inputs = [model.odds.take(_steps(model.paths(keys[order]), lengths), mode="wrap") for keys in _pairs(texts)]
+    ends = np.cumsum(lengths)
+    steps, begins = np.arange(ends[-1]), lengths - ends
+
+    def along(first: np.ndarray) -> np.ndarray:
+        """The places of all steps of the paths that start at ``first``."""
+        places = np.repeat(first + begins, lengths)
+        places += steps
+        return places
+
+    sign = _SIGNS.take(along(rank * 64), mode="wrap")
+    inputs = [model.odds.take(along(model.paths(keys[order])), mode="wrap") for keys in _pairs(texts)]
     cell = np.repeat(texts.doc[order] * (_PREDICTORS + 1), lengths)
     cell += sum((x != 0).view(np.int8) for x in inputs)
-    inputs = [x.astype(np.float32) for x in inputs]
     # The weights take in the scale of the predictions.
     weights = np.full((_PREDICTORS, docs * (_PREDICTORS + 1)), 0.35 / _SCALE, dtype=np.float32)
-    sign = 1 - 2 * bit.astype(np.float32)
     edges = np.concatenate([[0], np.cumsum(np.bincount(stretch, _LENGTH[_RANK[texts.data]]).astype(np.int64))])
     total = np.zeros(docs)
     for lo, hi in zip(edges, edges[1:]):
@@ -349,7 +358,7 @@ def _score(texts: _Texts, docs: int, model: _Model) -> np.ndarray:
         seen = seen[used]
         first = np.cumsum(seen) - seen
         at = np.argsort(cell[lo:hi].astype(np.min_scalar_type(used[-1])), kind="stable")
-        signs, xs = sign[lo:hi].take(at, mode="wrap"), [x[lo:hi].take(at, mode="wrap") for x in inputs]
+        signs, xs = sign[lo:hi].take(at, mode="wrap"), [x[lo:hi].take(at, mode="wrap").astype(np.float32) for x in inputs]
         mixed = sum(np.repeat(w[used], seen) * x for w, x in zip(weights, xs)) * signs
         np.clip(mixed, -12, 12, out=mixed)
         wrong = np.exp(mixed, out=mixed)
@@ -386,8 +395,9 @@ def score(docs: DataFrame, learns: Column, text_col: str = "text") -> DataFrame:
         common_words, word_counts = shared.value
         common = np.log10(word_counts + 0.1) - norm
         table = _unpacked(chunk["rows"][0].as_buffer())
-        odds = [np.frombuffer(x.as_buffer(), dtype=np.int8) for x in predictions.sort_by("bucket")["odds"]]
-        model = _Model(_different_pairs(table.columns[-1].to_pylist())[0], np.concatenate(odds))
+        order = np.argsort(predictions["bucket"].to_numpy())
+        model = _Model(*[np.concatenate([np.frombuffer(predictions[name][int(i)].as_buffer(), dtype=kind) for i in order])
+                         for name, kind in (("keys", np.uint64), ("odds", np.int8))])
         n = table.num_rows
         results = np.zeros((5, n))
         rare: list[list[int]] = [[]] * n
