@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,6 +250,24 @@ def _steps(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + lengths, lengths)
 
 
+def _small(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _values(data: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data.as_buffer()), dtype=kind)
+
+
+def _small_keys(keys: np.ndarray) -> bytes:
+    """Ordered keys as their differences, whose bytes of the same weight stand together."""
+    return _small(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+
+
+def _keys(data: pa.Scalar) -> np.ndarray:
+    parts = _values(data, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(parts).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _predictions(chunks: DataFrame) -> DataFrame:
     """(chunk, bucket, keys, odds): a chunk's different pairs in order, and the predictions along their paths."""
     size = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
@@ -261,7 +280,7 @@ def _predictions(chunks: DataFrame) -> DataFrame:
             for chunk, learns, rows in zip(*(batch.column(i) for i in range(3))):
                 keys, times = _different_pairs(_unpacked(rows.as_buffer()).columns[-1].to_pylist())
                 cuts = np.searchsorted(keys, edges)
-                found = [(b, k.tobytes(), (n * learns.as_py()).tobytes())
+                found = [(b, _small_keys(k), _small(n * learns.as_py()))
                          for b, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(times, cuts))) if len(k)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f[0] for f in found], pa.int64()), pa.array([chunk.as_py()] * len(found), pa.int64()),
@@ -272,7 +291,7 @@ def _predictions(chunks: DataFrame) -> DataFrame:
         chunks, found = [], []
         for batch in batches:
             chunks += batch.column("chunk").to_pylist()
-            found += [(np.frombuffer(k.as_buffer(), dtype=np.uint64), np.frombuffer(n.as_buffer(), dtype=np.int64))
+            found += [(_keys(k), _values(n, np.int64))
                       for k, n in zip(batch.column("keys"), batch.column("times"))]
         keys, times, at = _added_up(found)
         odds = _path_odds(keys, times)
@@ -280,8 +299,8 @@ def _predictions(chunks: DataFrame) -> DataFrame:
         first = np.cumsum(lengths) - lengths
         for chunk, (own, _), places in zip(chunks, found, np.split(at, np.cumsum([len(k) for k, _ in found])[:-1])):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk], pa.int64()), pa.array([key[0].as_py()], pa.int64()), pa.array([own.tobytes()]),
-                 pa.array([odds[_steps(first[places], lengths[places])].tobytes()])],
+                [pa.array([chunk], pa.int64()), pa.array([key[0].as_py()], pa.int64()), pa.array([_small_keys(own)]),
+                 pa.array([_small(odds[_steps(first[places], lengths[places])])])],
                 names=["chunk", "bucket", "keys", "odds"])
 
     counted = chunks.select("chunk", "learns", "rows").mapInArrow(
@@ -396,8 +415,8 @@ def score(docs: DataFrame, learns: Column, text_col: str = "text") -> DataFrame:
         common = np.log10(word_counts + 0.1) - norm
         table = _unpacked(chunk["rows"][0].as_buffer())
         order = np.argsort(predictions["bucket"].to_numpy())
-        model = _Model(*[np.concatenate([np.frombuffer(predictions[name][int(i)].as_buffer(), dtype=kind) for i in order])
-                         for name, kind in (("keys", np.uint64), ("odds", np.int8))])
+        model = _Model(np.concatenate([_keys(predictions["keys"][int(i)]) for i in order]),
+                       np.concatenate([_values(predictions["odds"][int(i)], np.int8) for i in order]))
         n = table.num_rows
         results = np.zeros((5, n))
         rare: list[list[int]] = [[]] * n
