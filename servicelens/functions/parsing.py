@@ -27,29 +27,19 @@ COST_TYPE = "decimal(19,4)"
 # Sum type of costs: 10 more integer digits, so totals never overflow.
 SPEND_TYPE = "decimal(29,4)"
 
-_MICROS_PER_DAY = 86_400_000_000
-
 
 def parse_timestamp(c: Column) -> Column:
     """Read typed date text as a TIMESTAMP_NTZ; anything else is null.
 
-    The text's shape (with valid clock ranges) is checked first; the date
-    part is then parsed as a calendar date, so impossible dates such as
-    31/02/2024 give null rather than rolling over, and the clock time is
-    added as seconds.  No time zone is involved at any step.
+    The text's shape (with valid clock ranges) is checked first; day-first text is
+    then written as ISO text and cast, so impossible dates such as 31/02/2024 give
+    null rather than rolling over.  No time zone is involved at any step.  The
+    expression is small on purpose: the JVM does not compile very large generated
+    methods, and rows then take many times as long.
     """
     text = strip(c)
-    day = F.substring_index(text, " ", 1)
-    clock = F.split(F.substring_index(text, " ", -1), ":")
-
-    def part(i: int) -> Column:
-        return F.coalesce(F.try_element_at(clock, F.lit(i)).try_cast("int"), F.lit(0))
-
-    seconds = F.when(F.instr(text, " ") > 0, part(1) * 3600 + part(2) * 60 + part(3)).otherwise(F.lit(0))
-    date = F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_date(day, "d/M/yyyy")).when(
-        text.rlike(ISO_PATTERN), F.try_to_date(day, "yyyy-MM-dd")
-    )
-    return F.timestamp_add("SECOND", seconds, date.cast("timestamp_ntz"))
+    iso = F.regexp_replace(text, r"^(\d+)/(\d+)/(\d+)", "$3-$2-$1")
+    return F.when(text.rlike(f"{DAY_FIRST_PATTERN}|{ISO_PATTERN}"), iso.try_cast("timestamp_ntz"))
 
 
 def cost_value(c: Column) -> Column:
@@ -87,8 +77,8 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def repair_days(start: Column, end: Column) -> Column:
     """Whole 24-hour days from start to end; 0 when negative, null when either is null."""
-    micros = micros_between(start, end)
-    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("bigint")
+    # The parts of an interval are cut towards 0, so a negative one gives no positive days.
+    days = F.extract(F.lit("DAY"), end - start).cast("bigint")
     return F.when(days < 0, F.lit(0).cast("bigint")).otherwise(days)
 
 

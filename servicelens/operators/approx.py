@@ -30,13 +30,14 @@ def repair_days_quantiles(clean: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median, 90th and 99th percentile of repair days per asset class.
 
     ``percentile_approx`` returns values that occur in the data, with rank
-    error at most ``1/accuracy`` of the group's size.
+    error at most ``1/accuracy`` of the group's size.  Both aggregates skip
+    nulls; a filter on the derived days would parse every date once more for each use.
     """
     q = F.percentile_approx("repair_days", [0.5, 0.9, 0.99], accuracy)
     return (
-        clean.where(F.col("repair_days").isNotNull())
-        .groupBy("asset_class")
-        .agg(F.count(F.lit(1)).alias("repaired"), q.alias("_q"))
+        clean.groupBy("asset_class")
+        .agg(F.count("repair_days").alias("repaired"), q.alias("_q"))
+        .where(F.col("repaired") > 0)
         .select(
             "asset_class",
             "repaired",

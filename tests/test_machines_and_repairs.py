@@ -72,3 +72,10 @@ def test_finds_the_best_of_all_pairs(spark, vocabulary):
             if best:
                 expected[i] = best
     assert _similar(spark, rows) == expected
+
+
+def test_repair_quantiles_read_each_date_once_per_row(spark, sf0001):
+    from servicelens.plans.history import approx_repair_days_quantiles
+
+    plan = approx_repair_days_quantiles(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
