@@ -59,9 +59,8 @@ class Snapshot:
     def rebuild(self) -> int:
         """Write a new build now and return its build time."""
         built_at = int(self.clock() * 1000)
-        # One set of files for each partition value, not one for each task; large values are split.
-        rows = self.build().select(*self.columns).hint("rebalance", self.partition_by)
-        rows.write.mode("errorifexists").partitionBy(self.partition_by).parquet(
+        # Tasks write the rows where they are: dealing them out by value would shuffle the whole table once more.
+        self.build().select(*self.columns).write.mode("errorifexists").partitionBy(self.partition_by).parquet(
             f"{self.root}/v={built_at}"
         )
         return built_at

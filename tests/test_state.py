@@ -318,3 +318,13 @@ def test_view_jobs_read_the_feed_once(spark, sf0001):
     view = dashboard.default_view(spark, sf0001)
     assert not any("service_requests" in f for f in view.inputFiles())
     assert set(view.inputFiles()) == set(dashboard.default_view(spark, sf0001).inputFiles())
+
+
+def test_a_snapshot_is_written_without_dealing_out_its_rows(spark, scratch_dir):
+    from pathlib import Path
+
+    from servicelens.sources.snapshot import Snapshot
+
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "2024 AS year")
+    assert Snapshot(spark, f"{scratch_dir}/s", lambda: rows, ["id", "year"]).get().count() == 40
+    assert len(list(Path(scratch_dir).glob("s/v=*/year=2024/*.parquet"))) == 4
