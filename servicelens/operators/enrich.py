@@ -7,9 +7,9 @@ the left joins never duplicate a request.
 
 Join strategy: the fixed lookups (locations, categories, facilities) are
 broadcast, their size being bounded by the business.  Employees, accounts
-and machines grow with the feed.  While their size in bytes is below the
-session's broadcast threshold they are joined directly, and Spark broadcasts
-them unless adaptive execution measures otherwise.  Beyond that their labels
+and machines grow with the feed, but far more slowly.  While each of them has
+at most 16 MB (or the session's broadcast threshold, if greater) they are
+broadcast too.  Beyond that their labels
 are resolved on narrow key rows and joined back on the request id, so however
 large they get, the wide request rows (with their long descriptions) are
 shuffled only once, by the deduplication.
@@ -32,6 +32,8 @@ WIDE_COLUMNS = [
     "assigned",
 ]
 OPTIONAL_LABELS = ("machine", "repairer", "facility")
+# Bytes of files up to which a growing lookup is broadcast; some hundred bytes of memory a row.
+BROADCAST_BYTES = 16 << 20
 
 
 def people(employees: DataFrame) -> DataFrame:
@@ -86,31 +88,32 @@ def _role_labels(current: DataFrame, t: Tables, optional: set[str]) -> DataFrame
 
 
 def direct_joins_suit(t: Tables, optional: set[str]) -> bool:
-    """Whether every growing lookup that the join needs is small enough for Spark to broadcast it."""
+    """Whether every growing lookup that the join needs is small enough to broadcast; never if the session forbids it."""
     lookups = [t.employees, t.user_accounts, *([t.machines] if "machine" in optional else [])]
     limit = t.employees.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return all(int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit for df in lookups)
+    return limit > 0 and all(
+        int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max(limit, BROADCAST_BYTES) for df in lookups)
 
 
 def _direct_labels(df: DataFrame, t: Tables, optional: set[str]) -> DataFrame:
-    """Join the growing lookups straight onto the requests."""
+    """Broadcast the growing lookups straight onto the requests."""
     persons = people(t.employees)
     users = t.user_accounts.join(persons, "employee_id", "inner").select("user_id", F.col("person").alias("user_name"))
     df = (
-        df.join(_role(persons, "reporter_id", "reporter"), "reporter_id", "inner")
-        .join(_role(persons, "owner_id", "owner"), "owner_id", "inner")
-        .join(users, "user_id", "inner")
+        df.join(F.broadcast(_role(persons, "reporter_id", "reporter")), "reporter_id", "inner")
+        .join(F.broadcast(_role(persons, "owner_id", "owner")), "owner_id", "inner")
+        .join(F.broadcast(users), "user_id", "inner")
     )
     if "repairer" in optional:
-        df = df.join(_role(persons, "repairer_id", "repairer"), "repairer_id", "left")
+        df = df.join(F.broadcast(_role(persons, "repairer_id", "repairer")), "repairer_id", "left")
     if "machine" in optional:
         machines = t.machines.select("machine_id", label(F.col("asset_no"), F.col("specification")).alias("machine"))
-        df = df.join(machines, "machine_id", "left")
+        df = df.join(F.broadcast(machines), "machine_id", "left")
     return df
 
 
 def wide_requests(current: DataFrame, t: Tables, optional: Iterable[str] = OPTIONAL_LABELS,
-                  direct: bool | None = None) -> DataFrame:
+                  direct: bool | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """One labelled row per current request that has all required lookups.
 
     ``optional`` names the optional labels to join; the others are left null.
@@ -120,6 +123,7 @@ def wide_requests(current: DataFrame, t: Tables, optional: Iterable[str] = OPTIO
     narrow key rows (:func:`_role_labels`) and joined back on ``request_id``,
     which the requests are already partitioned by after deduplication, so the
     wide request rows are not shuffled again.  By default their size decides.
+    ``keep`` names further columns of ``current`` to carry along.
     """
     optional = set(optional)
     locations = F.broadcast(t.locations.select("location_id", F.col("name").alias("location")))
@@ -141,4 +145,4 @@ def wide_requests(current: DataFrame, t: Tables, optional: Iterable[str] = OPTIO
         df = df.join(facilities, "facility_id", "left")
     else:
         df = df.withColumn("facility", F.lit(None).cast("string"))
-    return df.select(*WIDE_COLUMNS)
+    return df.select(*WIDE_COLUMNS, *keep)

@@ -62,3 +62,17 @@ def test_validation_finds_the_same_problems_without_broadcasting_lookups(spark,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
         found.append(sorted(map(str, validate_requests(current, t).collect())))
     assert found[0] == found[1] != []
+
+
+def test_lookups_above_the_threshold_of_a_session_are_still_broadcast(spark, sf0001):
+    from servicelens.operators.enrich import wide_requests
+    from servicelens.sources.tables import read_tables
+
+    t = read_tables(spark, sf0001)
+    shuffles, limit = [], spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for own in ("1", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
+        plan = wide_requests(t.service_requests, t, ("machine",))._jdf.queryExecution().executedPlan().toString()
+        shuffles.append(plan.count("Exchange hashpartitioning(request_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert shuffles[0] == 0 < shuffles[1]
