@@ -30,8 +30,8 @@ CLEAN_SCHEMA = (
 )
 
 
-def clean(wide: DataFrame, class_rules=rules.ASSET_CLASS_RULES) -> DataFrame:
-    """Clean a wide request table: typed dates and cost, repair days, calendar, asset class."""
+def clean(wide: DataFrame, class_rules=rules.ASSET_CLASS_RULES, keep: Iterable[str] = ()) -> DataFrame:
+    """Clean a wide request table: typed dates and cost, repair days, calendar, asset class; ``keep`` names further columns."""
     serviced = parse_timestamp(F.col("serviced_at"))
     delivered = parse_timestamp(F.col("delivered_at"))
     cal = calendar_columns(F.col("registered_at"))
@@ -49,7 +49,7 @@ def clean(wide: DataFrame, class_rules=rules.ASSET_CLASS_RULES) -> DataFrame:
         cal["month_start"].alias("month_start"),
         asset_class(F.col("category"), class_rules).alias("asset_class"),
     )
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *keep)
 
 
 def clean_requests(t: Tables, optional: Iterable[str] = OPTIONAL_LABELS) -> DataFrame:

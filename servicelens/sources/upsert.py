@@ -62,13 +62,22 @@ class UpsertTable:
         rows = self.spark.read.schema("batch long").parquet(f"{self.root}/merged/upto={upto}")
         return [r["batch"] for r in rows.select("batch").collect()]
 
-    def merge(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Upsert ``rows`` as batch ``batch`` (default: the next number); returns the batch number."""
+    def merge(self, rows: DataFrame, batch: int | None = None, unique: bool = False) -> int:
+        """Upsert ``rows`` as batch ``batch`` (default: the next number); returns the batch number.
+
+        ``unique`` says that no two rows share a key, which saves a shuffle.
+        """
         batch = self.next_batch() if batch is None else batch
-        reduced = latest_versions(rows.select(*self.schema.fieldNames()), self.key, self.version, self.newest)
+        reduced = rows.select(*self.schema.fieldNames())
+        if not unique:
+            reduced = latest_versions(reduced, self.key, self.version, self.newest)
         reduced.write.mode("overwrite").parquet(f"{self._delta}/batch={batch}")
         return batch
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one upsert batch, one per key."""
+        return self.spark.read.schema(self.schema).parquet(f"{self._delta}/batch={batch}")
+
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """One winning row per key, counting batches up to ``as_of`` (default: all).
 
@@ -87,7 +96,8 @@ class UpsertTable:
             paths = [f"{self._delta}/batch={b}" for b in others]
             parts.append(self.spark.read.schema(self.schema).parquet(*paths))
         if not parts:
-            return self.spark.createDataFrame([], self.schema)
+            # The filter tells Spark that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
@@ -95,6 +105,9 @@ class UpsertTable:
             low, high = keys.agg(F.min(self.key), F.max(self.key)).first()
             union = union.where(F.col(self.key).between(F.lit(low), F.lit(high)))
             union = union.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        if (upto is not None) + len(others) == 1:
+            # A single folder has one row per key.
+            return union
         return latest_versions(union, self.key, self.version, self.newest)
 
     def compact(self) -> int | None:
@@ -111,19 +124,20 @@ class UpsertTable:
         return upto
 
 
-def changed_rows(table: UpsertTable, incoming: DataFrame, before: int) -> tuple[DataFrame, DataFrame]:
-    """Rows an upsert replaces and the rows replacing them.
+def changed_rows(table: UpsertTable, incoming: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+    """Upsert ``incoming`` as batch ``batch``; return the rows that it replaces and the rows replacing them.
 
-    ``incoming`` is reduced to one row per key; it is compared with the
-    table as of batch ``before``.  Returns ``(old, new)``: the stored rows
+    The batch is reduced to one row per key once, as it is stored, and read
+    from there.  It is compared with the table as of the batch before it, so
+    a repeated batch gives the same.  Returns ``(old, new)``: the stored rows
     that lose (empty for new keys) and the incoming rows that win.
     """
     key, version = table.key, table.version
-    cols = table.schema.fieldNames()
-    batch = latest_versions(incoming.select(*cols), key, version, table.newest)
-    stored = table.read(as_of=before, keys=batch.select(key))
+    table.merge(incoming, batch)
+    rows = table.read_batch(batch)
+    stored = table.read(as_of=batch - 1, keys=rows.select(key))
     old_v = stored.select(key, F.col(version).alias("_old_v"))
-    cand = batch.join(old_v, key, "left")
+    cand = rows.join(old_v, key, "left")
     better = (F.col(version) > F.col("_old_v")) if table.newest else (F.col(version) < F.col("_old_v"))
     winners = cand.where(F.col("_old_v").isNull() | better).drop("_old_v")
     losers = stored.join(winners.select(key), key, "left_semi")

@@ -58,7 +58,6 @@ class RetractingAggregate:
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={last}")
 
     def apply(self, current: UpsertTable, batch: DataFrame, batch_id: int) -> None:
-        """One micro-batch: record the change against the table before it, then upsert the table."""
-        old, new = changed_rows(current, batch, before=batch_id - 1)
+        """One micro-batch: upsert the table, and record the change against the table before it."""
+        old, new = changed_rows(current, batch, batch_id)
         self.record(old, new, batch_id)
-        current.merge(batch, batch_id)

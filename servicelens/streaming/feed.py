@@ -56,16 +56,10 @@ def run_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], chec
     """Start ``apply(micro_batch, batch_id)`` over ``stream`` with progress kept at ``checkpoint``.
 
     Without ``processing_time`` the query processes everything available and
-    stops (``availableNow``); with it, it runs on that timer until stopped.
+    stops (``availableNow``); with it, it runs on that timer until stopped.  ``apply``
+    should read the micro-batch once: each action reads its files again.
     """
-    def guarded(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(guarded).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)

@@ -105,12 +105,11 @@ def start_urgent_alerts(spark: SparkSession, source: str, work_dir: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         urgent = batch.where(urgency_level(F.col("urgency_raw")) == rules.URGENT)
-        later, first = changed_rows(alerts, urgent, before=batch_id - 1)
+        later, first = changed_rows(alerts, urgent, batch_id)
         raised = first.join(later, "request_id", "left_anti")
         raised.select("request_id", F.col("updated_at").alias("first_urgent_at"), "location_id").write.mode(
             "overwrite"
         ).parquet(f"{work_dir}/raised/batch={batch_id}")
-        alerts.merge(urgent, batch_id)
         maybe_compact(alerts, batch_id)
 
     query = run_batches(
@@ -144,19 +143,15 @@ def start_snapshot_refresh(spark: SparkSession, source: str, t: Tables, work_dir
     cleaned = UpsertTable(spark, f"{work_dir}/cleaned", cleaned_schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _, new = changed_rows(current, batch, before=batch_id - 1)
-        kept = clean(wide_requests(new, t)).join(new.select("request_id", "updated_at"), "request_id")
-        kept = kept.withColumn("_present", F.lit(True))
-        dropped = new.join(kept.select("request_id"), "request_id", "left_anti").select(
-            "request_id", "updated_at"
-        )
+        _, new = changed_rows(current, batch, batch_id)
+        kept = clean(wide_requests(new, t, keep=["updated_at"]), keep=["updated_at"]).withColumn("_present", F.lit(True))
+        dropped = new.select("request_id", "updated_at").join(kept.select("request_id"), "request_id", "left_anti")
         gone = dropped.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in cleaned_schema.fields
               if f.name not in ("request_id", "updated_at", "_present")],
             "request_id", "updated_at", F.lit(False).alias("_present"),
         )
-        cleaned.merge(kept.select(*_CLEAN_VERSIONED).unionByName(gone.select(*_CLEAN_VERSIONED)), batch_id)
-        current.merge(batch, batch_id)
+        cleaned.merge(kept.select(*_CLEAN_VERSIONED).unionByName(gone.select(*_CLEAN_VERSIONED)), batch_id, unique=True)
         maybe_compact(cleaned, batch_id)
         maybe_compact(current, batch_id)
 

@@ -11,7 +11,7 @@ import pytest
 from servicelens.plans import changes
 from servicelens.plans.reference import reference_sql
 from servicelens.sources.schemas import SERVICE_REQUESTS
-from servicelens.sources.upsert import UpsertTable
+from servicelens.sources.upsert import UpsertTable, changed_rows
 from servicelens.streaming import jobs
 from servicelens.streaming.jobs import start_request_changes
 from tests.compare import assert_same_rows
@@ -328,3 +328,16 @@ def test_a_snapshot_is_written_without_dealing_out_its_rows(spark, scratch_dir):
     rows = spark.range(0, 40, 1, 4).selectExpr("id", "2024 AS year")
     assert Snapshot(spark, f"{scratch_dir}/s", lambda: rows, ["id", "year"]).get().count() == 40
     assert len(list(Path(scratch_dir).glob("s/v=*/year=2024/*.parquet"))) == 4
+
+
+def test_a_batch_is_reduced_to_one_row_per_key_only_once(spark, scratch_dir):
+    schema = "request_id long, folio string, updated_at long"
+    table = UpsertTable(spark, f"{scratch_dir}/t", spark.createDataFrame([], schema).schema)
+    old, new = changed_rows(table, spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], schema), 0)
+    assert old.isEmpty() and sorted(r.folio for r in new.collect()) == ["b", "c"]
+    for rows in (new, table.read()):
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    for _ in range(2):  # a repeated batch gives the same
+        old, new = changed_rows(table, spark.createDataFrame([(1, "late", 1), (2, "d", 2), (3, "e", 1)], schema), 1)
+        assert [r.folio for r in old.collect()] == ["c"] and sorted(r.folio for r in new.collect()) == ["d", "e"]
+    assert sorted(r.folio for r in table.read().collect()) == ["b", "d", "e"]
