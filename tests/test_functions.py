@@ -289,3 +289,8 @@ def test_elapsed_time_before_1970_and_with_fractions(spark):
                                "a timestamp_ntz, b timestamp_ntz")
     row = df.select(wall_clock_micros(F.col("a")), micros_between(F.col("a"), F.col("b"))).first()
     assert tuple(row) == (-500000, 750000)
+
+
+def test_a_date_is_stripped_no_more_than_twice(spark):
+    plan = one_col(spark, ["1/2/2024"]).repartition(1).select(parse_timestamp(F.col("s")))._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("trim(") <= 2
