@@ -8,8 +8,8 @@ a text goes on, so each text adapts them to itself.
 
 What is learned grows with the corpus and stays distributed.  Texts are packed into chunks.  Each chunk sends its
 different pairs of context and byte, with their counts, to the bucket of the context; the bucket adds up all chunks and
-returns to each its own pairs with their predictions.  Word counts are joined, but for words so frequent that their number
-is bounded; those are sent to every task.
+returns to each its own pairs with their predictions.  A word's count is that of its end after all of its bytes, which the
+same buckets know.
 """
 
 from __future__ import annotations
@@ -25,18 +25,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicelens.llm.words import joined_bytes, mix, text_slices, word_hashes, word_spans
+from servicelens.llm.words import joined_bytes, mix, text_slices, word_spans
 from servicelens.session import checkpointed
 
 ORDERS = (2, 3, 4)
 _PREDICTORS = len(ORDERS) + 1  # the last one is that of the word so far
 _SCALE = 12  # predictions are kept in whole twelfths
-_FREQUENT = 1 << 19  # most words that are sent to every task
 _RATE = 0.006
 _SLICE = 1 << 17  # bytes scored at once, so that they stay in the processor's cache
 _COUNTED = 1 << 21  # bytes counted at once
 _CHUNK = 1 << 24  # bytes of text that share one request for predictions
 _LEAST_BUCKETS = 64
+_LEVEL = 3  # of compression
 # Bytes by falling frequency in European languages; the accented letters share their first byte.
 _COMMON = " enatirhosdlu\xc3cmpgwfb.,vyqzkjx\n"
 
@@ -69,26 +69,23 @@ def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 
 _RANK, _LENGTH, _NODES, _BITS = _prefix_code()
-_SIGNS = 1 - 2 * _BITS.astype(np.float32)
+_OF_WORD = np.uint64(256)  # set in the keys of the word predictor, clear in all others
 # The stretch of a text that each of its first bytes is in: they end after 64, 192, 448 ... bytes.
 _STRETCHES = np.log2(np.arange(4033) / 64 + 1).astype(np.int64)
 
 
 @dataclass
 class _Texts:
-    """Texts as scored: their bytes, which text each byte is of, and its place there; with word hashes."""
+    """Texts as scored: their bytes, which text each byte is of, and its place there."""
 
     data: np.ndarray
     doc: np.ndarray
     place: np.ndarray
-    hashes: np.ndarray
-    first_word: np.ndarray
 
 
 def _prepare(group: list[bytes]) -> _Texts:
     data, begins = joined_bytes(group)
     starts, ends = word_spans(data)
-    hashes = word_hashes(data, starts, ends)
     first_word = np.searchsorted(starts, begins)
     kept = np.zeros(len(data), dtype=bool)
     inside = np.zeros(len(data) + 1, dtype=np.int8)
@@ -103,7 +100,7 @@ def _prepare(group: list[bytes]) -> _Texts:
     places = np.flatnonzero(kept)
     first = np.searchsorted(places, begins)
     doc = np.repeat(np.arange(len(group)), np.diff(first))
-    return _Texts(data[places], doc, np.arange(len(places)) - first[doc], hashes, first_word)
+    return _Texts(data[places], doc, np.arange(len(places)) - first[doc])
 
 
 def _words_so_far(data: np.ndarray) -> np.ndarray:
@@ -122,7 +119,10 @@ def _words_so_far(data: np.ndarray) -> np.ndarray:
 
 
 def _pairs(texts: _Texts) -> np.ndarray:
-    """For each predictor and byte a key of context and byte: 56 mixed bits of the context, then the byte's rank."""
+    """For each predictor and byte a key of context and byte.
+
+    It has 55 mixed bits of the context, whether that is the word so far, and the byte's rank.
+    """
     data, place = texts.data, texts.place
     contexts, total, done = [], np.zeros(len(data), dtype=np.uint64), 0
     for k in ORDERS:
@@ -134,31 +134,15 @@ def _pairs(texts: _Texts) -> np.ndarray:
         done = k
         contexts.append(total | np.uint64(k << 56))
     contexts.append(_words_so_far(data))
-    return mix(np.stack(contexts)) & np.uint64(2**64 - 256) | _RANK[data]
+    keys = mix(np.stack(contexts)) & np.uint64(2**64 - 512) | _RANK[data]
+    keys[-1] |= _OF_WORD
+    return keys
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """(hash, n) of every word in all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, at = np.unique(np.concatenate([w for w, _ in held]), return_inverse=True)
-            return keys, np.bincount(at, np.concatenate([n for _, n in held])).astype(np.int64)
-
-        for batch in batches:
-            for _, group in text_slices(batch.column(0).to_pylist()):
-                data, _ = joined_bytes(group)
-                hashes = word_hashes(data, *word_spans(data)).view(np.int64)
-                held.append(np.unique(hashes, return_counts=True))
-                if len(held) >= 8:
-                    held = [merged()]
-                    if len(held[0][0]) > 1_000_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in held.pop()], names=["hash", "n"])
-        if held:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names=["hash", "n"])
-
-    return docs.mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+def _word_ends(keys: np.ndarray) -> np.ndarray:
+    """Which keys are those of a word and its end; the end of a text without words counts as one of an empty word."""
+    own = keys & np.uint64(511)
+    return (own == _OF_WORD | _RANK[32]) | (own == _OF_WORD | _RANK[10])
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -172,7 +156,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 
         def chunk(learns: bool) -> pa.RecordBatch:
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, held[learns][0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=_LEVEL))
+            with pa.ipc.new_stream(sink, held[learns][0].schema, options=options) as out:
                 for part in held[learns]:
                     out.write_batch(part)
             row = [pa.array([learns]), pa.array([sizes[learns]], pa.int64()), pa.array([sink.getvalue().to_pybytes()])]
@@ -205,9 +190,29 @@ def _unpacked(rows: bytes) -> pa.Table:
 
 
 def _added_up(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different keys in order, their summed counts, and where each given key is among them."""
-    keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in found]), len(keys)).astype(np.int64), at
+    """The different keys in order, their summed counts, and where each given key is among them.
+
+    The keys of each part are in order, so that a stable sort only has to merge them.
+    """
+    if not found:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    keys = np.concatenate([k for k, _ in found])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    starts = np.flatnonzero(new)
+    at = np.empty(len(keys), dtype=np.int64)
+    at[order] = np.cumsum(new) - 1
+    return keys[starts], np.add.reduceat(np.concatenate([n for _, n in found])[order], starts), at
+
+
+def _counted(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and how often each occurs."""
+    keys = np.concatenate(held)
+    keys.sort()
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], np.diff(starts, append=len(keys))
 
 
 def _different_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -216,15 +221,15 @@ def _different_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     for _, group in text_slices(texts, _SLICE):
         held.append(_pairs(_prepare(group)).ravel())
         if sum(map(len, held)) >= _COUNTED * _PREDICTORS:
-            counted.append(np.unique(np.concatenate(held), return_counts=True))
+            counted.append(_counted(held))
             held = []
     if held:
-        counted.append(np.unique(np.concatenate(held), return_counts=True))
-    return _added_up(counted)[:2]
+        counted.append(_counted(held))
+    return counted[0] if len(counted) == 1 else _added_up(counted)[:2]
 
 
 def _path_odds(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Log odds of a set bit at each step of each pair's path, in whole twelfths; 0 where training has no such context.
+    """Log odds of the path's own bit at each step of each pair's path, in whole twelfths; 0 for contexts not in training.
 
     ``keys`` are in order, so the pairs of a context that pass the same node are neighbours.
     """
@@ -240,10 +245,37 @@ def _path_odds(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
         seen, ones = np.add.reduceat(times[at], starts), np.add.reduceat(times[at] * bit, starts)
         value = np.rint(np.log((ones + 0.02) / (seen - ones + 0.02)) * _SCALE).clip(-127, 127).astype(np.int8)
         value[(value == 0) & (seen > 0)] = 1
-        odds[first[at] + step] = np.repeat(value, np.diff(starts, append=len(at)))
+        value = np.repeat(value, np.diff(starts, append=len(at)))
+        odds[first[at] + step] = np.where(bit, value, -value)
     return odds
 
 
+def _word_totals(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, int]:
+    """For each pair that ends a word, how often the word occurs, else 0; and the number of different words that do.
+
+    ``keys`` are in order, so both ends a word may have, a space and the end of the text, are neighbours among the ends.
+    """
+    totals = np.zeros(len(keys), dtype=np.int64)
+    ends = np.flatnonzero(_word_ends(keys))
+    if not len(ends):
+        return totals, 0
+    word = keys[ends] >> np.uint64(9)
+    starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+    sums = np.add.reduceat(times[ends], starts)
+    totals[ends] = np.repeat(sums, np.diff(starts, append=len(ends)))
+    return totals, int(np.count_nonzero(sums[word[starts] > 0]))
+
+
+def _shortened(keys: np.ndarray) -> tuple[np.ndarray, int]:
+    """Ordered keys with the fewest leading bytes that still tell them apart, and the mask that leaves these."""
+    for kept in (24, 32, 40, 48):
+        mask = 2**64 - 2**(64 - kept) + 511
+        short = keys & np.uint64(mask)
+        if (short[1:] > short[:-1]).all():
+            return short, mask
+    return keys, 2**64 - 1
+
+
 def _steps(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places ``first``, ``first + 1`` ... of as many steps as each path has."""
     ends = np.cumsum(lengths)
@@ -251,25 +283,37 @@ def _steps(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _small(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    return zstandard.compress(values.tobytes(), _LEVEL)
 
 
 def _values(data: pa.Scalar, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data.as_buffer()), dtype=kind)
 
 
+def _small_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers with their bytes of the same weight together."""
+    return _small(values.view(np.uint8).reshape(-1, 8).T)
+
+
+def _numbers(data: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(_values(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _small_keys(keys: np.ndarray) -> bytes:
-    """Ordered keys as their differences, whose bytes of the same weight stand together."""
-    return _small(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+    """Ordered keys as their differences."""
+    return _small_numbers(np.diff(keys, prepend=np.uint64(0)))
 
 
 def _keys(data: pa.Scalar) -> np.ndarray:
-    parts = _values(data, np.uint8).reshape(8, -1).T
-    return np.cumsum(np.ascontiguousarray(parts).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_numbers(data), dtype=np.uint64)
 
 
 def _predictions(chunks: DataFrame) -> DataFrame:
-    """(chunk, bucket, keys, odds): a chunk's different pairs in order, and the predictions along their paths."""
+    """(chunk, bucket, mask, keys, odds, totals, words): a chunk's different pairs in order and the predictions along their paths.
+
+    ``keys`` are cut by ``mask``.  ``totals`` are the counts of the words that pairs end; ``words`` add up to the number of
+    different words in training.
+    """
     size = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     # A bucket holds about as many pairs as a chunk.
     bucket_bits = max(_LEAST_BUCKETS, size // _CHUNK).bit_length() - 1
@@ -280,7 +324,7 @@ def _predictions(chunks: DataFrame) -> DataFrame:
             for chunk, learns, rows in zip(*(batch.column(i) for i in range(3))):
                 keys, times = _different_pairs(_unpacked(rows.as_buffer()).columns[-1].to_pylist())
                 cuts = np.searchsorted(keys, edges)
-                found = [(b, _small_keys(k), _small(n * learns.as_py()))
+                found = [(b, _small_keys(k), _small_numbers(n * learns.as_py()))
                          for b, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(times, cuts))) if len(k)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f[0] for f in found], pa.int64()), pa.array([chunk.as_py()] * len(found), pa.int64()),
@@ -291,35 +335,49 @@ def _predictions(chunks: DataFrame) -> DataFrame:
         chunks, found = [], []
         for batch in batches:
             chunks += batch.column("chunk").to_pylist()
-            found += [(_keys(k), _values(n, np.int64))
+            found += [(_keys(k), _numbers(n).view(np.int64))
                       for k, n in zip(batch.column("keys"), batch.column("times"))]
         keys, times, at = _added_up(found)
         odds = _path_odds(keys, times)
         lengths = _LENGTH[(keys & np.uint64(255)).astype(np.int64)]
         first = np.cumsum(lengths) - lengths
+        totals, words = _word_totals(keys, times)
         for chunk, (own, _), places in zip(chunks, found, np.split(at, np.cumsum([len(k) for k, _ in found])[:-1])):
+            short, mask = _shortened(own)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([chunk], pa.int64()), pa.array([key[0].as_py()], pa.int64()), pa.array([_small_keys(own)]),
-                 pa.array([_small(odds[_steps(first[places], lengths[places])])])],
-                names=["chunk", "bucket", "keys", "odds"])
+                [pa.array([chunk], pa.int64()), pa.array([key[0].as_py()], pa.int64()), pa.array([mask - 2**64], pa.int64()),
+                 pa.array([_small_keys(short)]), pa.array([_small(odds[_steps(first[places], lengths[places])])]),
+                 pa.array([_small_numbers(totals[places[_word_ends(own)]])]), pa.array([words], pa.int64())],
+                names=["chunk", "bucket", "mask", "keys", "odds", "totals", "words"])
+            words = 0
 
     counted = chunks.select("chunk", "learns", "rows").mapInArrow(
         count, "bucket long, chunk long, keys binary, times binary")
-    return counted.groupBy("bucket").applyInArrow(predict, "chunk long, bucket long, keys binary, odds binary")
+    return counted.groupBy("bucket").applyInArrow(
+        predict, "chunk long, bucket long, mask long, keys binary, odds binary, totals binary, words long").withColumn(
+        "bucket_bits", F.lit(bucket_bits))
 
 
 class _Model:
-    """The predictions for all pairs of a chunk."""
-
-    def __init__(self, keys: np.ndarray, odds: np.ndarray) -> None:
-        self.keys, self.odds = keys, odds
-        lengths = _LENGTH[(keys & np.uint64(255)).astype(np.int64)]
+    """The predictions for all pairs of a chunk, and the counts of its words."""
+
+    def __init__(self, predictions: pa.Table) -> None:
+        rows = predictions.sort_by("bucket").combine_chunks()
+        self.keys = np.concatenate([_keys(k) for k in rows["keys"]])
+        self.odds = np.concatenate([_values(x, np.int8) for x in rows["odds"]])
+        self.totals = np.zeros(len(self.keys), dtype=np.int64)
+        self.totals[_word_ends(self.keys)] = np.concatenate([_numbers(n).view(np.int64) for n in rows["totals"]])
+        bits = rows["bucket_bits"][0].as_py()
+        self.bucket_shift = np.uint64(64 - bits)
+        self.masks = np.full(1 << bits, 2**64 - 1, dtype=np.uint64)
+        self.masks[rows["bucket"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
+        lengths = _LENGTH[(self.keys & np.uint64(255)).astype(np.int64)]
         self.first = np.cumsum(lengths) - lengths
-        self.shift = np.uint64(64 - max(len(keys), 1).bit_length() - 1)
+        self.shift = np.uint64(64 - max(len(self.keys), 1).bit_length() - 1)
         # Pairs with the same slot form a chain.
         self.head = np.zeros(1 << (64 - int(self.shift)), dtype=np.int32)
-        self.next = np.zeros(len(keys), dtype=np.int32)
-        slots, left = self._slots(keys), np.arange(len(keys), dtype=np.int32)
+        self.next = np.zeros(len(self.keys), dtype=np.int32)
+        slots, left = self._slots(self.keys), np.arange(len(self.keys), dtype=np.int32)
         while len(left):
             own = slots[left]
             earlier = self.head[own]
@@ -331,62 +389,62 @@ class _Model:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 
-    def paths(self, keys: np.ndarray) -> np.ndarray:
-        """Where the predictions of each pair start; every one must be of the chunk."""
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Where each pair is among those of the chunk; every one must be."""
+        keys = keys & self.masks.take((keys >> self.bucket_shift).astype(np.int64), mode="wrap")
         at = self.head.take(self._slots(keys), mode="wrap")
         wrong = np.flatnonzero(self.keys.take(at, mode="wrap") != keys)
         while len(wrong):
             at[wrong] = self.next[at[wrong]]
             wrong = wrong[self.keys[at[wrong]] != keys[wrong]]
-        return self.first.take(at, mode="wrap")
+        return at
 
 
-def _score(texts: _Texts, docs: int, model: _Model) -> np.ndarray:
-    """Natural log probability of each text.
+def _score(texts: _Texts, docs: int, pairs: list[np.ndarray], model: _Model) -> np.ndarray:
+    """Natural log probability of each text; ``pairs`` tells for each predictor where the pair of each byte is in the model.
 
     All texts advance together, by stretches that grow from 64 to 4096 bytes; weights are refined after each.
     Indices here are always in range; with a mode given, numpy looks them up without a copy that checks them.
     """
     stretch = _STRETCHES.take(texts.place, mode="clip") + np.maximum(texts.place - 4032, 0) // 4096
     order = np.argsort(stretch.astype(np.min_scalar_type(stretch.max())), kind="stable")
-    rank = _RANK[texts.data[order]].astype(np.int64)
-    lengths = _LENGTH[rank]
+    lengths = _LENGTH[_RANK[texts.data[order]]]
     ends = np.cumsum(lengths)
-    steps, begins = np.arange(ends[-1]), lengths - ends
-
-    def along(first: np.ndarray) -> np.ndarray:
-        """The places of all steps of the paths that start at ``first``."""
-        places = np.repeat(first + begins, lengths)
+    begins, steps, byte = ends - lengths, np.arange(ends[-1]), np.repeat(np.arange(len(order)), lengths)
+    inputs = []
+    for found in pairs:
+        places = (model.first.take(found[order], mode="wrap") - begins).take(byte, mode="wrap")
         places += steps
-        return places
-
-    sign = _SIGNS.take(along(rank * 64), mode="wrap")
-    inputs = [model.odds.take(along(model.paths(keys[order])), mode="wrap") for keys in _pairs(texts)]
-    cell = np.repeat(texts.doc[order] * (_PREDICTORS + 1), lengths)
-    cell += sum((x != 0).view(np.int8) for x in inputs)
+        inputs.append(model.odds.take(places, mode="wrap"))
+    gate = sum((x != 0).view(np.int8) for x in inputs)
     # The weights take in the scale of the predictions.
-    weights = np.full((_PREDICTORS, docs * (_PREDICTORS + 1)), 0.35 / _SCALE, dtype=np.float32)
-    edges = np.concatenate([[0], np.cumsum(np.bincount(stretch, _LENGTH[_RANK[texts.data]]).astype(np.int64))])
+    weights = np.full((_PREDICTORS, _PREDICTORS + 1, docs), 0.35 / _SCALE, dtype=np.float32).reshape(_PREDICTORS, -1)
+    # In a stretch the bits of a text are neighbours.
+    stretch, doc = stretch[order], texts.doc[order]
+    runs = np.flatnonzero(np.concatenate([[True], (stretch[1:] != stretch[:-1]) | (doc[1:] != doc[:-1])]))
+    firsts = np.flatnonzero(np.concatenate([[True], np.diff(stretch[runs]) != 0]))
     total = np.zeros(docs)
-    for lo, hi in zip(edges, edges[1:]):
-        if lo == hi:
-            continue
+    for a, b in zip(firsts, np.append(firsts[1:], len(runs))):
+        lo, hi = begins[runs[a]], begins[runs[b]] if b < len(runs) else ends[-1]
         # Bits that share weights are brought together, so that sums run over neighbours.
-        seen = np.bincount(cell[lo:hi])
-        used = np.flatnonzero(seen)
-        seen = seen[used]
+        parts = [np.flatnonzero(gate[lo:hi] == g) for g in range(_PREDICTORS + 1)]
+        seen = np.concatenate([np.diff(np.searchsorted(part, begins[runs[a:b]] - lo), append=len(part)) for part in parts])
+        own = np.flatnonzero(seen)
+        used = (np.arange(_PREDICTORS + 1)[:, None] * docs + doc[runs[a:b]]).ravel()[own]
+        seen, at = seen[own], np.concatenate(parts)
         first = np.cumsum(seen) - seen
-        at = np.argsort(cell[lo:hi].astype(np.min_scalar_type(used[-1])), kind="stable")
-        signs, xs = sign[lo:hi].take(at, mode="wrap"), [x[lo:hi].take(at, mode="wrap").astype(np.float32) for x in inputs]
-        mixed = sum(np.repeat(w[used], seen) * x for w, x in zip(weights, xs)) * signs
+        xs = [x[lo:hi].take(at, mode="wrap").astype(np.float32) for x in inputs]
+        mixed = np.zeros(len(at), dtype=np.float32)
+        for w, x in zip(weights, xs):
+            mixed -= np.repeat(w[used], seen) * x
         np.clip(mixed, -12, 12, out=mixed)
         wrong = np.exp(mixed, out=mixed)
         right = 1 / (1 + wrong)
-        total += np.bincount(used // (_PREDICTORS + 1), np.add.reduceat(np.log(right).astype(np.float64), first), docs)
-        wrong *= right * signs
+        total += np.bincount(used % docs, np.add.reduceat(np.log(right).astype(np.float64), first), docs)
+        wrong *= right
         rate = _RATE / _SCALE**2 / np.sqrt(seen + 1.0)
         for w, x in zip(weights, xs):
-            w[used] -= rate * np.add.reduceat(wrong * x, first)
+            w[used] += rate * np.add.reduceat(wrong * x, first)
     return total
 
 
@@ -400,61 +458,41 @@ def score(docs: DataFrame, learns: Column, text_col: str = "text") -> DataFrame:
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     kept = [c for c in docs.columns if c not in (text_col, *added)]
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text")
-    trained = docs.where(F.coalesce(learns, F.lit(False)))
-    words = checkpointed(_word_counts(trained.select(text)))
-    ends = trained.count()
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tokens, distinct = totals[0] + ends, totals[1] + (ends > 0)
-    # No more than this many words can have so large a share of all tokens.
-    frequent = words.where(F.col("n") > tokens / _FREQUENT).orderBy("hash").toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
-    norm = np.log10(tokens + 0.1 * (distinct + 1))
 
     def run(chunk: pa.Table, predictions: pa.Table) -> pa.Table:
-        common_words, word_counts = shared.value
-        common = np.log10(word_counts + 0.1) - norm
-        table = _unpacked(chunk["rows"][0].as_buffer())
-        order = np.argsort(predictions["bucket"].to_numpy())
-        model = _Model(np.concatenate([_keys(predictions["keys"][int(i)]) for i in order]),
-                       np.concatenate([_values(predictions["odds"][int(i)], np.int8) for i in order]))
-        n = table.num_rows
-        results = np.zeros((5, n))
-        rare: list[list[int]] = [[]] * n
+        table, model = _unpacked(chunk["rows"][0].as_buffer()), _Model(predictions)
+        results = np.zeros((5, table.num_rows))
         for first, group in text_slices(table.columns[-1].to_pylist(), _SLICE):
-            texts, rows = _prepare(group), slice(first, first + len(group))
-            hashes = texts.hashes.view(np.int64)
-            of = np.searchsorted(texts.first_word, np.arange(len(hashes)), side="right") - 1
-            at = np.minimum(np.searchsorted(common_words, hashes), max(len(common_words) - 1, 0))
-            found = common_words[at] == hashes if len(common_words) else np.zeros(len(hashes), dtype=bool)
-            results[0, rows] = np.diff(texts.first_word) + 1
-            results[1, rows] = np.bincount(of[found], minlength=len(group))
-            results[2, rows] = np.bincount(of[found], common[at[found]], len(group))
-            results[3, rows] = _score(texts, len(group), model) / np.log(10)
-            results[4, rows] = np.bincount(texts.doc, minlength=len(group))
-            others = np.split(hashes[~found], np.cumsum(np.bincount(of[~found], minlength=len(group)))[:-1])
-            rare[first:first + len(group)] = others
-        columns = [pa.array(results[0].astype(np.int64)), pa.array(results[1].astype(np.int64)),
-                   pa.array(results[2]), pa.array(results[3]), pa.array(results[4]), pa.array(rare, pa.list_(pa.int64()))]
-        return pa.table([*table.columns[:len(kept)], *columns],
-                        names=[*kept, "_tokens", "_known", "_base", "_score", "_bytes", "_rare"])
+            texts, n = _prepare(group), len(group)
+            keys = _pairs(texts)
+            pairs = [model.find(k) for k in keys]
+            words = np.flatnonzero(_word_ends(keys[-1]) & (keys[-1] >> np.uint64(9) > 0))
+            totals, doc = model.totals[pairs[-1][words]], texts.doc[words]
+            results[:, first:first + n] = [
+                np.bincount(doc, minlength=n), np.bincount(doc[totals > 0], minlength=n),
+                np.bincount(doc, np.log10(totals + 0.1), n), _score(texts, n, pairs, model) / np.log(10),
+                np.bincount(texts.doc, minlength=n)]
+        distinct = np.zeros(table.num_rows, dtype=np.int64)
+        distinct[0] = pc.sum(predictions["words"]).as_py()
+        return pa.table([*table.columns[:-1], *[pa.array(x.astype(np.int64)) for x in results[:2]],
+                         *[pa.array(x) for x in results[2:]], pa.array(distinct)],
+                        names=[*kept, "_learns", "_words", "_known", "_base", "_score", "_bytes", "_distinct"])
 
     own = [F.col(f"`{c}`") for c in kept]
+    learning = F.coalesce(learns, F.lit(False)).alias("_learns")
     number, real = F.lit(0).cast("long"), F.lit(0.0)
-    schema = docs.select(*own, number.alias("_tokens"), number.alias("_known"), real.alias("_base"),
-                         real.alias("_score"), real.alias("_bytes"), F.lit(None).cast("array<long>").alias("_rare")).schema
-    chunks = checkpointed(_packed(docs.select(*own, F.coalesce(learns, F.lit(False)).alias("_learns"), text)))
+    schema = docs.select(*own, learning, number.alias("_words"), number.alias("_known"), real.alias("_base"),
+                         real.alias("_score"), real.alias("_bytes"), number.alias("_distinct")).schema
+    chunks = checkpointed(_packed(docs.select(*own, learning, text)))
     scored = checkpointed(chunks.select("chunk", "rows").groupBy("chunk").cogroup(
-        _predictions(chunks).groupBy("chunk")).applyInArrow(run, schema).withColumn(
-        "_row", F.monotonically_increasing_id()))
-
-    others = scored.select("_row", F.explode("_rare").alias("hash")).join(words, "hash", "left")
-    n = F.coalesce("n", F.lit(0))
-    joined = others.groupBy("_row").agg(F.sum(F.log10(n + 0.1) - float(norm)).alias("_more"),
-                                        F.count("n").alias("_also"))
-    end = float(np.log10(ends + 0.1) - norm)
-    return scored.join(joined, "_row", "left").select(
-        *own, F.col("_tokens").alias("n_tokens"),
-        (F.col("_known") + F.coalesce("_also", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        _predictions(chunks).groupBy("chunk")).applyInArrow(run, schema))
+
+    words, ends, distinct = scored.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in (
+        F.when(F.col("_learns"), F.col("_words")), F.col("_learns").cast("long"), F.col("_distinct"))]).first()
+    tokens = words + ends
+    norm = float(np.log10(tokens + 0.1 * (distinct + (ends > 0) + 1)))
+    return scored.select(
+        *own, (F.col("_words") + 1).alias("n_tokens"), (F.col("_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.coalesce("_more", F.lit(0.0)) + end).alias("base_score"),
+        (F.col("_base") + float(np.log10(ends + 0.1)) - (F.col("_words") + 1) * norm).alias("base_score"),
         F.col("_score").alias("score"), (-F.col("_score") * float(np.log2(10)) / F.col("_bytes")).alias("bits_per_byte"))
