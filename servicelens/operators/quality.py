@@ -45,8 +45,10 @@ def validate_requests(current: DataFrame, t: Tables) -> DataFrame:
     df = _flagged(df, employee_ids, "owner_id", "_own_ok")
     df = df.join(accounts, "user_id", "left")
 
-    serviced = parse_timestamp(F.col("serviced_at"))
-    delivered = parse_timestamp(F.col("delivered_at"))
+    # Parsed in a step of their own, or every check that names a value would parse it again.
+    df = df.select("*", parse_timestamp(F.col("serviced_at")).alias("_serviced"),
+                   parse_timestamp(F.col("delivered_at")).alias("_delivered"))
+    serviced, delivered = F.col("_serviced"), F.col("_delivered")
 
     def missing(key: str, ok: str) -> tuple[Column, Column]:
         return F.col(key).isNull() | F.col(ok).isNull(), _id_text(F.col(key))
@@ -70,16 +72,12 @@ def validate_requests(current: DataFrame, t: Tables) -> DataFrame:
         ("no_registered_at", F.col("registered_at").isNull(), F.lit(None).cast("string")),
         ("delivered_before_service", F.coalesce(delivered < serviced, F.lit(False)), F.col("delivered_at")),
     ]
-    found = F.filter(
-        F.array(*[
-            F.struct(F.lit(name).alias("problem"), cond.alias("hit"), value.cast("string").alias("value"))
-            for name, cond, value in checks
-        ]),
-        lambda s: s["hit"],
-    )
-    return df.select("request_id", F.explode(found).alias("p")).select(
-        "request_id", F.col("p.problem").alias("problem"), F.col("p.value").alias("value")
-    )
+    # Rows are filtered after they are spread: filtering the array itself would leave compiled code for every request.
+    found = F.array(*[
+        F.struct(F.lit(name).alias("problem"), cond.alias("hit"), value.cast("string").alias("value"))
+        for name, cond, value in checks
+    ])
+    return df.select("request_id", F.inline(found)).where("hit").select("request_id", "problem", "value")
 
 
 def write_quarantine(problems: DataFrame, path: str) -> None:

@@ -59,6 +59,7 @@ def float_text(c: Column) -> Column:
         .when(F.isnan(c), F.lit("nan"))
         .when(c == float("inf"), F.lit("inf"))
         .when(c == float("-inf"), F.lit("-inf"))
+        .when(~java.contains("E"), java)
         .when(power < 0, small)
         .when(power >= 0, large)
         .otherwise(java)

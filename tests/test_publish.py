@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from servicelens.plans import publish
+from servicelens.plans import history, publish
 from servicelens.plans.reference import reference_sql
 from tests.compare import assert_same_rows
 
@@ -52,3 +52,8 @@ def test_a_dashboard_without_requests(spark, sf0001, scratch_dir):
     assert [r.table_name for r in rows] == list(TABLES)
     assert all((r.requests, r.spend) == (0, 0) for r in rows if r.table_name != "validate_requests")
     assert publish.published_table(spark, f"{scratch_dir}/out", "export_report").count() == 0
+
+
+def test_problems_are_found_in_compiled_code(spark, sf0001):
+    plan = history.validate_requests(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan  # functions over arrays are interpreted, with all that they read
