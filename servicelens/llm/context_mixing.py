@@ -15,7 +15,7 @@ same buckets know.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,25 +118,25 @@ def _words_so_far(data: np.ndarray) -> np.ndarray:
     return (before - before[start]) * back[start]
 
 
-def _pairs(texts: _Texts) -> np.ndarray:
-    """For each predictor and byte a key of context and byte.
+def _grams(texts: _Texts) -> np.ndarray:
+    """For each byte a number of that byte and, above it, the bytes before it that the longest context takes in."""
+    grams = texts.data.astype(np.uint64)
+    for back in range(1, ORDERS[-1] + 1):
+        before = texts.data[:-back].astype(np.uint64) << np.uint64(8 * back)
+        before[texts.place[back:] < back] = 0
+        grams[back:] |= before
+    return grams
+
+
+def _gram_pairs(grams: np.ndarray) -> np.ndarray:
+    """For each of ``ORDERS`` and each gram a key of context and byte: 55 mixed bits of the context, and the byte's rank."""
+    contexts = np.stack([grams >> np.uint64(8) & np.uint64(2**(8 * k) - 1) | np.uint64(k << 56) for k in ORDERS])
+    return mix(contexts) & np.uint64(2**64 - 512) | _RANK[grams.astype(np.uint8)]
 
-    It has 55 mixed bits of the context, whether that is the word so far, and the byte's rank.
-    """
-    data, place = texts.data, texts.place
-    contexts, total, done = [], np.zeros(len(data), dtype=np.uint64), 0
-    for k in ORDERS:
-        for back in range(done + 1, k + 1):
-            before = np.zeros(len(data), dtype=np.uint64)
-            before[back:] = data[:-back]
-            before[place < back] = 0
-            total = total | before << np.uint64(8 * back - 8)
-        done = k
-        contexts.append(total | np.uint64(k << 56))
-    contexts.append(_words_so_far(data))
-    keys = mix(np.stack(contexts)) & np.uint64(2**64 - 512) | _RANK[data]
-    keys[-1] |= _OF_WORD
-    return keys
+
+def _word_pairs(data: np.ndarray) -> np.ndarray:
+    """For each byte such a key of the word so far and the byte."""
+    return mix(_words_so_far(data)) & np.uint64(2**64 - 512) | _RANK[data] | _OF_WORD
 
 
 def _word_ends(keys: np.ndarray) -> np.ndarray:
@@ -215,17 +215,37 @@ def _counted(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.diff(starts, append=len(keys))
 
 
-def _different_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys of all texts' pairs, in order, and how often each occurs."""
-    held, counted = [], []
+def _different(texts: list[str | None], *kinds: Callable[[_Texts], np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of ``kinds``, which give a number for each byte, the different ones in order, and how often each occurs."""
+    held, counted, size = [[] for _ in kinds], [[] for _ in kinds], 0
+
+    def count() -> None:
+        for own, parts in zip(held, counted):
+            parts.append(_counted(own))
+            own.clear()
+
     for _, group in text_slices(texts, _SLICE):
-        held.append(_pairs(_prepare(group)).ravel())
-        if sum(map(len, held)) >= _COUNTED * _PREDICTORS:
-            counted.append(_counted(held))
-            held = []
-    if held:
-        counted.append(_counted(held))
-    return counted[0] if len(counted) == 1 else _added_up(counted)[:2]
+        part = _prepare(group)
+        for own, kind in zip(held, kinds):
+            own.append(kind(part))
+        size += len(part.data)
+        if size >= _COUNTED:
+            count()
+            size = 0
+    if size:
+        count()
+    return [parts[0] if len(parts) == 1 else _added_up(parts)[:2] for parts in counted]
+
+
+def _different_pairs(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys of all texts' pairs, in order, and how often each occurs.
+
+    Those of ``ORDERS`` follow from the different grams, which are far fewer than the bytes.
+    """
+    (grams, gram_times), words = _different(texts, _grams, lambda part: _word_pairs(part.data))
+    keys = _gram_pairs(grams)
+    orders = np.argsort(keys)
+    return _added_up([*((k[o], gram_times[o]) for k, o in zip(keys, orders)), words])[:2]
 
 
 def _path_odds(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -277,9 +297,12 @@ def _shortened(keys: np.ndarray) -> tuple[np.ndarray, int]:
 
 
 def _steps(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The places ``first``, ``first + 1`` ... of as many steps as each path has."""
+    """The places ``first``, ``first + 1`` ... of as many steps as each path has, which is one at least."""
     ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + lengths, lengths)
+    steps = np.ones(ends[-1] if len(ends) else 0, dtype=np.int64)
+    steps[:1] = first[:1]
+    steps[ends[:-1]] = first[1:] - first[:-1] - lengths[:-1] + 1
+    return np.cumsum(steps, out=steps)
 
 
 def _small(values: np.ndarray) -> bytes:
@@ -358,26 +381,16 @@ def _predictions(chunks: DataFrame) -> DataFrame:
         "bucket_bits", F.lit(bucket_bits))
 
 
-class _Model:
-    """The predictions for all pairs of a chunk, and the counts of its words."""
+class _Index:
+    """Finds where keys are among different ones."""
 
-    def __init__(self, predictions: pa.Table) -> None:
-        rows = predictions.sort_by("bucket").combine_chunks()
-        self.keys = np.concatenate([_keys(k) for k in rows["keys"]])
-        self.odds = np.concatenate([_values(x, np.int8) for x in rows["odds"]])
-        self.totals = np.zeros(len(self.keys), dtype=np.int64)
-        self.totals[_word_ends(self.keys)] = np.concatenate([_numbers(n).view(np.int64) for n in rows["totals"]])
-        bits = rows["bucket_bits"][0].as_py()
-        self.bucket_shift = np.uint64(64 - bits)
-        self.masks = np.full(1 << bits, 2**64 - 1, dtype=np.uint64)
-        self.masks[rows["bucket"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
-        lengths = _LENGTH[(self.keys & np.uint64(255)).astype(np.int64)]
-        self.first = np.cumsum(lengths) - lengths
-        self.shift = np.uint64(64 - max(len(self.keys), 1).bit_length() - 1)
-        # Pairs with the same slot form a chain.
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = keys
+        self.shift = np.uint64(64 - max(len(keys), 1).bit_length() - 1)
+        # Keys with the same slot form a chain.
         self.head = np.zeros(1 << (64 - int(self.shift)), dtype=np.int32)
-        self.next = np.zeros(len(self.keys), dtype=np.int32)
-        slots, left = self._slots(self.keys), np.arange(len(self.keys), dtype=np.int32)
+        self.next = np.zeros(len(keys), dtype=np.int32)
+        slots, left = self._slots(keys), np.arange(len(keys), dtype=np.int32)
         while len(left):
             own = slots[left]
             earlier = self.head[own]
@@ -390,8 +403,7 @@ class _Model:
         return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Where each pair is among those of the chunk; every one must be."""
-        keys = keys & self.masks.take((keys >> self.bucket_shift).astype(np.int64), mode="wrap")
+        """Where each key is; every one must be there."""
         at = self.head.take(self._slots(keys), mode="wrap")
         wrong = np.flatnonzero(self.keys.take(at, mode="wrap") != keys)
         while len(wrong):
@@ -400,8 +412,33 @@ class _Model:
         return at
 
 
-def _score(texts: _Texts, docs: int, pairs: list[np.ndarray], model: _Model) -> np.ndarray:
-    """Natural log probability of each text; ``pairs`` tells for each predictor where the pair of each byte is in the model.
+class _Model:
+    """The predictions for all pairs of a chunk, and the counts of its words."""
+
+    def __init__(self, predictions: pa.Table, grams: np.ndarray) -> None:
+        rows = predictions.sort_by("bucket").combine_chunks()
+        keys = np.concatenate([_keys(k) for k in rows["keys"]])
+        self.odds = np.concatenate([_values(x, np.int8) for x in rows["odds"]])
+        self.totals = np.zeros(len(keys), dtype=np.int64)
+        self.totals[_word_ends(keys)] = np.concatenate([_numbers(n).view(np.int64) for n in rows["totals"]])
+        bits = rows["bucket_bits"][0].as_py()
+        self.bucket_shift = np.uint64(64 - bits)
+        self.masks = np.full(1 << bits, 2**64 - 1, dtype=np.uint64)
+        self.masks[rows["bucket"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
+        lengths = _LENGTH[(keys & np.uint64(255)).astype(np.int64)]
+        self.first, self.pairs = np.cumsum(lengths) - lengths, _Index(keys)
+        # The predictions of all ORDERS for a gram have the same place, so that one look-up finds them.
+        lengths, self.grams = _LENGTH[_RANK[grams.astype(np.uint8)]], _Index(grams)
+        self.gram_first = np.cumsum(lengths) - lengths
+        self.gram_odds = [self.odds[_steps(self.first[self.find(keys)], lengths)] for keys in _gram_pairs(grams)]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Where each pair is among those of the chunk."""
+        return self.pairs.find(keys & self.masks.take((keys >> self.bucket_shift).astype(np.int64), mode="wrap"))
+
+
+def _score(texts: _Texts, docs: int, grams: np.ndarray, words: np.ndarray, model: _Model) -> np.ndarray:
+    """Natural log probability of each text; ``grams`` and ``words`` tell where the path of each byte starts in the model.
 
     All texts advance together, by stretches that grow from 64 to 4096 bytes; weights are refined after each.
     Indices here are always in range; with a mode given, numpy looks them up without a copy that checks them.
@@ -410,12 +447,11 @@ def _score(texts: _Texts, docs: int, pairs: list[np.ndarray], model: _Model) ->
     order = np.argsort(stretch.astype(np.min_scalar_type(stretch.max())), kind="stable")
     lengths = _LENGTH[_RANK[texts.data[order]]]
     ends = np.cumsum(lengths)
-    begins, steps, byte = ends - lengths, np.arange(ends[-1]), np.repeat(np.arange(len(order)), lengths)
+    begins = ends - lengths
     inputs = []
-    for found in pairs:
-        places = (model.first.take(found[order], mode="wrap") - begins).take(byte, mode="wrap")
-        places += steps
-        inputs.append(model.odds.take(places, mode="wrap"))
+    for found, odds in ((grams, model.gram_odds), (words, [model.odds])):
+        places = _steps(found[order], lengths)
+        inputs += [x.take(places, mode="wrap") for x in odds]
     gate = sum((x != 0).view(np.int8) for x in inputs)
     # The weights take in the scale of the predictions.
     weights = np.full((_PREDICTORS, _PREDICTORS + 1, docs), 0.35 / _SCALE, dtype=np.float32).reshape(_PREDICTORS, -1)
@@ -426,15 +462,22 @@ def _score(texts: _Texts, docs: int, pairs: list[np.ndarray], model: _Model) ->
     total = np.zeros(docs)
     for a, b in zip(firsts, np.append(firsts[1:], len(runs))):
         lo, hi = begins[runs[a]], begins[runs[b]] if b < len(runs) else ends[-1]
-        # Bits that share weights are brought together, so that sums run over neighbours.
-        parts = [np.flatnonzero(gate[lo:hi] == g) for g in range(_PREDICTORS + 1)]
-        seen = np.concatenate([np.diff(np.searchsorted(part, begins[runs[a:b]] - lo), append=len(part)) for part in parts])
-        own = np.flatnonzero(seen)
-        used = (np.arange(_PREDICTORS + 1)[:, None] * docs + doc[runs[a:b]]).ravel()[own]
-        seen, at = seen[own], np.concatenate(parts)
-        first = np.cumsum(seen) - seen
-        xs = [x[lo:hi].take(at, mode="wrap").astype(np.float32) for x in inputs]
-        mixed = np.zeros(len(at), dtype=np.float32)
+        xs = [x[lo:hi] for x in inputs]
+        if gate[lo:hi].min() == _PREDICTORS:
+            # As in all texts that the model learned from.
+            used, first = _PREDICTORS * docs + doc[runs[a:b]], begins[runs[a:b]] - lo
+            seen = np.diff(first, append=hi - lo)
+        else:
+            # Bits that share weights are brought together, so that sums run over neighbours.
+            parts = [np.flatnonzero(gate[lo:hi] == g) for g in range(_PREDICTORS + 1)]
+            seen = np.concatenate([np.diff(np.searchsorted(part, begins[runs[a:b]] - lo), append=len(part)) for part in parts])
+            own = np.flatnonzero(seen)
+            used = (np.arange(_PREDICTORS + 1)[:, None] * docs + doc[runs[a:b]]).ravel()[own]
+            seen, at = seen[own], np.concatenate(parts)
+            first = np.cumsum(seen) - seen
+            xs = [x.take(at, mode="wrap") for x in xs]
+        xs = [x.astype(np.float32) for x in xs]
+        mixed = np.zeros(hi - lo, dtype=np.float32)
         for w, x in zip(weights, xs):
             mixed -= np.repeat(w[used], seen) * x
         np.clip(mixed, -12, 12, out=mixed)
@@ -460,18 +503,20 @@ def score(docs: DataFrame, learns: Column, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("_text")
 
     def run(chunk: pa.Table, predictions: pa.Table) -> pa.Table:
-        table, model = _unpacked(chunk["rows"][0].as_buffer()), _Model(predictions)
+        table = _unpacked(chunk["rows"][0].as_buffer())
+        content = table.columns[-1].to_pylist()
+        model = _Model(predictions, _different(content, _grams)[0][0])
         results = np.zeros((5, table.num_rows))
-        for first, group in text_slices(table.columns[-1].to_pylist(), _SLICE):
+        for first, group in text_slices(content, _SLICE):
             texts, n = _prepare(group), len(group)
-            keys = _pairs(texts)
-            pairs = [model.find(k) for k in keys]
-            words = np.flatnonzero(_word_ends(keys[-1]) & (keys[-1] >> np.uint64(9) > 0))
-            totals, doc = model.totals[pairs[-1][words]], texts.doc[words]
+            keys = _word_pairs(texts.data)
+            pairs = model.find(keys)
+            likely = _score(texts, n, model.gram_first[model.grams.find(_grams(texts))], model.first[pairs], model)
+            words = np.flatnonzero(_word_ends(keys) & (keys >> np.uint64(9) > 0))
+            totals, doc = model.totals[pairs[words]], texts.doc[words]
             results[:, first:first + n] = [
                 np.bincount(doc, minlength=n), np.bincount(doc[totals > 0], minlength=n),
-                np.bincount(doc, np.log10(totals + 0.1), n), _score(texts, n, pairs, model) / np.log(10),
-                np.bincount(texts.doc, minlength=n)]
+                np.bincount(doc, np.log10(totals + 0.1), n), likely / np.log(10), np.bincount(texts.doc, minlength=n)]
         distinct = np.zeros(table.num_rows, dtype=np.int64)
         distinct[0] = pc.sum(predictions["words"]).as_py()
         return pa.table([*table.columns[:-1], *[pa.array(x.astype(np.int64)) for x in results[:2]],
