op6_pii_surrogates: look at the next character before trying a pattern

Symptom: Replacing personal data took 1,456 CPU seconds per GB of documents, though only about 5 % of the texts hold any.
Evidence: Three stages search every text (254, 229 and 252 JVM seconds on 0.51 GB). At nearly every character the search tried look-behinds and 37 titles.
Fix: Patterns for numbers and names first look at the next character, and only texts with an @ sign are searched for addresses. Matches are the same.
Effect: at 0.6 GB of input CPU 1304 -> 404 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 10964 -> 1717 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 86 -> 14 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 327 -> 275 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -61,9 +61,18 @@ PATTERNS = {
     "phone": r"(?<![\w(+-])(?:\+\d(?:[ .()-]{0,2}\d){7,14}|(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4})(?![\w-])",
     "person": rf"(?<![\p{{L}}\p{{N}}]){_TITLE} {_WORD}(?:{_BETWEEN}{_WORD}){{0,3}}",
 }
-_ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# Most characters can begin neither a number nor a name: looking at the next one first spares the rest of the pattern.
+_NUMBER = "(?=[0123456789(+])(?:" + "|".join(PATTERNS[k] for k in ("ip", "card", "ssn", "phone")) + ")"
+_PERSON = rf"(?=\p{{Lu}}){PATTERNS['person']}"
+_ANY = f"{PATTERNS['email']}|{_NUMBER}|{_PERSON}"
 # In texts with people, every word that could be part of a name.
-_ANY_OR_WORD = "|".join(f"(?:{p})" for k, p in PATTERNS.items() if k != "person") + f"|(?:{_WORD})"
+_ANY_OR_WORD = rf"{PATTERNS['email']}|{_NUMBER}|(?=\p{{Lu}}){_WORD}"
+
+
+def _has_any(text: Column) -> Column:
+    """Whether ``_ANY`` is found in ``text``, part by part: only texts with an @ sign are searched for addresses."""
+    email = text.contains("@") & text.rlike(PATTERNS["email"])
+    return F.coalesce(email | text.rlike(_NUMBER) | text.rlike(_PERSON), F.lit(False))
 
 
 def _kind(entity: Column) -> Column:
@@ -185,7 +194,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     columns = [c for c in docs.columns if c != "replaced"]
     text = F.col(f"`{text_col}`")
-    has = F.coalesce(text.rlike(_ANY), F.lit(False))
+    has = _has_any(text)
     keys = {f"_key{i}": F.xxhash64(F.lit(i), text) for i in (0, 1)}
     affected = docs.where(has).withColumns(keys)
 
