repeat_failures: find the first predecessor of a day without a second pass

Symptom: repeat_failures shuffled far more than it reads: 110 MB written and 144 MB read for 1.8 million feed rows of 90 MB.
Evidence: The requests were reduced and shuffled by machine and day twice, once for the sequence and once for each day's last request, which was then shuffled twice more to be joined back.
Fix: One window per machine and day gives both. Only each day's first request goes on to a window by machine, so the join is gone. Busy machines are still cut by day. A request after one without an id (the feed has none) no longer gets an older day's id.
Effect: at 1 GB of input CPU 308 -> 274 s, shuffle 1.13 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 213 -> 168 MB; at 6 GB of input CPU 1114 -> 881 s, shuffle 6.82 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 424 -> 302 MB; with hot keys, at 1 GB of input CPU 384 -> 272 s, shuffle 1.13 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 213 -> 168 MB.

@@ -15,28 +15,30 @@ def previous_request(rows: DataFrame) -> DataFrame:
 
     A machine with a third of all requests must not land in one task, so the
     sequence is cut into (machine, day) buckets: a window inside each bucket
-    finds every predecessor but the first row's, and that one comes from the
-    last row of the machine's previous non-empty day, found by a window over
-    the much smaller table of one row per (machine, day).
+    finds every predecessor but the first row's.  Only the first row of each
+    day is then looked at by machine: it follows the last row of the machine's
+    previous non-empty day.  Days of an unknown machine, and undated rows, are
+    not continued from another day.
     """
-    rows = rows.withColumn("_day", F.to_date("registered_at"))
     in_day = Window.partitionBy("machine_id", "_day").orderBy("registered_at", "request_id")
-    seq = rows.select(
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Over the first rows only, one for each day.
+    by_day = Window.partitionBy("machine_id").orderBy("registered_at")
+    seq = rows.withColumn("_day", F.to_date("registered_at")).select(
         "*",
-        F.lag("request_id").over(in_day).alias("_prev_id"),
-        F.lag("registered_at").over(in_day).alias("_prev_at"),
+        F.row_number().over(in_day).alias("_place"),
+        F.lag("request_id").over(in_day).alias("prev_request_id"),
+        F.lag("registered_at").over(in_day).alias("prev_at"),
+        F.last("request_id").over(whole_day).alias("_last_id"),
+        F.last("registered_at").over(whole_day).alias("_last_at"),
     )
-    last_of_day = rows.groupBy("machine_id", "_day").agg(
-        F.max(F.struct("registered_at", "request_id")).alias("_last")
-    )
-    by_day = Window.partitionBy("machine_id").orderBy("_day")
-    carried = last_of_day.select("machine_id", "_day", F.lag("_last").over(by_day).alias("_carry"))
-    joined = seq.join(carried, ["machine_id", "_day"], "left")
-    return joined.select(
-        *[c for c in rows.columns if c != "_day"],
-        F.coalesce(F.col("_prev_id"), F.col("_carry.request_id")).alias("prev_request_id"),
-        F.coalesce(F.col("_prev_at"), F.col("_carry.registered_at")).alias("prev_at"),
+    known = F.col("machine_id").isNotNull() & F.col("registered_at").isNotNull()
+    first = seq.where(F.col("_place") == 1).select(
+        *rows.columns,
+        F.when(known, F.lag("_last_id").over(by_day)).alias("prev_request_id"),
+        F.when(known, F.lag("_last_at").over(by_day)).alias("prev_at"),
     )
+    return seq.where(F.col("_place") > 1).select(*first.columns).unionByName(first)
 
 
 def repeat_failures(current: DataFrame, machines: DataFrame, window_hours: int = 720) -> DataFrame:

@@ -7,7 +7,10 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from servicelens.operators.downtime import machine_downtime
+from servicelens.operators.sequences import previous_request
 from servicelens.operators.similar import similar_repairs
 
 
@@ -79,3 +82,22 @@ def test_repair_quantiles_read_each_date_once_per_row(spark, sf0001):
 
     plan = approx_repair_days_quantiles(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 2
+
+
+def test_previous_request_shuffles_every_request_once(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice([1, 2, None]), rng.choice([None, *(dt.datetime(2024, 1, d, h) for d in (1, 2, 9) for h in (0, 5))])) for i in range(60)]
+    rows += rows[:9]
+    found = previous_request(spark.createDataFrame(rows, "request_id long, machine_id long, at timestamp_ntz").select(
+        "request_id", "machine_id", F.col("at").alias("registered_at")))
+    expected, last = [], {}
+    for i, machine, at in sorted(rows, key=lambda r: (r[2] or dt.datetime.min, r[0])):
+        before = last.get(machine)
+        # Requests of no machine follow one another only within a day, undated ones only each other.
+        follows = before and (before[1] and at and before[1].date() == at.date() or before[1] is at is None or machine and at)
+        expected.append((i, machine, at, *(before if follows else (None, None))))
+        last[machine] = (i, at)
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # By machine and day; then the first of each day by machine.
+    assert plan.count("+- Exchange hashpartitioning") == 2
