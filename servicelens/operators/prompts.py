@@ -67,8 +67,11 @@ def pack_prompts(requests: DataFrame, batch_key: Column | None = None) -> DataFr
         F.lit("ID:"), F.col("request_id").cast("string"), F.lit(" - "),
         F.coalesce(F.col("description"), F.lit("None")), F.lit(" | "),
     )
+    # Collecting saves nothing before the shuffle, so the plain rows are shuffled and only then written as entries.
     return (
-        requests.select(key.alias("batch_id"), "request_id", entry.alias("_entry"))
+        requests.select(key.alias("batch_id"), "request_id", "description")
+        .repartition("batch_id")
+        .select("batch_id", "request_id", entry.alias("_entry"))
         .groupBy("batch_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("request_id", "_entry"))).alias("_items"),

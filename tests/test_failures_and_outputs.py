@@ -89,6 +89,17 @@ def test_pack_prompts_and_model_calls(spark):
     assert calls[0].reply is None and "quota exceeded" in calls[0].error
 
 
+def test_prompts_shuffle_plain_rows(spark):
+    # Request 31 comes twice; its texts are in the order of their entries, in which a line break sorts before the end of the other.
+    rows = [(31, "motor"), (31, "motor\n"), (None, "no id"), (2, ""), (1, None)]
+    packed = prompts.pack_prompts(spark.createDataFrame(rows, "request_id bigint, description string"))
+    found = {r.batch_id: (r.reports, r.n_reports) for r in packed.collect()}
+    assert found == {0: ("ID:1 - None | ID:2 -  | ", 2), 1: ("ID:31 - motor\n | ID:31 - motor | ", 2), None: ("", 1)}
+    plan = packed._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # Lists of entries take more room than the rows that they are made of.
+    assert plan.count("Exchange") == 1 and "collect_list" not in plan.split("Exchange")[1]
+
+
 def test_diagnosis_stores_replies_once(spark, sf0001, scratch_dir):
     seen = []
 
